@@ -41,7 +41,7 @@ def normalize_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS,
     """
     t = trim_unicode(c)
     probe = t if case_sensitive else F.lower(t)
-    return F.when(probe.isin(list(tokens)), F.lit(None).cast("string")).otherwise(t)
+    return F.when(~probe.isin(list(tokens)), t)
 
 
 def clean_lookup_value(c: Column | str) -> Column:
