@@ -19,7 +19,7 @@ from docketry.functions.clean import clean_lookup_value, normalize_missing, squi
 from docketry.functions.keys import full_name
 from docketry.operators.aggregate import ordered_distinct_lists
 from docketry.operators.history import dated_order, first_last_snapshot
-from docketry.operators.joins import JoinGuardError, guarded_join, harmonize_keys, key_audit
+from docketry.operators.joins import JoinGuardError, guarded_join
 from docketry.plans.spine import load_spine
 from docketry.sources.tables import ORDER_COL, read_table
 
@@ -154,38 +154,57 @@ def status_snapshot_df(spine: DataFrame, defend_stat_in_order: DataFrame) -> Dat
                          *cols)
 
 
-def judge_dimension(judges: DataFrame, judge_types: DataFrame, strict: bool = True) -> DataFrame:
+def _clean_judges(judges: DataFrame) -> DataFrame:
+    j = judges.select(*[clean_lookup_value(c).alias(c) for c in judges.columns])
+    return j.withColumn("judge_name", full_name("firstname", "lastname"))
+
+
+def _clean_types(judge_types: DataFrame) -> DataFrame:
+    return judge_types.select(clean_lookup_value("district").alias("_td"), clean_lookup_value("code").alias("_tc"),
+                              clean_lookup_value("description").alias("judge_type"))
+
+
+def judge_dimension(judges: DataFrame, judge_types: DataFrame) -> DataFrame:
     """Cleaned judges with full name and type label: district, id, judge_name, type, judge_type.
 
-    The type label joins on (district, code).  With ``strict`` a judge whose
-    type matches a repeated (district, code) makes the job fail.
+    The type label joins on (district, code); a repeated (district, code) gives
+    one row per match.
     """
-    j = judges.select(*[clean_lookup_value(c).alias(c) for c in judges.columns])
-    j = j.withColumn("judge_name", full_name("firstname", "lastname"))
-    t = judge_types.select(clean_lookup_value("district").alias("_td"), clean_lookup_value("code").alias("_tc"),
-                           clean_lookup_value("description").alias("judge_type"))
-    if strict:
-        jl, tr = harmonize_keys(j.select("district", "type"), t, ["district", "type"], ["_td", "_tc"])
-        audit = key_audit(jl, tr, ["district", "type"], ["_td", "_tc"]).collect()[0]
-        if audit["rows_after"] != audit["left_rows"]:
-            raise JoinGuardError("judge type lookup: a matched (district, code) has several rows")
-    cond = (squish(j["district"]) == squish(t["_td"])) & (squish(j["type"]) == squish(t["_tc"]))
+    j, t = _clean_judges(judges), _clean_types(judge_types)
+    cond = (squish(j["district"]) == squish(t["_td"])) & (j["type"] == t["_tc"])
     return j.join(t, cond, "left").drop("_td", "_tc")
 
 
+def check_lookup_keys(court_judge: DataFrame, judges: DataFrame, judge_types: DataFrame) -> None:
+    """Fail when an assignment matches a repeated judge key, or its judge a repeated type key.
+
+    Only keys are compared: the assignments are reduced to their distinct
+    (district, judgeid) first, and both lookups have a fixed, small size.
+    """
+    keys = court_judge.select(squish("district").alias("_d"), F.col("judgeid").cast("string").alias("_k")).distinct()
+    j = _clean_judges(judges).select(squish("district").alias("_jd"), F.col("id").alias("_jid"), "type")
+    jn = j.groupBy("_jd", "_jid").agg(F.count(F.lit(1)).alias("_jn"), F.first("type").alias("type"))
+    tn = (_clean_types(judge_types).groupBy(squish("_td").alias("_td"), "_tc")
+          .agg(F.count(F.lit(1)).alias("_tn")))
+    matched = keys.join(jn, (keys["_d"] == jn["_jd"]) & (keys["_k"] == jn["_jid"]))
+    typed = matched.join(tn, (matched["_jd"] == tn["_td"]) & (matched["type"] == tn["_tc"]), "left")
+    bad = typed.agg(F.count_if(F.col("_jn") > 1).alias("judges"), F.count_if(F.col("_tn") > 1).alias("types"))
+    row = bad.collect()[0]
+    if row["judges"]:
+        raise JoinGuardError(f"judge lookup: {row['judges']} assigned judge keys have several rows")
+    if row["types"]:
+        raise JoinGuardError(f"judge type lookup: {row['types']} assigned judges match a type key with several rows")
+
+
 def judge_decode_df(court_judge: DataFrame, judges: DataFrame, judge_types: DataFrame,
                     strict: bool = True) -> DataFrame:
     """Each assignment with unique_judge_id, judge_name and judge_type (repeats kept)."""
-    dim = judge_dimension(judges, judge_types, strict).select(
-        F.col("district").alias("_jd"), F.col("id").alias("_jid"), "judge_name", "judge_type")
-    cj = court_judge.withColumn("_k", F.col("judgeid").cast("string"))
     if strict:
-        left, right = harmonize_keys(cj.select("district", "_k"), dim.select("_jd", "_jid"),
-                                     ["district", "_k"], ["_jd", "_jid"])
-        audit = key_audit(left, right, ["district", "_k"], ["_jd", "_jid"]).collect()[0]
-        if audit["rows_after"] != audit["left_rows"]:
-            raise JoinGuardError("judge lookup: an assignment matches a judge key with several rows")
-    cond = (squish(cj["district"]) == squish(dim["_jd"])) & (cj["_k"] == squish(dim["_jid"]))
+        check_lookup_keys(court_judge, judges, judge_types)
+    dim = judge_dimension(judges, judge_types).select(
+        squish("district").alias("_jd"), F.col("id").alias("_jid"), "judge_name", "judge_type")
+    cj = court_judge.withColumn("_k", F.col("judgeid").cast("string"))
+    cond = (squish(cj["district"]) == dim["_jd"]) & (cj["_k"] == dim["_jid"])
     out = cj.join(dim, cond, "left")
     return out.select("district", "caseid", "id", "judgeid", "start_date",
                       F.concat("district", F.col("judgeid").cast("string")).alias("unique_judge_id"),
@@ -252,8 +271,7 @@ def judge_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def judge_lookup_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned judge dimension; repeated judges and repeated type labels are kept as rows."""
-    dim = judge_dimension(read_table(spark, base_dir, "judges"), read_table(spark, base_dir, "judge_types"),
-                          strict=False)
+    dim = judge_dimension(read_table(spark, base_dir, "judges"), read_table(spark, base_dir, "judge_types"))
     return dim.select(F.concat("district", "id").alias("unique_judge_id"), "district", "id", "judge_name",
                       "type", "judge_type")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.citations import in_code_list, normalize_citation
+from docketry.functions.citations import IMMIGRATION_CODES, in_code_list, normalize_citation
 from docketry.functions.clean import squish
 from docketry.functions.keys import case_id
 from docketry.operators.aggregate import first_row_per_key, ordered_distinct_lists
@@ -103,3 +103,41 @@ def unmatched_case_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     known = cases.select(squish("district").alias("_cd"), F.col("id").alias("_cid"))
     cond = (per_case["_d"] == known["_cd"]) & (per_case["caseid"] == known["_cid"])
     return per_case.join(known, cond, "left_anti").select("district", "caseid", "n_charges")
+
+
+# Reference SQL (DuckDB dialect) stating what the cohort queries return, over the tables as views.
+
+def citation_sql(x: str) -> str:
+    """SQL text of the citation normalisation applied to the SQL expression ``x``."""
+    head = r"^[^:]*:\s*"
+    title = f"(CASE WHEN regexp_matches({x}, '^[0-9]') THEN ltrim(regexp_extract({x}, '^([0-9]+)', 1), '0') END)"
+    sec = f"ltrim(regexp_extract({x}, '{head}([0-9A-Za-z()]+)', 1), '0')"
+    section = (f"(CASE WHEN NOT regexp_matches({x}, '{head}[0-9A-Za-z()]') THEN NULL "
+               f"WHEN strpos({sec}, '(') > 0 THEN {sec} "
+               f"WHEN regexp_matches({sec}, '^[0-9]') THEN regexp_extract({sec}, '^([0-9]+)', 1) || "
+               f"regexp_replace(regexp_replace({sec}, '^[0-9]+', ''), '([A-Za-z]|[0-9]+)', '(\\1)', 'g') END)")
+    return f"(CASE WHEN {title} IS NOT NULL AND {section} IS NOT NULL THEN {title} || ' U.S.C. § ' || {section} ELSE {x} END)"
+
+
+CODE_LIST_SQL = "(" + ", ".join(f"'{c}'" for c in IMMIGRATION_CODES) + ")"
+
+NORMALIZED_CITATIONS_SQL = f"""
+SELECT raw, {citation_sql('raw')} AS normalized, coalesce({citation_sql('raw')} IN {CODE_LIST_SQL}, false) AS in_code_list
+FROM (SELECT DISTINCT raw FROM (SELECT charge AS raw FROM charges UNION ALL SELECT pent_prov FROM charges
+                                UNION ALL SELECT lead_charge FROM cases) WHERE raw IS NOT NULL)
+"""
+
+COHORT_CHARGE_ROWS_SQL = f"""
+SELECT district, caseid, id, charge, statute
+FROM (SELECT district, caseid, id, charge, {citation_sql('charge')} AS statute FROM charges)
+WHERE statute IN {CODE_LIST_SQL}
+"""
+
+SQUISH_SQL = "trim(regexp_replace({x}, '[\\s\\x{{A0}}]+', ' ', 'g'))"
+
+UNMATCHED_CASE_KEYS_SQL = f"""
+SELECT c.district, c.caseid, count(*) AS n_charges FROM charges c
+WHERE NOT EXISTS (SELECT 1 FROM cases k WHERE {SQUISH_SQL.format(x='k.district')} = {SQUISH_SQL.format(x='c.district')}
+                  AND k.id = c.caseid)
+GROUP BY c.district, c.caseid
+"""

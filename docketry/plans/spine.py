@@ -136,3 +136,73 @@ def dedupe_participants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_participants(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_strings(read_table(spark, base_dir, "participants"))
+
+
+# Reference SQL (DuckDB dialect) stating what the spine queries return, over the tables as views.
+
+_SPACE = "[\\s\\x{A0}\\x{85}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+
+
+def clean_sql(x: str) -> str:
+    """SQL text of the missing-value cleaning of a string expression."""
+    t = f"regexp_replace({x}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+    return f"(CASE WHEN lower({t}) IN ('', 'na', 'n/a', 'null', '.') THEN NULL ELSE {t} END)"
+
+
+def _spine_sql() -> str:
+    from docketry.plans.cohort import CODE_LIST_SQL, citation_sql
+    out = []
+    for name in SPINE_COLUMNS:
+        if name == "participant_id":
+            out.append("k.district || CAST(k.caseid AS VARCHAR) || CAST(k.id AS VARCHAR) AS participant_id")
+        elif name == "case_id":
+            out.append("k.district || CAST(k.caseid AS VARCHAR) AS case_id")
+        elif name in ("caseid", "id", "sys_init_date"):
+            out.append(f"k.{name}")
+        elif name == "n_participants":
+            out.append("n.n_participants")
+        else:
+            source = "type" if name == "participant_type" else name
+            out.append(f"{clean_sql('k.' + source)} AS {name}")
+    return f"""
+WITH cohort AS (SELECT DISTINCT district, caseid FROM charges WHERE {citation_sql('charge')} IN {CODE_LIST_SQL}),
+kept AS (SELECT p.* FROM participants p
+         WHERE p.sys_init_date >= DATE '1996-01-01' AND strpos(p.role, 'D') > 0 AND p.role NOT IN ('DJ', 'VD')
+           AND EXISTS (SELECT 1 FROM cohort c WHERE c.district = p.district AND c.caseid = p.caseid)),
+counts AS (SELECT district, caseid, count(DISTINCT id) AS n_participants FROM kept GROUP BY district, caseid)
+SELECT {", ".join(out)}
+FROM kept k JOIN counts n ON n.district = k.district AND n.caseid = k.caseid
+"""
+
+
+SPINE_SQL = _spine_sql()
+
+CASE_PARTICIPANT_COUNTS_SQL = f"""
+SELECT district, caseid, count(DISTINCT id) AS n_participants, count(*) AS n_rows FROM ({SPINE_SQL})
+GROUP BY district, caseid
+"""
+
+COHORT_BY_DISTRICT_YEAR_SQL = f"""
+SELECT district, CAST(year(sys_init_date) AS INTEGER) AS year, count(DISTINCT caseid) AS n_cases,
+       count(DISTINCT (caseid, id)) AS n_defendants
+FROM ({SPINE_SQL}) GROUP BY district, year(sys_init_date)
+"""
+
+KEY_COLLISIONS_SQL = """
+SELECT participant_id, count(*) AS n_keys
+FROM (SELECT DISTINCT district, caseid, id, district || CAST(caseid AS VARCHAR) || CAST(id AS VARCHAR) AS participant_id
+      FROM participants)
+GROUP BY participant_id HAVING count(*) > 1
+"""
+
+DEDUPED_PARTICIPANTS_SQL = """
+SELECT district, caseid, id, agency, sys_init_date, type, role, gender, country, home_city, home_county, crim_hist,
+       home_zipcode, employer_desc, cats_asset_id, off_city, count(*) AS n_copies
+FROM participants GROUP BY ALL
+"""
+
+CLEAN_PARTICIPANTS_SQL = "SELECT district, caseid, id, " + ", ".join(
+    f"{clean_sql(c)} AS {c}" if c != "sys_init_date" else c
+    for c in ("agency", "sys_init_date", "type", "role", "gender", "country", "home_city", "home_county",
+              "crim_hist", "home_zipcode", "employer_desc", "cats_asset_id", "off_city")) + " FROM participants"
+CLEAN_PARTICIPANTS_SQL = CLEAN_PARTICIPANTS_SQL.replace("SELECT district,", f"SELECT {clean_sql('district')} AS district,", 1)

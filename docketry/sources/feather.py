@@ -24,7 +24,6 @@ import pyarrow.fs as pafs
 import pyarrow.ipc as ipc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 MANIFEST_SCHEMA = "file string, shard string, n_rows bigint, n_bytes bigint"
