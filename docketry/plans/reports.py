@@ -178,3 +178,80 @@ def join_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         parts.append(key_audit(left, right, lkeys, [f"_r_{k}" for k in rkeys])
                      .select(F.lit(name).alias("join_name"), "*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB dialect) stating what the reports return, over the tables as views.
+
+def _defendants_sql() -> str:
+    from docketry.plans.spine import SPINE_SQL
+    return f"(SELECT DISTINCT district, caseid, id FROM ({SPINE_SQL}))"
+
+
+_SQUISH = "trim(regexp_replace({x}, '[\\s\\x{{A0}}]+', ' ', 'g'))"
+
+
+def _clean(x: str) -> str:
+    from docketry.plans.spine import clean_sql
+    return clean_sql(x)
+
+
+DATE_RANGE_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS col_name, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE {c} BETWEEN DATE '1996-01-01' AND current_date) AS passes, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT ({c} BETWEEN DATE '1996-01-01' AND current_date)) AS fails, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM {t}"
+    for t, cols in AUDITED_DATES.items() for c in cols)
+
+DUPLICATE_CHILD_KEYS_SQL = """
+SELECT 'cases' AS table_name, district, id AS caseid, CAST(NULL AS BIGINT) AS id, count(*) AS n_rows
+FROM cases GROUP BY district, id HAVING count(*) > 1
+UNION ALL SELECT 'sentences', district, caseid, partid, count(*) FROM sentences GROUP BY ALL HAVING count(*) > 1
+UNION ALL SELECT 'prog_cats', district, caseid, id, count(*) FROM prog_cats GROUP BY ALL HAVING count(*) > 1
+UNION ALL SELECT 'court_hist', district, caseid, id, count(*) FROM court_hist GROUP BY ALL HAVING count(*) > 1
+"""
+
+
+def _status_durations_sql() -> str:
+    return f"""
+SELECT s.district, s.caseid, s.partid AS id, s.type, count(*) AS n_periods,
+       count(*) FILTER (WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND end_date >= start_date)
+         AS dated_periods,
+       coalesce(sum(CASE WHEN end_date >= start_date THEN date_diff('day', start_date, end_date) END), 0)
+         AS total_days
+FROM (SELECT DISTINCT * FROM defend_stat) s
+WHERE EXISTS (SELECT 1 FROM {_defendants_sql()} d
+              WHERE {_SQUISH.format(x='d.district')} = {_SQUISH.format(x='s.district')}
+                AND d.caseid = s.caseid AND d.id = s.partid)
+GROUP BY s.district, s.caseid, s.partid, s.type
+"""
+
+
+def _disposition_summary_sql() -> str:
+    return f"""
+SELECT h.district, {_clean('h.disposition')} AS disposition, count(*) AS n_rows,
+       count(DISTINCT (h.caseid, h.id)) AS n_defendants
+FROM court_hist h
+WHERE EXISTS (SELECT 1 FROM {_defendants_sql()} d
+              WHERE {_SQUISH.format(x='d.district')} = {_SQUISH.format(x='h.district')}
+                AND d.caseid = h.caseid AND d.id = h.id)
+GROUP BY ALL
+"""
+
+
+def _sentence_by_statute_sql() -> str:
+    from docketry.plans.cohort import citation_sql
+    return f"""
+SELECT {citation_sql('k.lead_charge')} AS lead_charge, count(*) AS n_sentences,
+       count(DISTINCT (d.district, d.caseid, d.id)) AS n_defendants,
+       avg(s.incar_months) AS avg_incar_months, avg(s.fine) AS avg_fine
+FROM {_defendants_sql()} d
+JOIN sentences s ON {_SQUISH.format(x='s.district')} = {_SQUISH.format(x='d.district')}
+                AND s.caseid = d.caseid AND s.partid = d.id
+JOIN cases k ON {_SQUISH.format(x='k.district')} = {_SQUISH.format(x='d.district')} AND k.id = d.caseid
+GROUP BY 1
+"""
+
+
+STATUS_DURATIONS_SQL = _status_durations_sql()
+DISPOSITION_SUMMARY_SQL = _disposition_summary_sql()
+SENTENCE_BY_STATUTE_SQL = _sentence_by_statute_sql()
