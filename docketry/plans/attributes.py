@@ -19,6 +19,7 @@ from docketry.functions.clean import clean_lookup_value, normalize_missing, squi
 from docketry.functions.keys import full_name
 from docketry.operators.aggregate import ordered_distinct_lists
 from docketry.operators.history import dated_order, first_last_snapshot
+from docketry.plans.cohort import with_statute
 from docketry.operators.joins import JoinGuardError, guarded_join
 from docketry.plans.spine import load_spine
 from docketry.sources.tables import ORDER_COL, read_table
@@ -118,10 +119,10 @@ def _attach_many(spine: DataFrame, summary: DataFrame, id_col: str) -> DataFrame
 
 def charge_summary_by_key(spine: DataFrame, charges_in_order: DataFrame) -> DataFrame:
     """One row per defendant key (_d, caseid, id) with charge counts and ordered lists."""
-    mine = _restrict_to_spine(charges_in_order, spine, "id")
+    mine = with_statute(_restrict_to_spine(charges_in_order, spine, "id"), "pent_prov", "_pent_prov")
     return ordered_distinct_lists(
         mine, ["_d", "caseid", "id"],
-        {"category": F.col("category"), "pent_prov": normalize_citation("pent_prov")},
+        {"category": F.col("category"), "pent_prov": F.col("_pent_prov")},
         ORDER_COL, counts={"n_crthis": F.col("crthisid"), "n_inst": F.col("instid")})
 
 

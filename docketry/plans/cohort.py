@@ -15,14 +15,38 @@ from docketry.sources.tables import ORDER_COL, read_table
 CASE_KEYS = ("district", "caseid")
 
 
+def citation_map(df: DataFrame, raw: str) -> DataFrame:
+    """The distinct non-NULL raw citations of a column: ``_raw``, ``_statute`` and ``_hit`` (on the code list).
+
+    Citations are drawn from a small vocabulary, so the regular expressions of
+    the normalisation run once per distinct text instead of once per row; the
+    distinct step is combined map-side before any shuffle.
+    """
+    raws = (df.filter(F.col(raw).isNotNull()).groupBy(F.col(raw).alias("_raw"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    # Guarding on the aggregate's count keeps the normalisation (and any filter on it)
+    # above the aggregate: Catalyst would otherwise push it down to every row.
+    statute = F.when(F.col("_n") > 0, normalize_citation("_raw"))
+    return (raws.select("_raw", statute.alias("_statute"))
+                .withColumn("_hit", in_code_list("_statute")))
+
+
 def with_statute(charges: DataFrame, raw: str = "charge", out: str = "statute") -> DataFrame:
-    return charges.withColumn(out, normalize_citation(raw))
+    """Add the normalised citation of ``raw`` by joining the distinct-citation map.
+
+    AQE turns the join into a broadcast once it has measured the map, and splits
+    skewed partitions of a very frequent citation otherwise.
+    """
+    m = citation_map(charges, raw).drop("_hit")
+    joined = charges.join(m, F.col(raw) == F.col("_raw"), "left").drop("_raw")
+    return joined.withColumnRenamed("_statute", out)
 
 
 def cohort_keys(charges: DataFrame) -> DataFrame:
-    """(district, caseid) of every case holding a listed statute; repeats are not removed here,
+    """(district, caseid) of every charge row holding a listed statute; repeats are not removed here,
     the semi joins that consume the keys do not need them unique."""
-    return charges.filter(in_code_list(normalize_citation("charge"))).select(*CASE_KEYS)
+    hits = citation_map(charges, "charge").filter("_hit").select("_raw")
+    return charges.join(hits, F.col("charge") == F.col("_raw"), "left_semi").select(*CASE_KEYS)
 
 
 def select_cohort_df(charges_in_order: DataFrame) -> DataFrame:

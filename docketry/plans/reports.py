@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docketry.functions.citations import normalize_citation
 from docketry.functions.clean import clean_lookup_value, normalize_missing, squish
 from docketry.operators.aggregate import duplicate_keys
 from docketry.operators.history import dated_order, first_last_snapshot
 from docketry.operators.joins import harmonize_keys, key_audit
 from docketry.plans.attributes import _restrict_to_spine, judge_decode_df
+from docketry.plans.cohort import with_statute
 from docketry.plans.spine import CUTOFF, load_spine
 from docketry.sources.tables import ORDER_COL, read_table
 
@@ -29,9 +29,8 @@ def sentence_by_statute(spark: SparkSession, base_dir: str) -> DataFrame:
     s = read_table(spark, base_dir, "sentences").select(
         squish("district").alias("_sd"), F.col("caseid").alias("_sc"), F.col("partid").alias("_sp"),
         "fine", "incar_months")
-    c = read_table(spark, base_dir, "cases").select(
-        squish("district").alias("_cd"), F.col("id").alias("_ci"),
-        normalize_citation("lead_charge").alias("lead_charge"))
+    c = with_statute(read_table(spark, base_dir, "cases"), "lead_charge", "_lead").select(
+        squish("district").alias("_cd"), F.col("id").alias("_ci"), F.col("_lead").alias("lead_charge"))
     ds = d.join(s, (squish(d["district"]) == s["_sd"]) & (d["caseid"] == s["_sc"]) & (d["id"] == s["_sp"]))
     pairs = ds.join(c, (ds["_sd"] == c["_cd"]) & (ds["caseid"] == c["_ci"]))
     return pairs.groupBy("lead_charge").agg(

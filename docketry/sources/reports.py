@@ -33,11 +33,10 @@ class Dialect:
     min_run: int
     ruler_on_first_line: bool
     missing: tuple[str, ...] | None
-    trim_leading: bool
 
 
-LOOKUP = Dialect(max_ruler_line=200, min_run=3, ruler_on_first_line=False, missing=None, trim_leading=False)
-LOG = Dialect(max_ruler_line=5, min_run=2, ruler_on_first_line=True, missing=("*", "", "NA"), trim_leading=True)
+LOOKUP = Dialect(max_ruler_line=200, min_run=3, ruler_on_first_line=False, missing=None)
+LOG = Dialect(max_ruler_line=5, min_run=2, ruler_on_first_line=True, missing=("*", "", "NA"))
 
 
 def ruler_pattern(min_run: int) -> str:
