@@ -100,21 +100,29 @@ def first_charge_per_case(spark: SparkSession, base_dir: str) -> DataFrame:
     return first.select("district", "caseid", "id", "crthisid", "charge", "statute")
 
 
+def case_key() -> F.Column:
+    """One string per case for sketches: district and caseid joined by a control character."""
+    return F.concat_ws("\u0001", F.col("district"), F.col("caseid").cast("string"))
+
+
 def approx_statute_frequency(spark: SparkSession, base_dir: str, share: float = 0.001,
-                             rsd: float = 0.005) -> DataFrame:
+                             lg_k: int = 16) -> DataFrame:
     """Estimated distinct cases per normalised statute, for statutes on at least ``share`` of cases.
 
-    Distinct counts come from HyperLogLog++ sketches (``approx_count_distinct``),
-    which merge on the map side: no (statute, case) pair is ever shuffled.  The
-    cut-off is set halfway between ``share`` and ``share / 2`` so that the
-    estimate's error cannot move a statute across either bound.
+    Each statute's cases go into a mergeable HLL sketch (relative error about
+    0.4% at ``lg_k`` 16, exact for small groups); sketches are built map-side, so
+    no (statute, case) pair is shuffled.  A rollup gives the all-cases sketch in
+    the same pass, read back as a scalar subquery.  The cut-off sits between
+    ``share`` and ``share / 2`` so the estimate's error cannot move a statute
+    across either bound.
     """
     charges = with_statute(read_table(spark, base_dir, "charges"))
-    case = F.struct("district", "caseid")
-    total = charges.agg(F.approx_count_distinct(case, rsd).alias("n")).collect()[0]["n"]
-    counts = (charges.filter(F.col("statute").isNotNull())
-                     .groupBy("statute").agg(F.approx_count_distinct(case, rsd).alias("n_cases")))
-    return counts.filter(F.col("n_cases") >= F.lit(0.75 * share * total)).select(
+    sketches = (charges.rollup("statute")
+                       .agg(F.grouping("statute").alias("_all"),
+                            F.hll_sketch_estimate(F.hll_sketch_agg(case_key(), lg_k)).alias("n_cases")))
+    total = sketches.filter(F.col("_all") == 1).select("n_cases").scalar()
+    per = sketches.filter((F.col("_all") == 0) & F.col("statute").isNotNull())
+    return per.filter(F.col("n_cases") >= F.lit(0.75 * share) * total).select(
         "statute", F.col("n_cases").cast("bigint").alias("n_cases"))
 
 

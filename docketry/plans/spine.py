@@ -107,12 +107,13 @@ def cohort_by_district_year(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("caseid", "id").cast("bigint").alias("n_defendants"))
 
 
-def approx_defendants_by_district(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct defendants per district; sketches merge map-side,
-    so the hot district is never gathered in one task."""
+def approx_defendants_by_district(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
+    """HLL-sketch estimate of distinct defendants per district (about 0.8% relative error at
+    ``lg_k`` 14); sketches merge map-side, so the hot district is never gathered in one task."""
     spine = load_spine(spark, base_dir)
+    key = F.concat_ws("\u0001", F.col("caseid").cast("string"), F.col("id").cast("string"))
     return spine.groupBy("district").agg(
-        F.approx_count_distinct(F.struct("caseid", "id"), rsd).cast("bigint").alias("n_defendants"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("bigint").alias("n_defendants"))
 
 
 def key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from docketry.functions.clean import normalize_missing
 from docketry.operators import quality as Q
 from docketry.operators.aggregate import first_row_per_key, missing_profile
-from docketry.operators.joins import audit_many, check_audit, left_join_on
+from docketry.operators.joins import JoinAudit, check_audit, left_join_on
 from docketry.plans.attributes import (
     case_columns, charge_summary_by_key, court_columns, judge_decode_df, judge_summary_by_key,
     latest_per_key, sentence_columns, status_snapshot_by_key,
@@ -83,16 +83,12 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
                                     court_columns(), "_k_"),
          ["district", "caseid", "id"], ["_k_district", "_k_caseid", "_k_id"]),
     ]
-    # Every left join below keeps the spine's keys, so each right side is audited against the
-    # materialised spine, all in one job, before any join runs.
-    audits = audit_many([(name, spine.select(*lk), right.select(*rk), lk, rk)
-                         for name, right, lk, rk in one_row])
-    for name, audit in audits.items():
-        check_audit(name, audit, warn_duplicates=False)
-        log.info("%s: %d of %d rows matched", name, audit.matched_rows, audit.left_rows)
+    # One-row-per-key sides are reduced to one row per key above, so a join can only lose the
+    # spine, never multiply it.  Each side carries a match flag; after the table is written
+    # once, a single aggregation over it audits every join, and no side is computed twice.
     wide = spine
     for name, right, lk, rk in one_row:
-        wide = left_join_on(wide, right, lk, rk)
+        wide = left_join_on(wide, right.withColumn(f"_hit_{name}", F.lit(True)), lk, rk)
     wide = _attach_summary(wide, charge_summary_by_key(spine, read_table(spark, base_dir, "charges", with_order=True)),
                            "id", CHARGE_COLS, "charges")
     wide = _attach_summary(wide, status_snapshot_by_key(spine, read_table(spark, base_dir, "defend_stat",
@@ -105,17 +101,31 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
     decoded = judge_decode_df(read_table(spark, base_dir, "court_judge", with_order=True),
                               judges.drop(ORDER_COL), types.drop(ORDER_COL), strict=False)
     wide = _attach_summary(wide, judge_summary_by_key(spine, decoded), "id", JUDGE_COLS, "judges")
+    flags = [f"_hit_{name}" for name, *_ in one_row]
     wide = wide.select(
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in ("n_crthis", "n_inst", "n_status",
                                                                            "n_judges") else F.col(c)
-          for c in WIDE_COLUMNS])
-    wide = cut_lineage(wide, "defendant_table")
+          for c in WIDE_COLUMNS], *flags)
+    written = cut_lineage(wide, "defendant_table")
+    audit_written(spine, written, [name for name, *_ in one_row])
+    wide = written.select(*WIDE_COLUMNS)
     report = wide_table_report(wide, as_of)
     if stop_on_rule_failure:
         Q.enforce(report, "defendant table")
     return wide, report
 
 
+def audit_written(spine: DataFrame, written: DataFrame, names: list[str]) -> None:
+    """Fail when a join matched no spine row or when the table's row count differs from the spine's."""
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count(f"_hit_{n}").alias(n) for n in names]
+    row = written.agg(*aggs).collect()[0]
+    left = spine.count()
+    for n in names:
+        audit = JoinAudit(left, row[n], 0, 0, row["_rows"], [])
+        check_audit(n, audit, warn_duplicates=False)
+        log.info("%s: %d of %d rows matched", n, row[n], left)
+
+
 def wide_table_rules() -> list[Q.Rule]:
     rules = [Q.not_all_null(c) for c in WIDE_COLUMNS if c not in ("participant_id", "case_id", "district")]
     rules += [Q.Rule("unique_case_participant", F.col("_id_rows") == 1),
