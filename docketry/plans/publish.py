@@ -46,7 +46,7 @@ def publish_defendant_table_to(spark: SparkSession, base_dir: str, out_dir: str)
     """Write the validated defendant table as Feather district shards plus a Parquet manifest."""
     wide, _ = build_wide_table_df(spark, base_dir, stop_on_rule_failure=False)
     manifest = write_feather_shards(wide, f"{out_dir}/shards", "district", "defendants",
-                                    ["district", "caseid", "id", "participant_id"])
+                                    ["district", "case_id", "participant_id"])
     manifest.write.parquet(f"{out_dir}/manifest.parquet")
     return spark.read.parquet(f"{out_dir}/manifest.parquet")
 

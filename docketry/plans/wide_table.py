@@ -42,8 +42,12 @@ STATUS_COLS = ("n_status", "status_type_first", "start_date_first", "end_date_fi
                "deten_reason_first", "term_reason_first", "status_type_last", "start_date_last",
                "end_date_last", "custody_loc_last", "deten_reason_last", "term_reason_last")
 JUDGE_COLS = ("n_judges", "judge_list", "judge_name_first", "judge_type_first")
-WIDE_COLUMNS = (SPINE_COLUMNS + CASE_COLS + SENTENCE_COLS + ("prog_cat", "charges_list") + CHARGE_COLS
+# Columns built before publication: the spine's columns (its id parts included) and every attribute.
+BUILT_COLUMNS = (SPINE_COLUMNS + CASE_COLS + SENTENCE_COLS + ("prog_cat", "charges_list") + CHARGE_COLS
                 + COURT_COLS + STATUS_COLS + JUDGE_COLS)
+# The published table: 59 columns, one row per kept participant row.  The id parts live on in the
+# display ids; the written build keeps them for the checks and for ordering the shards.
+WIDE_COLUMNS = tuple(c for c in BUILT_COLUMNS if c not in ("caseid", "id"))
 DATE_COLUMNS = ("sys_init_date", "offense_from", "offense_to", "close_date", "sent_date", "disp_date")
 
 
@@ -65,7 +69,10 @@ def _attach_summary(wide: DataFrame, summary: DataFrame, id_col: str, cols, name
 
 def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
                         stop_on_rule_failure: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The 59-column table (materialised) and its validation report."""
+    """The 59-column table (materialised) and its validation report.
+
+    The report is computed on the written build, which still holds the id parts.
+    """
     spine = load_spine(spark, base_dir)
     one_row = [
         ("case", _one_per_key(spark, base_dir, "cases", ["district", "id"], case_columns(), "_c_"),
@@ -105,14 +112,13 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
     wide = wide.select(
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in ("n_crthis", "n_inst", "n_status",
                                                                            "n_judges") else F.col(c)
-          for c in WIDE_COLUMNS], *flags)
+          for c in BUILT_COLUMNS], *flags)
     written = cut_lineage(wide, "defendant_table")
     audit_written(spine, written, [name for name, *_ in one_row])
-    wide = written.select(*WIDE_COLUMNS)
-    report = wide_table_report(wide, as_of)
+    report = wide_table_report(written, as_of)
     if stop_on_rule_failure:
         Q.enforce(report, "defendant table")
-    return wide, report
+    return written.select(*WIDE_COLUMNS), report
 
 
 def audit_written(spine: DataFrame, written: DataFrame, names: list[str]) -> None:
