@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,14 +45,47 @@ def in_range(col: str, lo: Column, hi: Column, name: str | None = None) -> Rule:
     return Rule(name or f"range_{col}", (c >= lo) & (c <= hi))
 
 
-def with_group_size(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
-    """Add how many rows share the key; a rule ``out == 1`` then fails every row of a repeated key."""
-    return df.withColumn(out, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-
-
-def with_distinct_count(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
-    """Add the number of distinct ``value`` per key (NULL counted as a value)."""
-    return df.withColumn(out, F.size(F.collect_set(F.struct(F.col(value))).over(Window.partitionBy(*keys))))
+def _report_row(name: str, counts: DataFrame) -> DataFrame:
+    return counts.select(F.lit(name).alias("rule"),
+                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                           for c in ("items", "passes", "fails", "n_null")])
+
+
+def unique_rule(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Report row of a uniqueness rule: every row of a repeated key fails; a NULL key part gives
+    no verdict.
+
+    Computed from per-key row counts (a partial aggregate), so a very frequent key
+    is counted map-side instead of being gathered by a window in one task.
+    """
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_null", null_key)
+    counts = per_key.agg(
+        F.sum("_n").alias("items"),
+        F.sum(F.when(~F.col("_null") & (F.col("_n") == 1), F.col("_n"))).alias("passes"),
+        F.sum(F.when(~F.col("_null") & (F.col("_n") > 1), F.col("_n"))).alias("fails"),
+        F.sum(F.when(F.col("_null"), F.col("_n"))).alias("n_null"))
+    return _report_row(name, counts)
+
+
+def group_count_rule(df: DataFrame, keys: Sequence[str], value: str, stored: str, name: str) -> DataFrame:
+    """Report row of a rule that each row's ``stored`` count equals the number of distinct
+    ``value`` in its group (NULL counted as a value); a NULL stored count gives no verdict.
+
+    Both sides are aggregates over the group keys (distinct values are reduced
+    map-side), joined one row per group, so no group is ever held in one task.
+    """
+    distinct = (df.groupBy(*keys, value).agg(F.lit(1).alias("_x"))
+                  .groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")))
+    stored_counts = df.groupBy(*keys, stored).agg(F.count(F.lit(1)).alias("_n"))
+    both = stored_counts.join(distinct, [stored_counts[k].eqNullSafe(distinct[k]) for k in keys])
+    ok = F.col(stored) == F.col("_d")
+    counts = both.agg(F.sum("_n").alias("items"), F.sum(F.when(ok, F.col("_n"))).alias("passes"),
+                      F.sum(F.when(~ok, F.col("_n"))).alias("fails"),
+                      F.sum(F.when(ok.isNull(), F.col("_n"))).alias("n_null"))
+    return _report_row(name, counts)
 
 
 def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:

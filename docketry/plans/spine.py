@@ -70,16 +70,15 @@ def spine_rules(as_of: dt.date | None = None) -> list[Q.Rule]:
         Q.not_null("sys_init_date"),
         Q.distinct_count_is("district", 93, "districts_93"),
         Q.in_range("sys_init_date", F.lit(CUTOFF), as_of_col, "init_date_range"),
-        Q.Rule("participant_unique",
-               F.when(F.col("participant_id").isNotNull(), F.col("_id_rows") == 1)),
-        Q.Rule("count_matches", F.col("n_participants") == F.col("_distinct_ids")),
     ]
 
 
 def spine_report(spine: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    prepared = Q.with_distinct_count(Q.with_group_size(spine, ["participant_id"], "_id_rows"),
-                                     ["district", "caseid"], "id", "_distinct_ids")
-    return Q.validate(prepared, spine_rules(as_of))
+    """Row and table rules in one aggregation, plus the two group rules from key-level aggregates."""
+    return (Q.validate(spine, spine_rules(as_of))
+            .unionByName(Q.unique_rule(spine, ["participant_id"], "participant_unique"))
+            .unionByName(Q.group_count_rule(spine, ["district", "caseid"], "id", "n_participants",
+                                            "count_matches")))
 
 
 def validate_spine(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
@@ -207,3 +206,28 @@ CLEAN_PARTICIPANTS_SQL = "SELECT district, caseid, id, " + ", ".join(
     for c in ("agency", "sys_init_date", "type", "role", "gender", "country", "home_city", "home_county",
               "crim_hist", "home_zipcode", "employer_desc", "cats_asset_id", "off_city")) + " FROM participants"
 CLEAN_PARTICIPANTS_SQL = CLEAN_PARTICIPANTS_SQL.replace("SELECT district,", f"SELECT {clean_sql('district')} AS district,", 1)
+
+VALIDATE_SPINE_SQL = f"""
+WITH s AS ({SPINE_SQL}),
+ids AS (SELECT participant_id, count(*) AS n FROM s GROUP BY participant_id),
+cases AS (SELECT district, caseid, count(DISTINCT id) AS d FROM s GROUP BY district, caseid)
+SELECT 'not_null_participant_id' AS rule, count(*) AS items, count(participant_id) AS passes,
+       count(*) - count(participant_id) AS fails, 0 AS n_null FROM s
+UNION ALL SELECT 'not_null_case_id', count(*), count(case_id), count(*) - count(case_id), 0 FROM s
+UNION ALL SELECT 'not_null_district', count(*), count(district), count(*) - count(district), 0 FROM s
+UNION ALL SELECT 'not_null_sys_init_date', count(*), count(sys_init_date), count(*) - count(sys_init_date), 0 FROM s
+UNION ALL SELECT 'districts_93', 1,
+       CASE WHEN count(DISTINCT district) + max(CASE WHEN district IS NULL THEN 1 ELSE 0 END) = 93 THEN 1 ELSE 0 END,
+       CASE WHEN count(DISTINCT district) + max(CASE WHEN district IS NULL THEN 1 ELSE 0 END) = 93 THEN 0 ELSE 1 END,
+       0 FROM s
+UNION ALL SELECT 'init_date_range', count(*),
+       count(*) FILTER (WHERE sys_init_date BETWEEN DATE '1996-01-01' AND current_date),
+       count(*) FILTER (WHERE NOT (sys_init_date BETWEEN DATE '1996-01-01' AND current_date)),
+       count(*) FILTER (WHERE sys_init_date IS NULL) FROM s
+UNION ALL SELECT 'participant_unique', sum(n), coalesce(sum(n) FILTER (WHERE participant_id IS NOT NULL AND n = 1), 0),
+       coalesce(sum(n) FILTER (WHERE participant_id IS NOT NULL AND n > 1), 0),
+       coalesce(sum(n) FILTER (WHERE participant_id IS NULL), 0) FROM ids
+UNION ALL SELECT 'count_matches', count(*), count(*) FILTER (WHERE s.n_participants = c.d),
+       count(*) FILTER (WHERE s.n_participants <> c.d), count(*) FILTER (WHERE s.n_participants IS NULL)
+FROM s JOIN cases c ON c.district IS NOT DISTINCT FROM s.district AND c.caseid = s.caseid
+"""

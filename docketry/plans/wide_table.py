@@ -133,16 +133,16 @@ def audit_written(spine: DataFrame, written: DataFrame, names: list[str]) -> Non
 
 
 def wide_table_rules() -> list[Q.Rule]:
-    rules = [Q.not_all_null(c) for c in WIDE_COLUMNS if c not in ("participant_id", "case_id", "district")]
-    rules += [Q.Rule("unique_case_participant", F.col("_id_rows") == 1),
-              Q.Rule("n_participants_matches", F.col("n_participants") == F.col("_distinct_ids"))]
-    return rules
+    return [Q.not_all_null(c) for c in WIDE_COLUMNS if c not in ("participant_id", "case_id", "district")]
 
 
 def wide_table_report(wide: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    prepared = Q.with_distinct_count(Q.with_group_size(wide, ["case_id", "participant_id"], "_id_rows"),
-                                     ["district", "caseid"], "id", "_distinct_ids")
-    return spine_report(wide.select(*SPINE_COLUMNS), as_of).unionByName(Q.validate(prepared, wide_table_rules()))
+    """The spine's rules, a not-all-NULL rule per attribute, uniqueness and the per-case count."""
+    return (spine_report(wide.select(*SPINE_COLUMNS), as_of)
+            .unionByName(Q.validate(wide, wide_table_rules()))
+            .unionByName(Q.unique_rule(wide, ["case_id", "participant_id"], "unique_case_participant"))
+            .unionByName(Q.group_count_rule(wide, ["district", "caseid"], "id", "n_participants",
+                                            "n_participants_matches")))
 
 
 def build_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ CASES = [
     ("cohort_charge_rows", cohort.cohort_charge_rows, cohort.COHORT_CHARGE_ROWS_SQL),
     ("unmatched_case_keys", cohort.unmatched_case_keys, cohort.UNMATCHED_CASE_KEYS_SQL),
     ("build_spine", spine.build_spine, spine.SPINE_SQL),
+    ("validate_spine", spine.validate_spine, spine.VALIDATE_SPINE_SQL),
     ("case_participant_counts", spine.case_participant_counts, spine.CASE_PARTICIPANT_COUNTS_SQL),
     ("cohort_by_district_year", spine.cohort_by_district_year, spine.COHORT_BY_DISTRICT_YEAR_SQL),
     ("key_collisions", spine.key_collisions, spine.KEY_COLLISIONS_SQL),
