@@ -283,3 +283,41 @@ def status_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     seq = sequence_history(ds, ["district", "caseid", "partid"], "start_date", ORDER_COL)
     return seq.select("district", "caseid", "partid", F.col("seq").cast("int"), "n_status", "type",
                       "start_date", "end_date")
+
+
+# Reference SQL (DuckDB dialect) for the attachments that hold on the given tables.
+
+def _attach_sql(table: str, key: str, columns: dict[str, str]) -> str:
+    from docketry.plans.spine import SPINE_SQL, clean_sql
+    squish = "trim(regexp_replace({x}, '[\\s\\x{{A0}}]+', ' ', 'g'))"
+    cols = ", ".join(f"{clean_sql('c.' + src) if kind == 's' else 'c.' + src} AS {out}"
+                     for out, (src, kind) in columns.items())
+    return f"""
+SELECT s.participant_id, {cols}
+FROM ({SPINE_SQL}) s
+LEFT JOIN {table} c ON {squish.format(x='c.district')} = {squish.format(x='s.district')}
+                   AND c.caseid = s.caseid AND c.{key} = s.id
+"""
+
+
+COURT_HISTORY_ATTRIBUTES_SQL = _attach_sql("court_hist", "id", {
+    "court": ("court", "s"), "court_number": ("court_number", "s"), "court_loc": ("location", "s"),
+    "disposition": ("disposition", "s"), "disp_reason1": ("disp_reason1", "s"),
+    "disp_reason2": ("disp_reason2", "s"), "disp_reason3": ("disp_reason3", "s"), "disp_date": ("disp_date", "d")})
+
+PROGRAM_CATEGORY_ATTRIBUTES_SQL = _attach_sql("prog_cats", "id", {"prog_cat": ("prog_cat", "s")})
+
+JUDGE_LOOKUP_REPORT_SQL = """
+WITH j AS (SELECT CASE WHEN trim(district) IN ('', 'NA') THEN NULL ELSE trim(district) END AS district,
+                  CASE WHEN trim(id) IN ('', 'NA') THEN NULL ELSE trim(id) END AS id,
+                  CASE WHEN trim(firstname) IN ('', 'NA') THEN NULL ELSE trim(firstname) END AS firstname,
+                  CASE WHEN trim(lastname) IN ('', 'NA') THEN NULL ELSE trim(lastname) END AS lastname,
+                  CASE WHEN trim(type) IN ('', 'NA') THEN NULL ELSE trim(type) END AS type FROM judges),
+t AS (SELECT CASE WHEN trim(district) IN ('', 'NA') THEN NULL ELSE trim(district) END AS district,
+             CASE WHEN trim(code) IN ('', 'NA') THEN NULL ELSE trim(code) END AS code,
+             CASE WHEN trim(description) IN ('', 'NA') THEN NULL ELSE trim(description) END AS description
+      FROM judge_types)
+SELECT j.district || j.id AS unique_judge_id, j.district, j.id, j.firstname || ' ' || j.lastname AS judge_name,
+       j.type, t.description AS judge_type
+FROM j LEFT JOIN t ON t.district = j.district AND t.code = j.type
+"""
