@@ -285,7 +285,7 @@ def status_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
                       "start_date", "end_date")
 
 
-# Reference SQL (DuckDB dialect) for the attachments that hold on the given tables.
+# Expected-result SQL (DuckDB dialect) for the attachments that hold on the given tables.
 
 def _attach_sql(table: str, key: str, columns: dict[str, str]) -> str:
     from docketry.plans.spine import SPINE_SQL, clean_sql

@@ -137,7 +137,7 @@ def unmatched_case_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_case.join(known, cond, "left_anti").select("district", "caseid", "n_charges")
 
 
-# Reference SQL (DuckDB dialect) stating what the cohort queries return, over the tables as views.
+# Expected-result SQL (DuckDB dialect) stating what the cohort queries return, over the tables as views.
 
 def citation_sql(x: str) -> str:
     """SQL text of the citation normalisation applied to the SQL expression ``x``."""

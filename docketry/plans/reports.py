@@ -179,7 +179,7 @@ def join_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL (DuckDB dialect) stating what the reports return, over the tables as views.
+# Expected-result SQL (DuckDB dialect) stating what the reports return, over the tables as views.
 
 def _defendants_sql() -> str:
     from docketry.plans.spine import SPINE_SQL

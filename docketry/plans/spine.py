@@ -138,7 +138,7 @@ def clean_participants(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_strings(read_table(spark, base_dir, "participants"))
 
 
-# Reference SQL (DuckDB dialect) stating what the spine queries return, over the tables as views.
+# Expected-result SQL (DuckDB dialect) stating what the spine queries return, over the tables as views.
 
 _SPACE = "[\\s\\x{A0}\\x{85}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 

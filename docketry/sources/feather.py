@@ -8,7 +8,7 @@ one manifest row per file; the manifest of the committed stage is the list of
 files that make up the table (files left by a failed task attempt carry the
 attempt number in their name and are not listed).
 
-Reading: the driver lists the shard files and their record-batch counts (file
+Reading: the Spark driver lists the shard files and their record-batch counts (file
 metadata only), then one Spark task reads each record batch, so a single large
 shard is read in parallel.  File name and row index are kept, so the table can
 be ordered as the shards were.

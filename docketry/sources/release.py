@@ -4,7 +4,7 @@ A release is a set of disks (``diskNN`` folders) whose files arrive line by
 line in the ``release_lines`` table.  Each disk's ``README.txt`` names its
 files and declares, per table, the byte positions and types of every column.
 That layout is metadata of fixed size (it does not grow with the data), so it
-is collected once to the driver and turned into one projection per table;
+is collected once to the Spark driver and turned into one projection per table;
 the data lines themselves are only ever sliced and typed by Spark column
 expressions, inside whole-stage code generation.
 """

@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL or brute-force results."""
+"""Comparison helpers: Spark results against DuckDB expected-result SQL or brute-force results."""
 
 from __future__ import annotations
 

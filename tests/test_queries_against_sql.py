@@ -1,4 +1,4 @@
-"""Each query with a reference SQL statement returns exactly the rows DuckDB computes from it,
+"""Each query with a expected-result SQL statement returns exactly the rows DuckDB computes from it,
 on the smallest scale and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
