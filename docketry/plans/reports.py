@@ -254,3 +254,50 @@ GROUP BY 1
 STATUS_DURATIONS_SQL = _status_durations_sql()
 DISPOSITION_SUMMARY_SQL = _disposition_summary_sql()
 SENTENCE_BY_STATUTE_SQL = _sentence_by_statute_sql()
+
+
+def _lookup(x: str) -> str:
+    return f"(CASE WHEN trim({x}) IN ('', 'NA') THEN NULL ELSE trim({x}) END)"
+
+
+LOOKUP_COVERAGE_SQL = f"""
+WITH j AS (SELECT {_SQUISH.format(x=_lookup('district'))} AS district, {_lookup('id')} AS id,
+                  {_lookup('type')} AS type, {_lookup('district')} AS raw_district FROM judges),
+t AS (SELECT {_SQUISH.format(x=_lookup('district'))} AS district, {_lookup('code')} AS code FROM judge_types),
+a AS (SELECT district, judgeid, count(*) AS n_rows FROM court_judge WHERE judgeid IS NOT NULL GROUP BY ALL)
+SELECT 'judge' AS kind, a.district, CAST(a.judgeid AS VARCHAR) AS code, a.n_rows FROM a
+WHERE NOT EXISTS (SELECT 1 FROM j WHERE j.district = {_SQUISH.format(x='a.district')}
+                  AND j.id = CAST(a.judgeid AS VARCHAR))
+UNION ALL
+SELECT 'judge_type', raw_district, type, count(*) FROM j
+WHERE type IS NOT NULL AND NOT EXISTS (SELECT 1 FROM t WHERE t.district = {_SQUISH.format(x='j.raw_district')}
+                                       AND t.code = j.type)
+GROUP BY raw_district, type
+"""
+
+
+def _join_audit_sql() -> str:
+    from docketry.plans.spine import SPINE_SQL
+    sq = _SQUISH
+    parts = []
+    for name, table, lkeys, rkeys in (
+            ("case", "cases", ("caseid",), ("id",)),
+            ("sentence", "sentences", ("caseid", "id"), ("caseid", "partid")),
+            ("prog_cat", "prog_cats", ("caseid", "id"), ("caseid", "id")),
+            ("court_hist", "court_hist", ("caseid", "id"), ("caseid", "id"))):
+        lsel = ", ".join(f"{k} AS k{i}" for i, k in enumerate(lkeys))
+        rsel = ", ".join(f"{k} AS k{i}" for i, k in enumerate(rkeys))
+        on = " AND ".join(["l.d = r.d"] + [f"l.k{i} = r.k{i}" for i in range(len(lkeys))])
+        parts.append(f"""
+SELECT '{name}' AS join_name, sum(l.n) AS left_rows,
+       coalesce(sum(l.n) FILTER (WHERE r.n IS NOT NULL), 0) AS matched_rows,
+       count(*) FILTER (WHERE r.n IS NULL) AS unmatched_keys,
+       (SELECT count(*) FROM (SELECT {sq.format(x='district')} AS d, {rsel}, count(*) AS n FROM {table}
+                              GROUP BY ALL HAVING count(*) > 1)) AS duplicate_right_keys,
+       sum(l.n * greatest(coalesce(r.n, 0), 1)) AS rows_after
+FROM (SELECT {sq.format(x='district')} AS d, {lsel}, count(*) AS n FROM ({SPINE_SQL}) GROUP BY ALL) l
+LEFT JOIN (SELECT {sq.format(x='district')} AS d, {rsel}, count(*) AS n FROM {table} GROUP BY ALL) r ON {on}""")
+    return " UNION ALL ".join(parts)
+
+
+JOIN_AUDIT_SQL = _join_audit_sql()

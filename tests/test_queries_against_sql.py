@@ -19,6 +19,8 @@ CASES = [
     ("dedupe_participants", spine.dedupe_participants, spine.DEDUPED_PARTICIPANTS_SQL),
     ("clean_participants", spine.clean_participants, spine.CLEAN_PARTICIPANTS_SQL),
     ("judge_lookup_report", attributes.judge_lookup_report, attributes.JUDGE_LOOKUP_REPORT_SQL),
+    ("lookup_coverage", reports.lookup_coverage, reports.LOOKUP_COVERAGE_SQL),
+    ("join_audit", reports.join_audit, reports.JOIN_AUDIT_SQL),
     ("date_range_audit", reports.date_range_audit, reports.DATE_RANGE_AUDIT_SQL),
     ("duplicate_child_keys", reports.duplicate_child_keys, reports.DUPLICATE_CHILD_KEYS_SQL),
     ("status_durations", reports.status_durations, reports.STATUS_DURATIONS_SQL),
