@@ -69,3 +69,11 @@ def read_feather_shards_query(spark: SparkSession, base_dir: str, out_root: str
                          ["district", "caseid", "id"]).collect()
     shards = read_feather_shards(spark, out_dir)
     return shards.orderBy("_file", "_batch", "_row").withColumnRenamed("_file", "shard_file").drop("_batch", "_row")
+
+
+# Expected-result SQL (DuckDB dialect) for the masked participant table.
+REDACTED_PARTICIPANTS_SQL = "SELECT " + ", ".join(
+    f"CAST(CASE WHEN {c} IS NOT NULL THEN '*' END AS VARCHAR) AS {c}" if c in REDACTION_POLICY["participants"] else c
+    for c in ("district", "caseid", "id", "agency", "sys_init_date", "type", "role", "gender", "country",
+              "home_city", "home_county", "crim_hist", "home_zipcode", "employer_desc", "cats_asset_id",
+              "off_city")) + " FROM participants"

@@ -3,7 +3,7 @@ on the smallest scale and on the copy with nulls, repeated rows and repeated key
 
 import pytest
 
-from docketry.plans import attributes, cohort, reports, spine
+from docketry.plans import attributes, cohort, publish, reports, spine
 from docketry.operators.joins import JoinGuardError
 from tests.helpers import assert_same_rows, duckdb_over
 
@@ -21,6 +21,7 @@ CASES = [
     ("judge_lookup_report", attributes.judge_lookup_report, attributes.JUDGE_LOOKUP_REPORT_SQL),
     ("lookup_coverage", reports.lookup_coverage, reports.LOOKUP_COVERAGE_SQL),
     ("join_audit", reports.join_audit, reports.JOIN_AUDIT_SQL),
+    ("redact_tables", publish.redact_tables, publish.REDACTED_PARTICIPANTS_SQL),
     ("date_range_audit", reports.date_range_audit, reports.DATE_RANGE_AUDIT_SQL),
     ("duplicate_child_keys", reports.duplicate_child_keys, reports.DUPLICATE_CHILD_KEYS_SQL),
     ("status_durations", reports.status_durations, reports.STATUS_DURATIONS_SQL),
