@@ -153,3 +153,40 @@ def test_case_stream_resumes_without_loss_or_repeats(spark, scratch, lines):
     batch = release.read_fixed_width(lines, ["disk03/gs_case.txt"], specs)
     assert first == 2
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_release_folder_reader_keeps_bytes_and_order(spark, scratch):
+    import os
+    root = f"{scratch}/release"
+    os.makedirs(f"{root}/disk03")
+    os.makedirs(f"{root}/disk27")
+    # Made-up release files: a stray Latin-1 byte, a trailing CR, an empty line and no final line end.
+    case = [b"TXS    1 06-AUG-1995\r", b"Co\xe9 2", b"", b"AK 3"]
+    with open(f"{root}/disk03/gs_case.txt", "wb") as f:
+        f.write(b"\n".join(case))
+    with open(f"{root}/disk27/table_gs_unit.txt", "wb") as f:
+        f.write(b"UNIT DESCRIPTION\n---- ----\nCR   Criminal\n")
+    from docketry.sources.files import read_release_folder
+    got = sorted((r["file_path"], r["line_no"], bytes(r["line"])) for r in read_release_folder(spark, root).collect())
+    assert got == [("disk03/gs_case.txt", i, b) for i, b in enumerate(case, start=1)] + [
+        ("disk27/table_gs_unit.txt", 1, b"UNIT DESCRIPTION"), ("disk27/table_gs_unit.txt", 2, b"---- ----"),
+        ("disk27/table_gs_unit.txt", 3, b"CR   Criminal")]
+
+
+def test_release_folder_reader_numbers_lines_across_splits(spark, scratch):
+    import os
+    root = f"{scratch}/split"
+    os.makedirs(f"{root}/disk05")
+    lines = [f"line {i:04d} ".encode() + b"x" * (i % 7) for i in range(500)]
+    with open(f"{root}/disk05/gs_staff.txt", "wb") as f:
+        f.write(b"\n".join(lines) + b"\n")
+    from docketry.sources.files import read_release_folder
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        df = read_release_folder(spark, root)
+        assert df.rdd.getNumPartitions() >= 1
+        got = sorted((r["line_no"], bytes(r["line"])) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(enumerate(lines, start=1))
