@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -30,10 +31,13 @@ MANIFEST_SCHEMA = "file string, shard string, n_rows bigint, n_bytes bigint"
 
 
 def _fs(path: str) -> tuple[pafs.FileSystem, str]:
-    if "://" in path and not path.startswith("file://"):
+    """File system and path for a plain path, a ``file:`` URI (``file:/x`` or ``file:///x``) or a remote URI."""
+    scheme = urlparse(path).scheme
+    if scheme == "file":
+        return pafs.LocalFileSystem(), urlparse(path).path
+    if "://" in path:
         return pafs.FileSystem.from_uri(path)
-    local = path.removeprefix("file://") if path.startswith("file://") else path
-    return pafs.LocalFileSystem(), os.path.abspath(local)
+    return pafs.LocalFileSystem(), os.path.abspath(path)
 
 
 def write_feather_shards(df: DataFrame, folder: str, shard_col: str, prefix: str,
