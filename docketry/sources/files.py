@@ -35,15 +35,16 @@ def read_release_folder(spark: SparkSession, folder: str, pattern: str = "*.txt"
     counts = lines.groupBy("_path", "_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_path").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_path", "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    relative = F.regexp_replace(F.col("_path"), "^" + re.escape(_qualified(spark, root)) + "/", "")
+    # File metadata may spell the scheme as file:/x or file:///x; match on the path part only.
+    relative = F.regexp_replace(F.col("_path"), "^[^/]*(//[^/]*)?" + re.escape(_folder_path(spark, root)) + "/", "")
     return (numbered.join(offsets, ["_path", "_range"])
                     .select(relative.alias("file_path"), (F.col("_off") + F.col("_pos")).cast("bigint").alias("line_no"),
                             "line"))
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """``folder`` as the fully qualified URI that file metadata reports (scheme and authority included)."""
+def _folder_path(spark: SparkSession, folder: str) -> str:
+    """The path part (no scheme or authority) of ``folder`` once qualified by its file system."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(path).toUri().toString().rstrip("/")
+    return fs.makeQualified(path).toUri().getPath().rstrip("/")
