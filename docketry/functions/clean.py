@@ -14,9 +14,13 @@ MISSING_TOKENS = ("", "na", "n/a", "null", ".")
 # Sentinel text of the judge lookups; compared after trimming, case-sensitive.
 LOOKUP_MISSING_TOKENS = ("", "NA")
 
-# Java regex with Unicode classes, so that no-break and other Unicode spaces count as white space.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-_ANY_SPACE = r"(?U)\s+"
+# The Unicode White_Space characters: tab to carriage return, space, next line, no-break space,
+# ogham space mark, en quad to hair space, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+# The same characters as a Java regex class, for collapsing inner runs.
+_SPACE_RUN = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,13 +28,18 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_unicode(c: Column | str) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space, Unicode spaces included.
+
+    ``btrim`` with a character set strips both edges in one pass, without the
+    cost of a regular expression that retries a trailing-space match at every
+    position of the text.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def squish(c: Column | str) -> Column:
     """Trim and collapse every inner run of white space to one space."""
-    return F.trim(F.regexp_replace(_col(c), _ANY_SPACE, " "))
+    return F.btrim(F.regexp_replace(_col(c), _SPACE_RUN, " "), F.lit(" "))
 
 
 def normalize_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS,
