@@ -1,9 +1,10 @@
 """Dated histories: numbering rows in date order and first/last snapshots.
 
 Histories sort by date ascending with undated rows last and ties broken by
-file order.  The snapshot is an aggregation (``min_by``/``max_by`` over a
-struct), which Spark evaluates partially on the map side, so an entity with
-a very long history never has to be sorted in one task.
+file order.  Neither operator sorts an entity's whole history in one task:
+the snapshot is an aggregation (``min_by``/``max_by`` over a struct), which
+Spark evaluates partially on the map side, and numbering cuts every history
+into contiguous pieces over range partitions and adds up piece sizes.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketry.session import cut_lineage
+
 
 def dated_order(date_col: str, tie_breaker: Column | str) -> Column:
     """Sort key: dated rows first in date order, undated rows last, then the tie breaker."""
@@ -20,13 +23,46 @@ def dated_order(date_col: str, tie_breaker: Column | str) -> Column:
     return F.struct(F.col(date_col).isNull().alias("undated"), F.col(date_col).alias("d"), tb.alias("t"))
 
 
+def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column], seq_col: str = "seq",
+                    size_col: str | None = None, pieces: int | None = None) -> DataFrame:
+    """Number each group's rows 1, 2, ... in ``order``; with ``size_col`` add the group's row count.
+
+    ``order`` must tell apart every two rows of a group (end it with a row
+    position such as the file order).  Rows are range-partitioned on the keys
+    and the order, so a group holding a large share of all rows is cut into
+    contiguous pieces spread over up to ``pieces`` partitions (default: the
+    shuffle partition count).  Each piece is numbered by a window over (piece,
+    group), which never holds more than one partition's rows; the numbered
+    pieces are written once as a lineage cut, so the piece ids are fixed for the
+    steps that follow.  A piece's offset is the sum of the sizes of the group's
+    earlier pieces: a running sum over at most ``pieces`` rows per group.
+    NULL keys form groups of their own.
+    """
+    spark = df.sparkSession
+    n = pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_cols = [F.col(k) for k in keys]
+    ranged = df.repartitionByRange(n, *key_cols, *order).withColumn("_piece", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_piece", *keys).orderBy(*order)))
+    fixed = cut_lineage(local, "numbered_pieces")
+    sizes = fixed.groupBy(*keys, "_piece").agg(F.max("_local").alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_piece").alias("_o_piece"),
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
+                           F.sum("_n").over(Window.partitionBy(*keys)).alias("_size"))
+    cond = [fixed[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys] + [fixed["_piece"] == offsets["_o_piece"]]
+    out = (fixed.join(offsets, cond)
+                .withColumn(seq_col, (F.col("_off") + F.col("_local")).cast("int")))
+    if size_col:
+        out = out.withColumn(size_col, F.col("_size").cast("int"))
+    return out.drop("_piece", "_local", "_off", "_size", *[f"_o_{k}" for k in keys], "_o_piece")
+
+
 def sequence_history(df: DataFrame, keys: Sequence[str], date_col: str, tie_breaker: Column | str,
                      seq_col: str = "seq", size_col: str = "n_status") -> DataFrame:
-    """Number each entity's rows 1, 2, ... in date order and add the entity's row count."""
+    """Number each entity's rows 1, 2, ... in date order (undated last, ties by ``tie_breaker``)
+    and add the entity's row count."""
     tb = F.col(tie_breaker) if isinstance(tie_breaker, str) else tie_breaker
-    w = Window.partitionBy(*keys).orderBy(F.col(date_col).asc_nulls_last(), tb.asc())
-    return (df.withColumn(seq_col, F.row_number().over(w))
-              .withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("int")))
+    return number_in_order(df, keys, [F.col(date_col).asc_nulls_last(), tb.asc()], seq_col, size_col)
 
 
 def first_last_snapshot(df: DataFrame, keys: Sequence[str], fields: dict[str, Column | str],

@@ -10,7 +10,7 @@ from docketry.functions.clean import normalize_missing, squish
 from docketry.functions.parse import bytes_as_text, count_invalid_utf8, parse_dmy_date, repair_utf8
 from docketry.operators import quality as Q
 from docketry.operators.aggregate import missing_profile, ordered_distinct_lists
-from docketry.operators.history import dated_order, first_last_snapshot
+from docketry.operators.history import dated_order, first_last_snapshot, number_in_order
 from docketry.operators.joins import JoinGuardError, guarded_join
 from docketry.operators.redact import redact_columns
 from docketry.operators.sequence import number_lines
@@ -108,3 +108,19 @@ def test_missing_profile(spark):
     df = spark.createDataFrame([(1, None), (None, None), (3, "x"), (4, "y")], "a int, b string")
     got = {r["variable"]: r["percent_missing"] for r in missing_profile(df).collect()}
     assert got == {"a": 25.0, "b": 50.0}
+
+
+def test_numbering_splits_a_hot_group_over_pieces(spark):
+    # Made-up rows: one group holds most rows, NULL keys form their own group, undated rows and
+    # repeated dates occur, and the position column tells every two rows apart.
+    rows = [("H", i % 7 if i % 5 else None, i) for i in range(400)]
+    rows += [("a", 3, 1000), ("a", None, 1001), ("a", 3, 1002), (None, 1, 1003), (None, None, 1004)]
+    df = spark.createDataFrame(rows, "k string, d int, pos int")
+    got = {(r["k"], r["pos"]): (r["seq"], r["n"]) for r in
+           number_in_order(df, ["k"], [F.col("d").asc_nulls_last(), F.col("pos")], "seq", "n", pieces=6).collect()}
+    want = {}
+    for key in {k for k, _, _ in rows}:
+        items = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is None, r[1] or 0, r[2]))
+        for seq, r in enumerate(items, start=1):
+            want[(key, r[2])] = (seq, len(items))
+    assert got == want
