@@ -17,10 +17,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.clean import normalize_missing
+from docketry.functions.clean import normalize_missing, squish
 from docketry.operators import quality as Q
 from docketry.operators.aggregate import first_row_per_key, missing_profile
-from docketry.operators.joins import JoinAudit, check_audit, left_join_on
+from docketry.operators.joins import JoinAudit, check_audit
 from docketry.plans.attributes import (
     case_columns, charge_summary_by_key, court_columns, judge_decode_df, judge_summary_by_key,
     latest_per_key, sentence_columns, status_snapshot_by_key,
@@ -51,70 +51,87 @@ WIDE_COLUMNS = tuple(c for c in BUILT_COLUMNS if c not in ("caseid", "id"))
 DATE_COLUMNS = ("sys_init_date", "offense_from", "offense_to", "close_date", "sent_date", "disp_date")
 
 
-def _one_per_key(spark, base_dir, table, keys, columns, prefix):
-    """Latest row per key of a one-row-per-key child, with its attribute columns computed."""
+def _one_per_key(spark, base_dir, table, keys, columns):
+    """Latest row per key of a one-row-per-key child, keyed by ``_r0``, ``_r1``, ... with its
+    attribute columns computed (the district key squished)."""
     df = read_table(spark, base_dir, table, with_order=True)
     latest = latest_per_key(df, keys)
-    return latest.select(*[F.col(k).alias(f"{prefix}{k}") for k in keys],
-                         *[c.alias(n) for n, c in columns.items()])
+    return latest.select(*_right_keys(latest, keys), *[c.alias(n) for n, c in columns.items()])
 
 
-def _attach_summary(wide: DataFrame, summary: DataFrame, id_col: str, cols, name) -> DataFrame:
-    right = summary.select(F.col("_d").alias("_k_d"), F.col("caseid").alias("_k_c"),
-                           F.col(id_col).alias("_k_i"), *cols)
-    joined = wide.join(right, (wide["district"] == right["_k_d"]) & (wide["caseid"] == right["_k_c"])
-                       & (wide["id"] == right["_k_i"]), "left")
-    return joined.drop("_k_d", "_k_c", "_k_i")
+def _right_keys(df: DataFrame, keys) -> list:
+    """Join keys of a right side as ``_r0``, ``_r1``, ...; the first (the district) is squished."""
+    return [(squish(df[k]) if i == 0 else df[k]).alias(f"_r{i}") for i, k in enumerate(keys)]
+
+
+def _join_keys(wide: DataFrame, right: DataFrame, n_keys: int) -> DataFrame:
+    """Left join on the wide side's (``_jd``, caseid[, id]) and drop the right key columns.
+
+    Every join names the same key columns of the wide side, so consecutive
+    sort-merge joins on the same keys reuse its hash partitioning and only the
+    right side is shuffled.
+    """
+    left_keys = ("_jd", "caseid", "id")[:n_keys]
+    cond = [wide[k] == right[f"_r{i}"] for i, k in enumerate(left_keys)]
+    return wide.join(right, cond, "left").drop(*[f"_r{i}" for i in range(n_keys)])
 
 
 def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
                         stop_on_rule_failure: bool = False) -> tuple[DataFrame, DataFrame]:
     """The 59-column table (materialised) and its validation report.
 
-    The report is computed on the written build, which still holds the id parts.
+    Joins run case-level sides first (keyed by district and case), then the
+    participant-level sides (district, case and participant), so the wide side
+    is shuffled once per key set rather than once per join.  The report is
+    computed on the written build, which still holds the id parts.
     """
     spine = load_spine(spark, base_dir)
-    one_row = [
-        ("case", _one_per_key(spark, base_dir, "cases", ["district", "id"], case_columns(), "_c_"),
-         ["district", "caseid"], ["_c_district", "_c_id"]),
+    charges = read_table(spark, base_dir, "charges", with_order=True)
+    cohort = select_cohort_df(charges)
+    case_level = [
+        ("case", _one_per_key(spark, base_dir, "cases", ["district", "id"], case_columns())),
+        ("cohort", cohort.select(*_right_keys(cohort, ["district", "caseid"]), "charges_list")),
+    ]
+    participant_level = [
         ("sentence", _one_per_key(spark, base_dir, "sentences", ["district", "caseid", "partid"],
-                                  sentence_columns(), "_s_"),
-         ["district", "caseid", "id"], ["_s_district", "_s_caseid", "_s_partid"]),
+                                  sentence_columns())),
         ("prog_cat", _one_per_key(spark, base_dir, "prog_cats", ["district", "caseid", "id"],
-                                  {"prog_cat": normalize_missing("prog_cat")}, "_p_"),
-         ["district", "caseid", "id"], ["_p_district", "_p_caseid", "_p_id"]),
-        ("cohort", select_cohort_df(read_table(spark, base_dir, "charges", with_order=True)).select(
-            F.col("district").alias("_h_district"), F.col("caseid").alias("_h_caseid"), "charges_list"),
-         ["district", "caseid"], ["_h_district", "_h_caseid"]),
+                                  {"prog_cat": normalize_missing("prog_cat")})),
         ("court_hist", _one_per_key(spark, base_dir, "court_hist", ["district", "caseid", "id"],
-                                    court_columns(), "_k_"),
-         ["district", "caseid", "id"], ["_k_district", "_k_caseid", "_k_id"]),
+                                    court_columns())),
     ]
     # One-row-per-key sides are reduced to one row per key above, so a join can only lose the
     # spine, never multiply it.  Each side carries a match flag; after the table is written
     # once, a single aggregation over it audits every join, and no side is computed twice.
-    wide = spine
-    for name, right, lk, rk in one_row:
-        wide = left_join_on(wide, right.withColumn(f"_hit_{name}", F.lit(True)), lk, rk)
-    wide = _attach_summary(wide, charge_summary_by_key(spine, read_table(spark, base_dir, "charges", with_order=True)),
-                           "id", CHARGE_COLS, "charges")
-    wide = _attach_summary(wide, status_snapshot_by_key(spine, read_table(spark, base_dir, "defend_stat",
-                                                                          with_order=True)),
-                           "partid", STATUS_COLS, "status")
+    wide = spine.withColumn("_jd", squish("district"))
+    for name, right in case_level:
+        wide = _join_keys(wide, right.withColumn(f"_hit_{name}", F.lit(True)), 2)
+    for name, right in participant_level:
+        wide = _join_keys(wide, right.withColumn(f"_hit_{name}", F.lit(True)), 3)
     judges = first_row_per_key(read_table(spark, base_dir, "judges", with_order=True)
                                .withColumn("_jid", F.trim("id")), ["district", "_jid"], ORDER_COL).drop("_jid")
     types = first_row_per_key(read_table(spark, base_dir, "judge_types", with_order=True)
                               .withColumn("_tc", F.trim("code")), ["district", "_tc"], ORDER_COL).drop("_tc")
     decoded = judge_decode_df(read_table(spark, base_dir, "court_judge", with_order=True),
                               judges.drop(ORDER_COL), types.drop(ORDER_COL), strict=False)
-    wide = _attach_summary(wide, judge_summary_by_key(spine, decoded), "id", JUDGE_COLS, "judges")
-    flags = [f"_hit_{name}" for name, *_ in one_row]
+    summaries = [
+        (charge_summary_by_key(spine, charges), "id", CHARGE_COLS),
+        (status_snapshot_by_key(spine, read_table(spark, base_dir, "defend_stat", with_order=True)),
+         "partid", STATUS_COLS),
+        (judge_summary_by_key(spine, decoded), "id", JUDGE_COLS),
+    ]
+    for summary, id_col, cols in summaries:
+        right = summary.select(F.col("_d").alias("_r0"), F.col("caseid").alias("_r1"),
+                               F.col(id_col).alias("_r2"), *cols)
+        wide = _join_keys(wide, right, 3)
+    one_row = [name for name, _ in case_level + participant_level]
+    flags = [f"_hit_{name}" for name in one_row]
     wide = wide.select(
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in ("n_crthis", "n_inst", "n_status",
                                                                            "n_judges") else F.col(c)
           for c in BUILT_COLUMNS], *flags)
     written = cut_lineage(wide, "defendant_table")
-    audit_written(spine, written, [name for name, *_ in one_row])
+    audit_written(spine, written, one_row)
     report = wide_table_report(written, as_of)
     if stop_on_rule_failure:
         Q.enforce(report, "defendant table")
