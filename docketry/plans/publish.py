@@ -65,9 +65,9 @@ def read_feather_shards_query(spark: SparkSession, base_dir: str, out_root: str
     """
     out_dir = new_run_dir(out_root or output_root(spark), "participant_shards")
     participants = read_table(spark, base_dir, "participants")
-    write_feather_shards(participants, out_dir, "district", "gs_participant",
-                         ["district", "caseid", "id"]).collect()
-    shards = read_feather_shards(spark, out_dir)
+    manifest = write_feather_shards(participants, out_dir, "district", "gs_participant",
+                                    ["district", "caseid", "id"]).select("file").collect()
+    shards = read_feather_shards(spark, out_dir, files=[r["file"] for r in manifest])
     return shards.orderBy("_file", "_batch", "_row").withColumnRenamed("_file", "shard_file").drop("_batch", "_row")
 
 

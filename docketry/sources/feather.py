@@ -5,18 +5,20 @@ is split over several tasks instead of landing in one, and every task streams
 its rows, record batch by record batch, into one Feather file per district it
 holds.  The files of a district sort by name in key order.  Each task returns
 one manifest row per file; the manifest of the committed stage is the list of
-files that make up the table (files left by a failed task attempt carry the
-attempt number in their name and are not listed).
-
-Reading: the Spark driver lists the shard files and their record-batch counts (file
-metadata only), then one Spark task reads each record batch, so a single large
-shard is read in parallel.  File name and row index are kept, so the table can
-be ordered as the shards were.
+files that make up the table (every file name carries its task attempt, so
+files left by a failed attempt are never listed nor overwritten).
+
+Reading: the Spark driver lists the shard names (or takes them from the
+writer's manifest); Spark tasks read the footers for record-batch counts, then
+one task reads each record batch, so a single large shard is read in parallel.
+File name and row index are kept, so the table can be ordered as the shards
+were.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from urllib.parse import urlparse
 
@@ -55,7 +57,9 @@ def write_feather_shards(df: DataFrame, folder: str, shard_col: str, prefix: str
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ctx = TaskContext.get()
-        tag = f"{ctx.partitionId():05d}" + (f"-a{ctx.attemptNumber()}" if ctx.attemptNumber() else "")
+        # The task attempt id is unique within the application, so a retried task or stage never
+        # writes over a file of an earlier attempt; names still sort by partition first.
+        tag = f"{ctx.partitionId():05d}-t{ctx.taskAttemptId()}"
         current, writer, sink, rows, name = None, None, None, 0, None
         done: list[tuple[str, str, int, int]] = []
 
@@ -91,37 +95,54 @@ def write_feather_shards(df: DataFrame, folder: str, shard_col: str, prefix: str
     return ordered.mapInArrow(write, MANIFEST_SCHEMA)
 
 
-def _batch_counts(folder: str, pattern: str | None) -> list[tuple[str, int]]:
+def _list_files(folder: str, pattern: str | None) -> list[str]:
+    """Names of the Feather files directly under ``folder`` (a directory listing, no file is opened)."""
     fs, base = _fs(folder)
-    infos = fs.get_file_info(pafs.FileSelector(base))
-    names = sorted(i.base_name for i in infos if i.base_name.endswith(".feather"))
+    names = sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(base))
+                   if i.base_name.endswith(".feather"))
     if pattern:
-        import re
         names = [n for n in names if re.search(pattern, n)]
-    out = []
-    for n in names:
-        with fs.open_input_file(f"{base}/{n}") as f:
-            out.append((n, ipc.open_file(f).num_record_batches))
-    return out
+    return names
 
 
-def read_feather_shards(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
-    """All Feather files of ``folder`` as one table, one task per record batch.
+def read_feather_shards(spark: SparkSession, folder: str, pattern: str | None = None,
+                        files: Sequence[str] | None = None) -> DataFrame:
+    """Feather files of ``folder`` as one table, one task per record batch.
 
+    ``files`` names the files that make up the table, for example the manifest
+    a writing job returned, so that files left by failed task attempts are not
+    read; without it every Feather file of the folder (matching ``pattern``) is
+    read.  Record-batch counts come from the file footers, read by Spark tasks,
+    so the Spark driver only lists names and reads one footer for the schema.
     ``_file``, ``_batch`` and ``_row`` (index within the batch) give each row's
     place in the shards.
     """
-    listing = _batch_counts(folder, pattern)
-    if not listing:
+    names = sorted(files) if files is not None else _list_files(folder, pattern)
+    if not names:
         raise FileNotFoundError(f"no Feather files under {folder}")
     fs, base = _fs(folder)
-    with fs.open_input_file(f"{base}/{listing[0][0]}") as f:
+    with fs.open_input_file(f"{base}/{names[0]}") as f:
         arrow_schema = ipc.open_file(f).schema
     out_schema = from_arrow_schema(arrow_schema.append(pa.field("_file", pa.string()))
                                    .append(pa.field("_batch", pa.int32())).append(pa.field("_row", pa.int64())))
-    tasks = [(name, b) for name, count in listing for b in range(count)]
     slots = 4 * max(1, spark.sparkContext.defaultParallelism)
-    units = spark.createDataFrame(tasks, "file string, batch int").repartition(min(len(tasks), slots))
+
+    def count_batches(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cfs, cbase = _fs(folder)
+        for chunk in chunks:
+            out_files, out_batches = [], []
+            for name in chunk.column("file").to_pylist():
+                with cfs.open_input_file(f"{cbase}/{name}") as f:
+                    n = ipc.open_file(f).num_record_batches
+                out_files += [name] * n
+                out_batches += list(range(n))
+            yield pa.RecordBatch.from_arrays([pa.array(out_files, pa.string()), pa.array(out_batches, pa.int32())],
+                                             names=["file", "batch"])
+
+    listing = spark.createDataFrame([(n,) for n in names], "file string")
+    units = (listing.repartition(min(len(names), slots))
+                    .mapInArrow(count_batches, "file string, batch int")
+                    .repartition(slots))
 
     def read(units_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rfs, rbase = _fs(folder)
