@@ -310,13 +310,11 @@ def ingest_release_tables(lines: DataFrame) -> tuple[list, dict[str, DataFrame]]
 
 def ingest_release(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Load every declared data file into typed tables; one status row per manifest data file."""
-    from docketry.sources.store import write_table
+    from docketry.sources.store import write_tables
     lines = release_lines(spark, base_dir)
     rows, tables = ingest_release_tables(lines)
-    counts = []
-    for table, df in tables.items():
-        written = write_table(df, table, out_root)
-        counts.append(written.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows")))
+    counts = [written.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows"))
+              for written in write_tables(tables, out_root).values()]
     status = spark.createDataFrame(
         [(r["table_name"], f"{r['disk']}/{r['file']}", "written" if r["present"] else "missing") for r in rows],
         "table_name string, file_path string, status string")

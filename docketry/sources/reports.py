@@ -106,10 +106,8 @@ def _slice(text: Column, begin: Column, end: Column) -> Column:
     return F.coalesce(F.substring(text, begin, end - begin + 1), F.lit(""))
 
 
-def lookup_values_df(lines: DataFrame) -> DataFrame:
-    """(file_path, line_no, col_name, value) for every data line after the ruler of a lookup report."""
-    numbered = lookup_lines(lines)
-    layout = lookup_layouts_df(lines)
+def values_from(numbered: DataFrame, layout: DataFrame) -> DataFrame:
+    """(file_path, line_no, col_name, value) for every non-blank line after a file's ruler."""
     rulers = layout.select("file_path", "ruler_line").distinct()
     data = (numbered.join(rulers, "file_path")
                     .filter((F.col("pos") > F.col("ruler_line")) & (F.trim("text") != "")))
@@ -118,6 +116,11 @@ def lookup_values_df(lines: DataFrame) -> DataFrame:
     return cells.select("file_path", "line_no", "col_name", value.alias("value"))
 
 
+def lookup_values_df(lines: DataFrame) -> DataFrame:
+    """(file_path, line_no, col_name, value) for every data line after the ruler of a lookup report."""
+    return values_from(lookup_lines(lines), lookup_layouts_df(lines))
+
+
 def read_lookup_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookup_values_df(release_lines(spark, base_dir))
 
@@ -144,14 +147,12 @@ def read_ruled_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return ruled_report_values(release_lines(spark, base_dir))
 
 
-def report_status_df(lines: DataFrame) -> DataFrame:
-    """Per present lookup file: status (no_ruler, no_data, empty, parsed), n_rows, n_columns."""
-    files = lookup_files(lines)
-    layout = lookup_layouts_df(lines)
+def status_from(files: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Per lookup file in ``files``: status (no_ruler, no_data, empty, parsed), n_rows, n_columns."""
+    layout = find_layouts(numbered, LOOKUP).filter(F.col("col_name") != "")
     ncols = layout.groupBy("file_path").agg(F.count(F.lit(1)).cast("int").alias("n_columns"))
-    values = lookup_values_df(lines)
-    per_file = values.groupBy("file_path").agg(F.count_distinct("line_no").alias("_lines"),
-                                               F.count_if(F.col("value") != "").alias("_filled"))
+    per_file = values_from(numbered, layout).groupBy("file_path").agg(
+        F.count_distinct("line_no").alias("_lines"), F.count_if(F.col("value") != "").alias("_filled"))
     out = files.join(ncols, "file_path", "left").join(per_file, "file_path", "left")
     status = (F.when(F.col("n_columns").isNull(), "no_ruler")
                .when(F.coalesce("_lines", F.lit(0)) == 0, "no_data")
@@ -162,33 +163,55 @@ def report_status_df(lines: DataFrame) -> DataFrame:
                       F.coalesce("n_columns", F.lit(0)).cast("int").alias("n_columns"))
 
 
-def ingest_reports(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+def report_status_df(lines: DataFrame) -> DataFrame:
+    """Per present lookup file: status (no_ruler, no_data, empty, parsed), n_rows, n_columns."""
+    return status_from(lookup_files(lines), lookup_lines(lines))
+
+
+def ingest_reports(spark: SparkSession, base_dir: str, out_root: str | None = None,
+                   parallel_writes: int = 8) -> DataFrame:
     """Report each lookup file's status and write every parsed report as a table named by its base name.
 
-    A file that fails to parse is reported and skipped; the others are still written.
+    The lookup reports' numbered lines are written once under the checkpoint
+    folder; the status, the layouts and the per-report writes read that small
+    table instead of scanning the whole release again for every report, and
+    the writes run as concurrent Spark jobs.  A file that fails to write is reported and
+    skipped; the others are still written.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from docketry.session import cut_lineage
     from docketry.sources.store import write_table
     lines = release_lines(spark, base_dir)
-    status = report_status_df(lines).cache()
-    parsed = [r["file_path"] for r in status.filter(F.col("status") == "parsed").select("file_path").collect()]
-    if parsed:
-        layout = {}
-        for r in lookup_layouts_df(lines).filter(F.col("file_path").isin(parsed)).orderBy("col_no").collect():
-            layout.setdefault(r["file_path"], []).append((r["col_name"], r["begin"], r["end"], r["ruler_line"]))
-        numbered = lookup_lines(lines.filter(F.col("file_path").isin(parsed)))
-        for path, cols in layout.items():
-            ruler_line = cols[0][3]
-            data = numbered.filter((F.col("file_path") == path) & (F.col("pos") > ruler_line)
-                                   & (F.trim("text") != ""))
-            table = data.select("line_no", *[
-                F.regexp_replace(_slice(F.col("text"), F.lit(b), F.lit(e)), r"(?U)\s+$", "").alias(n)
-                for n, b, e, _ in cols])
-            base = path.rsplit("/", 1)[-1].removesuffix(".txt")
-            try:
-                write_table(table, base, out_root)
-            except Exception:
-                # A report that cannot be written is skipped; its status row stays and the rest go on.
-                continue
+    # The lookup reports are cut out of the release once; everything below reads these two small tables.
+    files = cut_lineage(lookup_files(lines), "report-files")
+    numbered = cut_lineage(decoded_lines(lines.join(files, "file_path", "left_semi")), "report-lines")
+    status = cut_lineage(status_from(files, numbered), "report-status")
+    parsed = status.filter(F.col("status") == "parsed").select("file_path")
+    layout: dict[str, list] = {}
+    # One row per report column: the layouts stay as small as the reports' headers.
+    for r in (find_layouts(numbered, LOOKUP).filter(F.col("col_name") != "")
+              .join(parsed, "file_path", "left_semi").orderBy("file_path", "col_no").collect()):
+        layout.setdefault(r["file_path"], []).append((r["col_name"], r["begin"], r["end"], r["ruler_line"]))
+    if not layout:
+        return status
+
+    def write_one(path: str, cols: list) -> None:
+        ruler_line = cols[0][3]
+        data = numbered.filter((F.col("file_path") == path) & (F.col("pos") > ruler_line)
+                               & (F.trim("text") != ""))
+        table = data.select("line_no", *[
+            F.regexp_replace(_slice(F.col("text"), F.lit(b), F.lit(e)), r"(?U)\s+$", "").alias(n)
+            for n, b, e, _ in cols])
+        base = path.rsplit("/", 1)[-1].removesuffix(".txt")
+        try:
+            write_table(table, base, out_root)
+        except Exception:
+            # A report that cannot be written is skipped; its status row stays and the rest go on.
+            return
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        list(pool.map(lambda item: write_one(*item), layout.items()))
     return status
 
 

@@ -11,6 +11,7 @@ Nothing is ever deleted.
 
 from __future__ import annotations
 
+import threading
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from docketry.session import new_run_dir, output_root
 
 CATALOG = "_catalog"
 
+# Appends to one catalog folder share its commit area, so jobs of one process append one at a time.
+_CATALOG_LOCK = threading.Lock()
+
 
 def catalog_path(root: str) -> str:
     return f"{root.rstrip('/')}/{CATALOG}"
@@ -36,11 +40,26 @@ def write_table(df: DataFrame, name: str, out_root: str | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     stamp = datetime.now(timezone.utc).isoformat()
-    (spark.createDataFrame([(name, path, stamp)], "table_name string, path string, written_at string")
-          .coalesce(1).write.mode("append").json(catalog_path(root)))
+    with _CATALOG_LOCK:
+        (spark.createDataFrame([(name, path, stamp)], "table_name string, path string, written_at string")
+              .coalesce(1).write.mode("append").json(catalog_path(root)))
     return spark.read.parquet(path)
 
 
+def write_tables(frames: dict[str, DataFrame], out_root: str | None = None,
+                 parallel: int = 8) -> dict[str, DataFrame]:
+    """Write several tables as concurrent Spark jobs; return the written tables by name.
+
+    Small tables then no longer leave the cluster idle while they run one
+    after another.  Any failed write is raised after the others finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write_table, df, name, out_root) for name, df in frames.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
 def current_path(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest version of ``name``, or None when it was never written."""
     try:

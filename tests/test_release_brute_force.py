@@ -141,3 +141,32 @@ def test_load_counts(spark, small_dir):
                 block["shards"].append((m.group(1), num(m.group(2))))
     got = {tuple(r) for r in reports.load_counts(spark, small_dir).collect()}
     assert got == want and len(got) > 0
+
+
+def test_ingested_reports_and_tables_hold_what_the_readers_give(spark, small_dir, scratch):
+    from collections import defaultdict
+
+    from docketry.sources import release, reports
+    from docketry.sources.store import read_current
+
+    lines = release.release_lines(spark, small_dir)
+    status = {r["file_path"]: r for r in reports.ingest_reports(spark, small_dir, out_root=scratch).collect()}
+    cells = defaultdict(dict)
+    for r in reports.lookup_values_df(lines).collect():
+        cells[r["file_path"]][(r["line_no"], r["col_name"])] = r["value"]
+    parsed = [p for p, r in status.items() if r["status"] == "parsed"]
+    assert parsed
+    for path in parsed:
+        table = read_current(spark, scratch, path.rsplit("/", 1)[-1].removesuffix(".txt"))
+        rows = table.collect()
+        assert len(rows) == status[path]["n_rows"]
+        got = {(r["line_no"], c): r[c] for r in rows for c in table.columns if c != "line_no"}
+        assert got == cells[path]
+
+    out = f"{scratch}/release"
+    per_file = {r["file_path"]: r for r in release.ingest_release(spark, small_dir, out_root=out).collect()}
+    for r in release.file_manifest_df(lines).filter("present AND NOT is_lookup").collect():
+        name = f"{r['disk']}/{r['file']}"
+        table = read_current(spark, out, r["table_name"])
+        assert per_file[name]["status"] == "written"
+        assert table.filter(table.file_path == name).count() == per_file[name]["n_rows"]
