@@ -43,8 +43,13 @@ def redact_tables(spark: SparkSession, base_dir: str, out_root: str | None = Non
 
 
 def publish_defendant_table_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Write the validated defendant table as Feather district shards plus a Parquet manifest."""
-    wide, _ = build_wide_table_df(spark, base_dir, stop_on_rule_failure=False)
+    """Write the validated defendant table as Feather district shards plus a Parquet manifest.
+
+    The evaluated rule report is published beside them, so readers of the
+    shards see which checks held for this build.
+    """
+    wide, report = build_wide_table_df(spark, base_dir, stop_on_rule_failure=False)
+    report.write.parquet(f"{out_dir}/rules.parquet")
     manifest = write_feather_shards(wide, f"{out_dir}/shards", "district", "defendants",
                                     ["district", "case_id", "participant_id"])
     manifest.write.parquet(f"{out_dir}/manifest.parquet")

@@ -78,7 +78,10 @@ def _join_keys(wide: DataFrame, right: DataFrame, n_keys: int) -> DataFrame:
 
 def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
                         stop_on_rule_failure: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The 59-column table (materialised) and its validation report.
+    """The 59-column table (materialised) and its evaluated validation report.
+
+    Failed rules are logged; with ``stop_on_rule_failure`` the build stops
+    listing every failed rule instead.
 
     Joins run case-level sides first (keyed by district and case), then the
     participant-level sides (district, case and participant), so the wide side
@@ -132,9 +135,12 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
           for c in BUILT_COLUMNS], *flags)
     written = cut_lineage(wide, "defendant_table")
     audit_written(spine, written, one_row)
-    report = wide_table_report(written, as_of)
+    # The rules run once over the written table; the report is kept as a small table of its own.
+    report = cut_lineage(wide_table_report(written, as_of), "defendant_table_rules")
     if stop_on_rule_failure:
         Q.enforce(report, "defendant table")
+    for r in report.filter(F.col("fails") > 0).collect():
+        log.warning("defendant table: rule %s fails on %d of %d items", r["rule"], r["fails"], r["items"])
     return written.select(*WIDE_COLUMNS), report
 
 

@@ -1,5 +1,6 @@
 """Estimating queries against exact counts, and the defendant table against its parts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from docketry.plans import cohort, spine, wide_table
@@ -43,3 +44,18 @@ def test_defendant_table_keeps_the_spine_and_its_columns(spark, odd_dir):
         sorted(map(tuple, sp.select(*shared).collect()), key=repr)
     rules = {r["rule"] for r in report.collect()}
     assert "districts_93" in rules and "unique_case_participant" in rules
+
+
+def test_defendant_table_rules_stop_the_build_only_when_asked(spark, odd_dir):
+    from docketry.operators.quality import RuleViolation
+
+    _, report = wide_table.build_wide_table_df(spark, odd_dir)
+    rows = report.collect()
+    assert all(r["passes"] + r["fails"] + r["n_null"] == r["items"] for r in rows)
+    failed = [r["rule"] for r in rows if r["fails"] > 0]
+    if failed:
+        with pytest.raises(RuleViolation) as err:
+            wide_table.build_wide_table_df(spark, odd_dir, stop_on_rule_failure=True)
+        assert all(rule in str(err.value) for rule in failed)
+    else:
+        wide_table.build_wide_table_df(spark, odd_dir, stop_on_rule_failure=True)
