@@ -14,7 +14,7 @@ from docketry.operators.history import dated_order, first_last_snapshot
 from docketry.operators.joins import harmonize_keys, key_audit
 from docketry.plans.attributes import _restrict_to_spine, judge_decode_df
 from docketry.plans.cohort import with_statute
-from docketry.plans.spine import CUTOFF, load_spine
+from docketry.plans.spine import CUTOFF, load_spine, spine_plan
 from docketry.sources.tables import ORDER_COL, read_table
 
 
@@ -25,7 +25,7 @@ def _defendants(spine: DataFrame) -> DataFrame:
 
 def sentence_by_statute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentences of cohort defendants grouped by the normalised lead charge of their case."""
-    d = _defendants(load_spine(spark, base_dir))
+    d = _defendants(spine_plan(spark, base_dir))
     s = read_table(spark, base_dir, "sentences").select(
         squish("district").alias("_sd"), F.col("caseid").alias("_sc"), F.col("partid").alias("_sp"),
         "fine", "incar_months")
@@ -42,7 +42,7 @@ def sentence_by_statute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def disposition_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Court dispositions of cohort defendants by district (NULL disposition is its own group)."""
-    spine = load_spine(spark, base_dir)
+    spine = spine_plan(spark, base_dir)
     ch = _restrict_to_spine(read_table(spark, base_dir, "court_hist"), _defendants(spine), "id")
     return ch.groupBy("district", normalize_missing("disposition").alias("disposition")).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -51,7 +51,7 @@ def disposition_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def status_durations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days each cohort defendant spent in each custody status type (exact repeats counted once)."""
-    spine = load_spine(spark, base_dir)
+    spine = spine_plan(spark, base_dir)
     ds = _restrict_to_spine(read_table(spark, base_dir, "defend_stat"), _defendants(spine), "partid")
     ds = ds.drop("_d").distinct()
     dated = (F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
@@ -65,7 +65,7 @@ def status_durations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def custody_location_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last-known custody location of each cohort defendant, counted per district."""
-    spine = load_spine(spark, base_dir)
+    spine = spine_plan(spark, base_dir)
     ds = _restrict_to_spine(read_table(spark, base_dir, "defend_stat", with_order=True),
                             _defendants(spine), "partid")
     snap = first_last_snapshot(ds, ["_d", "caseid", "partid"],
@@ -78,7 +78,7 @@ def custody_location_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def judge_caseload(spark: SparkSession, base_dir: str, strict: bool = True) -> DataFrame:
     """Judges ranked (dense, within district) by distinct cohort defendants assigned to them."""
-    spine = load_spine(spark, base_dir)
+    spine = spine_plan(spark, base_dir)
     decoded = judge_decode_df(read_table(spark, base_dir, "court_judge"), read_table(spark, base_dir, "judges"),
                               read_table(spark, base_dir, "judge_types"), strict)
     mine = _restrict_to_spine(decoded.filter(F.col("judgeid").isNotNull()), _defendants(spine), "id")

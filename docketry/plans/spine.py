@@ -52,11 +52,16 @@ def spine_df(participants: DataFrame, cohort: DataFrame) -> DataFrame:
     return cleaned.withColumn("n_participants", F.col("n_participants").cast("bigint"))
 
 
-def load_spine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The spine, materialised in the checkpoint folder so later joins and checks reuse it."""
+def spine_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The spine as a lazy plan over the tables, for queries that read it once."""
     participants = read_table(spark, base_dir, "participants")
     charges = read_table(spark, base_dir, "charges")
-    return cut_lineage(spine_df(participants, cohort_keys(charges)), "spine")
+    return spine_df(participants, cohort_keys(charges))
+
+
+def load_spine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The spine, materialised in the checkpoint folder so later joins and checks reuse it."""
+    return cut_lineage(spine_plan(spark, base_dir), "spine")
 
 
 def build_spine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,18 +94,18 @@ def validate_spine(spark: SparkSession, base_dir: str, as_of: dt.date | None = N
 
 
 def spine_missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return missing_profile(load_spine(spark, base_dir))
+    return missing_profile(spine_plan(spark, base_dir))
 
 
 def case_participant_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    spine = load_spine(spark, base_dir)
+    spine = spine_plan(spark, base_dir)
     return spine.groupBy("district", "caseid").agg(
         F.count_distinct("id").cast("bigint").alias("n_participants"),
         F.count(F.lit(1)).cast("bigint").alias("n_rows"))
 
 
 def cohort_by_district_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    spine = load_spine(spark, base_dir)
+    spine = spine_plan(spark, base_dir)
     return spine.groupBy("district", F.year("sys_init_date").alias("year")).agg(
         F.count_distinct("caseid").cast("bigint").alias("n_cases"),
         F.count_distinct("caseid", "id").cast("bigint").alias("n_defendants"))
@@ -109,7 +114,7 @@ def cohort_by_district_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_defendants_by_district(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
     """HLL-sketch estimate of distinct defendants per district (about 0.8% relative error at
     ``lg_k`` 14); sketches merge map-side, so the hot district is never gathered in one task."""
-    spine = load_spine(spark, base_dir)
+    spine = spine_plan(spark, base_dir)
     key = F.concat_ws("\u0001", F.col("caseid").cast("string"), F.col("id").cast("string"))
     return spine.groupBy("district").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("bigint").alias("n_defendants"))
