@@ -47,11 +47,14 @@ def write_feather_shards(df: DataFrame, folder: str, shard_col: str, prefix: str
     """Write ``df`` as ``<prefix>_<shard>-<task>.feather`` files under ``folder``; return the manifest.
 
     The manifest (file, shard, n_rows, n_bytes) is computed by the writing tasks
-    themselves, so the data is scanned once.
+    themselves, so the data is scanned once.  ``n_partitions`` fixes the number
+    of range partitions (writing tasks); by default the shuffle setting applies.
     """
     keys = [shard_col, *[k for k in sort_keys if k != shard_col]]
-    n = n_partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without a count the range shuffle takes the session's shuffle partitions, which are sized to the
+    # data, and AQE merges ranges that turn out small; a core count would not grow with the table.
+    ranged = df.repartitionByRange(n_partitions, *keys) if n_partitions else df.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys)
     fs, base = _fs(folder)
     fs.create_dir(base, recursive=True)
 

@@ -133,8 +133,13 @@ def test_feather_round_trip_keeps_every_row_in_order(spark, scratch):
     manifest = feather.write_feather_shards(df, f"{scratch}/shards", "district", "t", ["district", "id"],
                                             n_partitions=4).collect()
     assert sum(r["n_rows"] for r in manifest) == 1000
+    # The district holding two thirds of the rows is written by several tasks, not one.
+    assert len([r for r in manifest if r["shard"] == "TXS"]) > 1
     back = feather.ordered_shards(feather.read_feather_shards(spark, f"{scratch}/shards")).collect()
     assert [(r["district"], r["id"], r["v"]) for r in back] == sorted(rows)
+    default = feather.write_feather_shards(df, f"{scratch}/default", "district", "t", ["district", "id"]).collect()
+    back = feather.read_feather_shards(spark, f"{scratch}/default", files=[r["file"] for r in default])
+    assert [(r["district"], r["id"], r["v"]) for r in feather.ordered_shards(back).collect()] == sorted(rows)
 
 
 def test_case_stream_resumes_without_loss_or_repeats(spark, scratch, lines):
