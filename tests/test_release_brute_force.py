@@ -170,3 +170,25 @@ def test_ingested_reports_and_tables_hold_what_the_readers_give(spark, small_dir
         table = read_current(spark, out, r["table_name"])
         assert per_file[name]["status"] == "written"
         assert table.filter(table.file_path == name).count() == per_file[name]["n_rows"]
+
+
+def test_load_count_stream_resumes_over_lines_in_any_order(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from docketry.sources import release, reports
+    from docketry.streaming import lines as streams
+
+    log_lines = release.release_lines(spark, small_dir).filter(F.col("file_path").endswith("_detailed_log.txt"))
+    src, sink, ckpt = f"{scratch}/release_lines", f"{scratch}/log_lines", f"{scratch}/ckpt"
+    # The later half of the log arrives first, so the first batch misses every block of the earlier half.
+    mid = log_lines.agg(F.max("line_no")).first()[0] // 2
+    log_lines.filter(F.col("line_no") > mid).write.parquet(src)
+    streams.start_log_stream(spark, src, sink, ckpt).awaitTermination()
+    partial = {tuple(r) for r in streams.current_load_counts(spark, sink).collect()}
+    log_lines.filter(F.col("line_no") <= mid).write.mode("append").parquet(src)
+    streams.start_log_stream(spark, src, sink, ckpt).awaitTermination()
+    got = [tuple(r) for r in streams.current_load_counts(spark, sink).collect()]
+    expected = [tuple(r) for r in reports.load_counts_df(log_lines).collect()]
+    assert expected and sorted(got, key=repr) == sorted(expected, key=repr)
+    assert spark.read.parquet(sink).count() == log_lines.count()
+    assert len(partial) < len(expected)
