@@ -25,8 +25,8 @@ from docketry.plans.attributes import (
     case_columns, charge_summary_by_key, court_columns, judge_decode_df, judge_summary_by_key,
     latest_per_key, sentence_columns, status_snapshot_by_key,
 )
-from docketry.plans.cohort import select_cohort_df
-from docketry.plans.spine import SPINE_COLUMNS, load_spine, spine_report
+from docketry.plans.cohort import CASE_KEYS, select_cohort_df
+from docketry.plans.spine import SPINE_COLUMNS, spine_df, spine_report
 from docketry.session import cut_lineage, new_run_dir, output_root
 from docketry.sources.tables import ORDER_COL, read_table
 
@@ -88,9 +88,11 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
     is shuffled once per key set rather than once per join.  The report is
     computed on the written build, which still holds the id parts.
     """
-    spine = load_spine(spark, base_dir)
     charges = read_table(spark, base_dir, "charges", with_order=True)
-    cohort = select_cohort_df(charges)
+    # The cohort is written once: its case keys restrict the spine and its charge lists join the table,
+    # so the charges are scanned and their citations normalised once for both.
+    cohort = cut_lineage(select_cohort_df(charges), "cohort")
+    spine = cut_lineage(spine_df(read_table(spark, base_dir, "participants"), cohort.select(*CASE_KEYS)), "spine")
     case_level = [
         ("case", _one_per_key(spark, base_dir, "cases", ["district", "id"], case_columns())),
         ("cohort", cohort.select(*_right_keys(cohort, ["district", "caseid"]), "charges_list")),
