@@ -59,16 +59,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "stage", partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     A written table survives the loss of any executor, is computed in a single
     pass (unlike ``checkpoint()``, which evaluates an unpersisted plan twice),
-    and gives AQE exact sizes for the joins that follow.
+    and gives AQE exact sizes for the joins that follow.  With ``partition_by``
+    the table is written in one folder per value, so a later filter on those
+    columns reads only the matching folders.
     """
     spark = df.sparkSession
     path = new_run_dir(f"{checkpoint_dir(spark).rstrip('/')}/docketry-stages", name)
-    df.write.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
     return spark.read.parquet(path)
 
 

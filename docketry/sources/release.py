@@ -296,12 +296,34 @@ def _data_file_plan(lines: DataFrame):
     return rows, groups
 
 
+STAGE_TABLE = "_table"
+
+
+def staged_data_lines(lines: DataFrame, groups) -> DataFrame:
+    """The lines of every present data file, written once under the checkpoint folder by table name.
+
+    A release declares many tables; reading each from the whole release would
+    scan all of it once per table.  Instead the release is scanned once, each
+    line is tagged with its table through the small file list (one row per
+    data file), and every table later reads only its own folder.
+    """
+    from docketry.session import cut_lineage
+    spark = lines.sparkSession
+    files = spark.createDataFrame([(p, table) for (table, _), paths in groups.items() for p in paths],
+                                  f"file_path string, {STAGE_TABLE} string")
+    return cut_lineage(lines.join(files, "file_path"), "data_lines", partition_by=(STAGE_TABLE,))
+
+
 def ingest_release_tables(lines: DataFrame) -> tuple[list, dict[str, DataFrame]]:
     """Manifest rows and one typed DataFrame per table name (shards and disks combined)."""
     rows, groups = _data_file_plan(lines)
     per_table: dict[str, list[DataFrame]] = defaultdict(list)
+    if not groups:
+        return rows, {}
+    staged = staged_data_lines(lines, groups)
     for (table, specs), paths in groups.items():
-        per_table[table].append(read_fixed_width(lines, paths, list(specs), integral_ids=False,
+        own = staged.filter(F.col(STAGE_TABLE) == table).drop(STAGE_TABLE)
+        per_table[table].append(read_fixed_width(own, paths, list(specs), integral_ids=False,
                                                  keep=("file_path", "line_no")))
     tables = {t: reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
               for t, frames in per_table.items()}
@@ -332,8 +354,9 @@ def type_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = release_lines(spark, base_dir)
     _, groups = _data_file_plan(lines)
     parts = []
+    staged = staged_data_lines(lines, groups) if groups else None
     for (table, specs), paths in groups.items():
-        src = data_lines(lines, paths)
+        src = data_lines(staged.filter(F.col(STAGE_TABLE) == table).drop(STAGE_TABLE), paths)
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for i, s in enumerate(specs):
             clean = cleaned_field(F.col("text"), s)

@@ -192,3 +192,22 @@ def test_load_count_stream_resumes_over_lines_in_any_order(spark, small_dir, scr
     assert expected and sorted(got, key=repr) == sorted(expected, key=repr)
     assert spark.read.parquet(sink).count() == log_lines.count()
     assert len(partial) < len(expected)
+
+
+def test_type_conformance_agrees_with_the_typed_tables(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from docketry.sources import release
+
+    lines = release.release_lines(spark, small_dir)
+    _, tables = release.ingest_release_tables(lines)
+    audit = release.type_conformance(spark, small_dir).collect()
+    assert audit and {r["table_name"] for r in audit} == set(tables)
+    for table, df in tables.items():
+        mine = [r for r in audit if r["table_name"] == table]
+        non_null = df.agg(F.count(F.lit(1)).alias("_rows"),
+                          *[F.count(r["col_name"].lower()).alias(r["col_name"]) for r in mine]).first()
+        for r in mine:
+            assert r["n_rows"] == non_null["_rows"]
+            assert 0 <= r["n_failed"] <= r["n_values"] <= r["n_rows"]
+            assert r["n_values"] - r["n_failed"] == non_null[r["col_name"]], (table, r["col_name"])
