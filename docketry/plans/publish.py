@@ -42,13 +42,22 @@ def redact_tables(spark: SparkSession, base_dir: str, out_root: str | None = Non
     return spark.read.parquet(paths["participants"])
 
 
-def publish_defendant_table_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+def masked_paths(redacted_dir: str) -> dict[str, str]:
+    """Folders of the masked copies ``redact_tables_to`` wrote under ``redacted_dir``, by table name."""
+    return {table: f"{redacted_dir.rstrip('/')}/{table}.parquet" for table in REDACTION_POLICY}
+
+
+def publish_defendant_table_to(spark: SparkSession, base_dir: str, out_dir: str,
+                               redacted_dir: str | None = None) -> DataFrame:
     """Write the validated defendant table as Feather district shards plus a Parquet manifest.
 
-    The evaluated rule report is published beside them, so readers of the
-    shards see which checks held for this build.
+    With ``redacted_dir`` the table is built from the masked copies of the
+    policy tables written there, so no masked column leaves unmasked.  The
+    evaluated rule report is published beside the shards, so readers see which
+    checks held for this build.
     """
-    wide, report = build_wide_table_df(spark, base_dir, stop_on_rule_failure=False)
+    paths = masked_paths(redacted_dir) if redacted_dir else None
+    wide, report = build_wide_table_df(spark, base_dir, stop_on_rule_failure=False, table_paths=paths)
     report.write.parquet(f"{out_dir}/rules.parquet")
     manifest = write_feather_shards(wide, f"{out_dir}/shards", "district", "defendants",
                                     ["district", "case_id", "participant_id"])

@@ -51,10 +51,10 @@ WIDE_COLUMNS = tuple(c for c in BUILT_COLUMNS if c not in ("caseid", "id"))
 DATE_COLUMNS = ("sys_init_date", "offense_from", "offense_to", "close_date", "sent_date", "disp_date")
 
 
-def _one_per_key(spark, base_dir, table, keys, columns):
+def _one_per_key(spark, base_dir, table, keys, columns, paths=None):
     """Latest row per key of a one-row-per-key child, keyed by ``_r0``, ``_r1``, ... with its
     attribute columns computed (the district key squished)."""
-    df = read_table(spark, base_dir, table, with_order=True)
+    df = read_table(spark, base_dir, table, with_order=True, paths=paths)
     latest = latest_per_key(df, keys)
     return latest.select(*_right_keys(latest, keys), *[c.alias(n) for n, c in columns.items()])
 
@@ -77,7 +77,8 @@ def _join_keys(wide: DataFrame, right: DataFrame, n_keys: int) -> DataFrame:
 
 
 def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
-                        stop_on_rule_failure: bool = False) -> tuple[DataFrame, DataFrame]:
+                        stop_on_rule_failure: bool = False,
+                        table_paths: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """The 59-column table (materialised) and its evaluated validation report.
 
     Failed rules are logged; with ``stop_on_rule_failure`` the build stops
@@ -87,23 +88,28 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
     participant-level sides (district, case and participant), so the wide side
     is shuffled once per key set rather than once per join.  The report is
     computed on the written build, which still holds the id parts.
+    ``table_paths`` replaces tables of ``base_dir`` by other folders, such as
+    the masked copies a release is published from.
     """
-    charges = read_table(spark, base_dir, "charges", with_order=True)
+    def table(name: str, with_order: bool = True) -> DataFrame:
+        return read_table(spark, base_dir, name, with_order=with_order, paths=table_paths)
+
+    charges = table("charges")
     # The cohort is written once: its case keys restrict the spine and its charge lists join the table,
     # so the charges are scanned and their citations normalised once for both.
     cohort = cut_lineage(select_cohort_df(charges), "cohort")
-    spine = cut_lineage(spine_df(read_table(spark, base_dir, "participants"), cohort.select(*CASE_KEYS)), "spine")
+    spine = cut_lineage(spine_df(table("participants", with_order=False), cohort.select(*CASE_KEYS)), "spine")
     case_level = [
-        ("case", _one_per_key(spark, base_dir, "cases", ["district", "id"], case_columns())),
+        ("case", _one_per_key(spark, base_dir, "cases", ["district", "id"], case_columns(), table_paths)),
         ("cohort", cohort.select(*_right_keys(cohort, ["district", "caseid"]), "charges_list")),
     ]
     participant_level = [
         ("sentence", _one_per_key(spark, base_dir, "sentences", ["district", "caseid", "partid"],
-                                  sentence_columns())),
+                                  sentence_columns(), table_paths)),
         ("prog_cat", _one_per_key(spark, base_dir, "prog_cats", ["district", "caseid", "id"],
-                                  {"prog_cat": normalize_missing("prog_cat")})),
+                                  {"prog_cat": normalize_missing("prog_cat")}, table_paths)),
         ("court_hist", _one_per_key(spark, base_dir, "court_hist", ["district", "caseid", "id"],
-                                    court_columns())),
+                                    court_columns(), table_paths)),
     ]
     # One-row-per-key sides are reduced to one row per key above, so a join can only lose the
     # spine, never multiply it.  Each side carries a match flag; after the table is written
@@ -113,15 +119,15 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
         wide = _join_keys(wide, right.withColumn(f"_hit_{name}", F.lit(True)), 2)
     for name, right in participant_level:
         wide = _join_keys(wide, right.withColumn(f"_hit_{name}", F.lit(True)), 3)
-    judges = first_row_per_key(read_table(spark, base_dir, "judges", with_order=True)
+    judges = first_row_per_key(table("judges")
                                .withColumn("_jid", F.trim("id")), ["district", "_jid"], ORDER_COL).drop("_jid")
-    types = first_row_per_key(read_table(spark, base_dir, "judge_types", with_order=True)
+    types = first_row_per_key(table("judge_types")
                               .withColumn("_tc", F.trim("code")), ["district", "_tc"], ORDER_COL).drop("_tc")
-    decoded = judge_decode_df(read_table(spark, base_dir, "court_judge", with_order=True),
+    decoded = judge_decode_df(table("court_judge"),
                               judges.drop(ORDER_COL), types.drop(ORDER_COL), strict=False)
     summaries = [
         (charge_summary_by_key(spine, charges), "id", CHARGE_COLS),
-        (status_snapshot_by_key(spine, read_table(spark, base_dir, "defend_stat", with_order=True)),
+        (status_snapshot_by_key(spine, table("defend_stat")),
          "partid", STATUS_COLS),
         (judge_summary_by_key(spine, decoded), "id", JUDGE_COLS),
     ]

@@ -10,6 +10,8 @@ shuffle and costs nothing when unused, since Catalyst prunes it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,14 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, with_order: bool = False) -> DataFrame:
-    """Read one table; with ``with_order`` add ``_file_order`` (file path, row index)."""
-    df = spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, with_order: bool = False,
+               paths: Mapping[str, str] | None = None) -> DataFrame:
+    """Read one table; with ``with_order`` add ``_file_order`` (file path, row index).
+
+    ``paths`` maps table names to folders that replace the table of ``base_dir``,
+    for example masked copies written by redaction.
+    """
+    df = spark.read.parquet((paths or {}).get(name) or table_path(base_dir, name))
     if with_order:
         df = df.withColumn(ORDER_COL, F.struct(
             F.col("_metadata.file_path").alias("file"),
