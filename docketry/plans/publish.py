@@ -4,21 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.operators.redact import redact_columns
+from docketry.operators.redact import REDACTION_POLICY, redact_columns
 from docketry.plans.wide_table import build_wide_table_df
 from docketry.session import new_run_dir, output_root
 from docketry.sources.feather import read_feather_shards, write_feather_shards
 from docketry.sources.tables import read_table
 
-# Personal and identifying columns masked before a table leaves the secure area, per table.
-REDACTION_POLICY: dict[str, tuple[str, ...]] = {
-    "participants": ("employer_desc", "cats_asset_id", "off_city", "home_zipcode", "home_city", "home_county"),
-    "cases": ("dcmns_number",),
-    "sentences": ("related_flu_usao",),
-    "court_hist": ("court_number",),
-    "defend_stat": ("bond_provider",),
-    "judges": ("lastname", "firstname", "courtroom"),
-}
 
 
 def redact_tables_to(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
@@ -51,13 +42,16 @@ def publish_defendant_table_to(spark: SparkSession, base_dir: str, out_dir: str,
                                redacted_dir: str | None = None) -> DataFrame:
     """Write the validated defendant table as Feather district shards plus a Parquet manifest.
 
-    With ``redacted_dir`` the table is built from the masked copies of the
-    policy tables written there, so no masked column leaves unmasked.  The
-    evaluated rule report is published beside the shards, so readers see which
-    checks held for this build.
+    The table is built from masked policy tables, so no masked column leaves
+    unmasked: the copies written under ``redacted_dir`` when given, else the
+    tables of ``base_dir`` masked as they are read.  The evaluated rule report
+    is published beside the shards, so readers see which checks held for this
+    build.
     """
-    paths = masked_paths(redacted_dir) if redacted_dir else None
-    wide, report = build_wide_table_df(spark, base_dir, stop_on_rule_failure=False, table_paths=paths)
+    if redacted_dir:
+        wide, report = build_wide_table_df(spark, base_dir, table_paths=masked_paths(redacted_dir))
+    else:
+        wide, report = build_wide_table_df(spark, base_dir, masked=True)
     report.write.parquet(f"{out_dir}/rules.parquet")
     manifest = write_feather_shards(wide, f"{out_dir}/shards", "district", "defendants",
                                     ["district", "case_id", "participant_id"])

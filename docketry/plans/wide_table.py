@@ -21,6 +21,7 @@ from docketry.functions.clean import normalize_missing, squish
 from docketry.operators import quality as Q
 from docketry.operators.aggregate import first_row_per_key, missing_profile
 from docketry.operators.joins import JoinAudit, check_audit
+from docketry.operators.redact import REDACTION_POLICY, redact_columns
 from docketry.plans.attributes import (
     case_columns, charge_summary_by_key, court_columns, judge_decode_df, judge_summary_by_key,
     latest_per_key, sentence_columns, status_snapshot_by_key,
@@ -51,10 +52,9 @@ WIDE_COLUMNS = tuple(c for c in BUILT_COLUMNS if c not in ("caseid", "id"))
 DATE_COLUMNS = ("sys_init_date", "offense_from", "offense_to", "close_date", "sent_date", "disp_date")
 
 
-def _one_per_key(spark, base_dir, table, keys, columns, paths=None):
+def _one_per_key(df: DataFrame, keys, columns):
     """Latest row per key of a one-row-per-key child, keyed by ``_r0``, ``_r1``, ... with its
     attribute columns computed (the district key squished)."""
-    df = read_table(spark, base_dir, table, with_order=True, paths=paths)
     latest = latest_per_key(df, keys)
     return latest.select(*_right_keys(latest, keys), *[c.alias(n) for n, c in columns.items()])
 
@@ -78,7 +78,8 @@ def _join_keys(wide: DataFrame, right: DataFrame, n_keys: int) -> DataFrame:
 
 def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
                         stop_on_rule_failure: bool = False,
-                        table_paths: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+                        table_paths: dict[str, str] | None = None,
+                        masked: bool = False) -> tuple[DataFrame, DataFrame]:
     """The 59-column table (materialised) and its evaluated validation report.
 
     Failed rules are logged; with ``stop_on_rule_failure`` the build stops
@@ -89,10 +90,12 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
     is shuffled once per key set rather than once per join.  The report is
     computed on the written build, which still holds the id parts.
     ``table_paths`` replaces tables of ``base_dir`` by other folders, such as
-    the masked copies a release is published from.
+    the masked copies a release is published from; ``masked`` applies the
+    redaction policy to the tables as they are read.
     """
     def table(name: str, with_order: bool = True) -> DataFrame:
-        return read_table(spark, base_dir, name, with_order=with_order, paths=table_paths)
+        df = read_table(spark, base_dir, name, with_order=with_order, paths=table_paths)
+        return redact_columns(df, REDACTION_POLICY.get(name, ())) if masked else df
 
     charges = table("charges")
     # The cohort is written once: its case keys restrict the spine and its charge lists join the table,
@@ -100,16 +103,16 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
     cohort = cut_lineage(select_cohort_df(charges), "cohort")
     spine = cut_lineage(spine_df(table("participants", with_order=False), cohort.select(*CASE_KEYS)), "spine")
     case_level = [
-        ("case", _one_per_key(spark, base_dir, "cases", ["district", "id"], case_columns(), table_paths)),
+        ("case", _one_per_key(table("cases"), ["district", "id"], case_columns())),
         ("cohort", cohort.select(*_right_keys(cohort, ["district", "caseid"]), "charges_list")),
     ]
     participant_level = [
-        ("sentence", _one_per_key(spark, base_dir, "sentences", ["district", "caseid", "partid"],
-                                  sentence_columns(), table_paths)),
-        ("prog_cat", _one_per_key(spark, base_dir, "prog_cats", ["district", "caseid", "id"],
-                                  {"prog_cat": normalize_missing("prog_cat")}, table_paths)),
-        ("court_hist", _one_per_key(spark, base_dir, "court_hist", ["district", "caseid", "id"],
-                                    court_columns(), table_paths)),
+        ("sentence", _one_per_key(table("sentences"), ["district", "caseid", "partid"],
+                                  sentence_columns())),
+        ("prog_cat", _one_per_key(table("prog_cats"), ["district", "caseid", "id"],
+                                  {"prog_cat": normalize_missing("prog_cat")})),
+        ("court_hist", _one_per_key(table("court_hist"), ["district", "caseid", "id"],
+                                    court_columns())),
     ]
     # One-row-per-key sides are reduced to one row per key above, so a join can only lose the
     # spine, never multiply it.  Each side carries a match flag; after the table is written

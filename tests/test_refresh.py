@@ -43,3 +43,10 @@ def test_refresh_publishes_masked_columns_and_resumes(spark, small_dir, scratch)
     assert sorted(r["step"] for r in resumed) == ["cohort", "ingest", "publish", "redact"]
     publish_dir = [r["path"] for r in resumed if r["step"] == "publish"][0]
     assert_masked(published_rows(spark, publish_dir))
+
+
+def test_published_table_is_masked_without_a_redaction_step(spark, small_dir, scratch):
+    out = f"{scratch}/published"
+    manifest = publish.publish_defendant_table_to(spark, small_dir, out).collect()
+    assert sum(r["n_rows"] for r in manifest) > 0
+    assert_masked(published_rows(spark, out))
