@@ -33,25 +33,15 @@ def redact_tables(spark: SparkSession, base_dir: str, out_root: str | None = Non
     return spark.read.parquet(paths["participants"])
 
 
-def masked_paths(redacted_dir: str) -> dict[str, str]:
-    """Folders of the masked copies ``redact_tables_to`` wrote under ``redacted_dir``, by table name."""
-    return {table: f"{redacted_dir.rstrip('/')}/{table}.parquet" for table in REDACTION_POLICY}
-
-
-def publish_defendant_table_to(spark: SparkSession, base_dir: str, out_dir: str,
-                               redacted_dir: str | None = None) -> DataFrame:
+def publish_defendant_table_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write the validated defendant table as Feather district shards plus a Parquet manifest.
 
-    The table is built from masked policy tables, so no masked column leaves
-    unmasked: the copies written under ``redacted_dir`` when given, else the
-    tables of ``base_dir`` masked as they are read.  The evaluated rule report
-    is published beside the shards, so readers see which checks held for this
-    build.
+    The policy columns are masked as the tables are read (the masking the
+    redaction step writes), so no masked column leaves unmasked.  The
+    evaluated rule report is published beside the shards, so readers see which
+    checks held for this build.
     """
-    if redacted_dir:
-        wide, report = build_wide_table_df(spark, base_dir, table_paths=masked_paths(redacted_dir))
-    else:
-        wide, report = build_wide_table_df(spark, base_dir, masked=True)
+    wide, report = build_wide_table_df(spark, base_dir, masked=True)
     report.write.parquet(f"{out_dir}/rules.parquet")
     manifest = write_feather_shards(wide, f"{out_dir}/shards", "district", "defendants",
                                     ["district", "case_id", "participant_id"])

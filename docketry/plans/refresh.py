@@ -54,18 +54,18 @@ def _append(spark: SparkSession, path: str, row: tuple, schema: str) -> None:
     spark.createDataFrame([row], schema).coalesce(1).write.mode("append").json(path)
 
 
-def refresh_steps(spark: SparkSession, base_dir: str) -> list[tuple[str, Callable[[str, dict], None]]]:
-    """(name, run) of every step; ``run(out, done)`` writes the step's output under ``out``.
+def refresh_steps(spark: SparkSession, base_dir: str) -> list[tuple[str, Callable[[str], None]]]:
+    """(name, run) of every step; ``run`` writes the step's output under the folder it is given.
 
-    ``done`` maps each finished step to its folder.  The defendant table is
-    published from the masked copies of the redaction step, so personal
-    columns are masked in what leaves the secure area.
+    The published defendant table masks the redaction policy's columns as it
+    reads the tables, the same masking the redaction step writes, so personal
+    columns never leave unmasked while rows keep their exact file order.
     """
     return [
-        ("ingest", lambda d, done: ingest_release(spark, base_dir, out_root=d).collect()),
-        ("redact", lambda d, done: redact_tables_to(spark, base_dir, d)),
-        ("cohort", lambda d, done: select_cohort(spark, base_dir, out_root=d)),
-        ("publish", lambda d, done: publish_defendant_table_to(spark, base_dir, d, redacted_dir=done["redact"])),
+        ("ingest", lambda d: ingest_release(spark, base_dir, out_root=d).collect()),
+        ("redact", lambda d: redact_tables_to(spark, base_dir, d)),
+        ("cohort", lambda d: select_cohort(spark, base_dir, out_root=d)),
+        ("publish", lambda d: publish_defendant_table_to(spark, base_dir, d)),
     ]
 
 
@@ -78,17 +78,15 @@ def monthly_refresh_in(spark: SparkSession, base_dir: str, state_dir: str) -> Da
         log.info("no new release")
         return spark.createDataFrame([], STEP_SCHEMA)
     tag = pending[0]["release_tag"]
-    # One row per step of this release: the few steps of one run, each logged once when it finished.
-    done = {r["step"]: r["path"] for r in _read_log(spark, steps_path, STEP_SCHEMA)
-            .filter(F.col("release_tag") == tag).orderBy("finished_at").select("step", "path").collect()}
+    done = {r["step"] for r in _read_log(spark, steps_path, STEP_SCHEMA)
+            .filter(F.col("release_tag") == tag).select("step").collect()}
     for name, run in refresh_steps(spark, base_dir):
         if name in done:
             log.info("%s: %s already done", tag, name)
             continue
         out = new_run_dir(f"{state_dir}/releases/{tag}", name)
-        run(out, done)
+        run(out)
         _append(spark, steps_path, (tag, name, out, _now()), STEP_SCHEMA)
-        done[name] = out
     _append(spark, f"{state_dir}/release_tag", (tag, _now()), TAG_SCHEMA)
     return _read_log(spark, steps_path, STEP_SCHEMA).filter(F.col("release_tag") == tag)
 

@@ -78,7 +78,6 @@ def _join_keys(wide: DataFrame, right: DataFrame, n_keys: int) -> DataFrame:
 
 def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
                         stop_on_rule_failure: bool = False,
-                        table_paths: dict[str, str] | None = None,
                         masked: bool = False) -> tuple[DataFrame, DataFrame]:
     """The 59-column table (materialised) and its evaluated validation report.
 
@@ -89,12 +88,11 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
     participant-level sides (district, case and participant), so the wide side
     is shuffled once per key set rather than once per join.  The report is
     computed on the written build, which still holds the id parts.
-    ``table_paths`` replaces tables of ``base_dir`` by other folders, such as
-    the masked copies a release is published from; ``masked`` applies the
-    redaction policy to the tables as they are read.
+    ``masked`` applies the redaction policy to the tables as they are read,
+    for a table that leaves the secure area.
     """
     def table(name: str, with_order: bool = True) -> DataFrame:
-        df = read_table(spark, base_dir, name, with_order=with_order, paths=table_paths)
+        df = read_table(spark, base_dir, name, with_order=with_order)
         return redact_columns(df, REDACTION_POLICY.get(name, ())) if masked else df
 
     charges = table("charges")
