@@ -9,6 +9,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Largest measured join side that Spark may copy to every executor.
+BROADCAST_LIMIT = "10MB"
 
 
 def build_session(app_name: str = "docketry", master: str | None = None,
@@ -17,7 +19,10 @@ def build_session(app_name: str = "docketry", master: str | None = None,
 
     AQE stays on so that Spark coalesces small shuffle partitions, splits skewed
     join partitions and turns joins into broadcasts only after measuring the
-    smaller side at run time.
+    smaller side at run time.  The broadcast bound is stated here rather than
+    left implicit: a side is broadcast only when its measured size is at most
+    ``BROADCAST_LIMIT``, so a table that grows with the data falls back to a
+    shuffled join instead of being shipped to every executor.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +31,8 @@ def build_session(app_name: str = "docketry", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": BROADCAST_LIMIT,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": BROADCAST_LIMIT,
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -124,3 +124,11 @@ def test_numbering_splits_a_hot_group_over_pieces(spark):
         for seq, r in enumerate(items, start=1):
             want[(key, r[2])] = (seq, len(items))
     assert got == want
+
+
+def test_session_states_its_broadcast_bound(spark):
+    from docketry.session import BROADCAST_LIMIT, build_session
+
+    session = build_session()
+    for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        assert session.conf.get(key) == BROADCAST_LIMIT
