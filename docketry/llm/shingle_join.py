@@ -4,8 +4,8 @@ Set-relation skipping in two layers.  The index lists are keyed by position: the
 space is cut into so many segments that two linked sets must agree on at least one whole
 segment, so a list holds only sets with the same shingles at that position, and all other
 sets are skipped unseen.  Lists exist per size class, which skips sets of unlike size.
-Within a list only the comparison with its first set, the leader, is computed in full.
-The answers between other members follow from what they differ in from the leader:
+Of a list only comparisons with its first set, the leader, are computed in full.  Answers
+between other members follow from what they differ in from the leader:
 ``|x ^ y| = |(x ^ leader) ^ (y ^ leader)|``, where ``^`` is the symmetric difference, and
 these differences are small for near copies.
 """
@@ -26,7 +26,7 @@ from docketry.session import cut_lineage
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-CLASS_RATIO = 1.6
+CLASS_RATIO = 1.3
 BLOCK_SETS = 2000
 
 
@@ -72,8 +72,9 @@ def segment_keys(hashes: np.ndarray, row: np.ndarray, sizes: np.ndarray, percent
     """Keys of the index lists that each row's set belongs to; returns (keys, row of each).
 
     In a class with sets of up to ``top`` shingles, linked sets differ in at most ``most``
-    shingles, hence in at most ``most`` segments.  There are ``spare`` more segments than
-    that, and a set with at most ``spare`` nearly empty segments leaves those out.
+    shingles, hence in at most ``most`` segments, and agree on more than ``spare`` others.
+    So a set with at most ``spare`` segments of one shingle or none may leave those out, and
+    one with at most ``spare`` empty segments the empty ones; both keys say little.
     """
     tops = _class_tops(percent, int(sizes.max(initial=1)))
     own = np.searchsorted(tops, sizes)
@@ -84,7 +85,7 @@ def segment_keys(hashes: np.ndarray, row: np.ndarray, sizes: np.ndarray, percent
         if step:  # a larger partner may be of the next class
             joins &= sizes * 100 >= (tops[level - 1] + 1) * percent
         most = 2 * tops[level] * (100 - percent) // (100 + percent)
-        spare = most // 10 + 1
+        spare = most // 8 + 1
         segments = most + 1 + spare
         keep = joins[row]
         h, r = hashes[keep], row[keep]
@@ -94,14 +95,14 @@ def segment_keys(hashes: np.ndarray, row: np.ndarray, sizes: np.ndarray, percent
         starts = np.flatnonzero((np.diff(r, prepend=-1) != 0) | (np.diff(segment, prepend=-1) != 0))
         r, segment, filled = r[starts], segment[starts], np.diff(starts, append=len(h))
         content = np.add.reduceat(mix(h + np.uint64(1)), starts)
-        thin = segments - np.bincount(r[filled > 1], minlength=len(sizes))
-        all_count = joins & (thin > spare)
-        use = (filled > 1) | all_count[r]
-        empty_rows = np.flatnonzero(all_count)
+        thin, gaps = (segments - np.bincount(r[filled > least], minlength=len(sizes)) for least in (1, 0))
+        use = (filled > 1) | (thin > spare)[r]
+        empty_rows = np.flatnonzero(joins & (gaps > spare))
         if len(empty_rows):
-            there = {*zip(r[all_count[r]].tolist(), segment[all_count[r]].tolist(), strict=True)}
-            gaps = [(x, s) for x in empty_rows.tolist() for s in range(segments[x]) if (x, s) not in there]
-            gap_rows, gap_segments = np.array(gaps, np.int64).reshape(-1, 2).T
+            odd = np.isin(r, empty_rows)
+            there = {*zip(r[odd].tolist(), segment[odd].tolist(), strict=True)}
+            absent = [(x, s) for x in empty_rows.tolist() for s in range(segments[x]) if (x, s) not in there]
+            gap_rows, gap_segments = np.array(absent, np.int64).reshape(-1, 2).T
         else:
             gap_rows = gap_segments = np.empty(0, np.int64)
         r, segment = np.concatenate([r[use], gap_rows]), np.concatenate([segment[use], gap_segments])
@@ -179,30 +180,16 @@ def shingle_components(docs: DataFrame, id_column: str = "doc_id", text_column:
         keys, of = segment_keys(hashes, row, count, percent)
         return [pa.array(keys), pa.array(name[of]), pa.array(count[of])]
 
-    def contents(ids, data, offsets):
-        hashes, row = shingle_sets(data, offsets, words)
-        count, name = _digests(hashes, row, len(ids))
-        ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
-        return [pa.array(name), pa.array(count), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))]
-
     members = cut_lineage(_map_texts(texts, sizes, "id long, n long, name long"), "shingle-sets")
     lists = _map_texts(texts.select("id", "text"), index, "key long, name long, n long").select("key", "name")
     led = lists.withColumn("leader", F.min("name").over(Window.partitionBy("key"))).where("name != leader")
-    led = cut_lineage(led.select("name", "leader").distinct(), "shingle-leaders")
-
-    involved = led.select("name").unionByName(led.select(F.col("leader").alias("name"))).distinct()
-    one_each = (members.where("id IS NOT NULL").groupBy("name").agg(F.min("id").alias("id"))
-                .join(involved, "name", "left_semi").select("id"))
-    sets = _map_texts(texts.join(one_each, "id", "left_semi"), contents, "name long, n long, items array<long>")
-    sets = cut_lineage(sets.dropDuplicates(["name"]), "shingle-contents")
-    leaders = sets.select(F.col("name").alias("leader"), F.col("n").alias("leader_n"), F.col("items").alias("led_by"))
-    answers = (led.join(sets, "name").join(leaders, "leader")
-               .select("leader", "leader_n", "name", "n", F.array_union(
-                   F.array_except("items", "led_by"), F.array_except("led_by", "items")).alias("differs")))
-    answers = cut_lineage(answers, "shingle-answers")
-    direct = answers.where((100 - percent) * (F.col("n") + F.col("leader_n")) >= (100 + percent) * F.size("differs"))
+    led = cut_lineage(led.groupBy("name", "leader").agg(F.count("*").alias("shared")), "shingle-leaders")
+
+    nearest = led.groupBy("name").agg(F.max_by("leader", F.struct("shared", "leader")).alias("leader"))
+    direct = _differences(texts, members, nearest, words).where(
+        (100 - percent) * (F.col("n") + F.col("leader_n")) >= (100 + percent) * F.size("differs"))
     groups = cut_lineage(connected_components(direct.select("name", "leader")), "shingle-groups")
-    more = _links_between_members(answers, groups, percent)
+    more = _links_between_members(texts, members, led, groups, words, percent)
     joined = connected_components(more)
     groups = (groups.unionByName(joined.join(groups, "node", "left_anti"))
               .join(joined.select(F.col("node").alias("component"), F.col("component").alias("top")), "component", "left")
@@ -210,21 +197,68 @@ def shingle_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     return _smallest_ids(members, groups, id_column)
 
 
-def _links_between_members(answers: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between members of a list that the links to its leader have not joined yet.
+def _differences(texts: DataFrame, members: DataFrame, led: DataFrame, words: int) -> DataFrame:
+    """What each set of (name, leader) rows and its leader's set do not share.
 
-    Only sets outside the leader's group are compared with the rest, in blocks of bounded
-    size; a long list becomes many pairs of blocks.
+    One text per distinct set travels to its leader's task, as text, which is smaller than
+    its hashes.  The followers of a busy leader are dealt over several tasks, each with a
+    copy of the leader's text.
+    """
+    crowd = led.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("salts"))
+    followers = (led.join(crowd, "leader")
+                 .select("name", "leader", F.pmod(F.xxhash64("name"), F.col("salts")).cast("int").alias("salt"), F.lit(True).alias("follows")))
+    leaders = crowd.select(F.col("leader").alias("name"), "leader",
+                           F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), F.lit(False).alias("follows"))
+    ids = members.where("id IS NOT NULL").groupBy("name").agg(F.min("id").alias("id"))
+    rows = (followers.unionByName(leaders).join(ids, "name").join(texts, "id")
+            .select("name", "text", "leader", "salt", "follows")
+            .repartition("leader", "salt").sortWithinPartitions("leader", "salt", "follows"))
+
+    def compare(batches):
+        leader, led_by = None, None
+        for batch in batches:
+            names, leaders, follows = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 2, 4))
+            for row, data, offsets in text_chunks(batch.column(1)):
+                hashes, of = shingle_sets(data, offsets, words)
+                sizes, found = _digests(hashes, of, len(offsets) - 1)
+                ends = np.cumsum(sizes)
+                out = []
+                for k, (size, end) in enumerate(zip(sizes, ends, strict=True)):
+                    if found[k] != names[row + k]:  # another text under the same document id
+                        continue
+                    items = hashes[end - size:end]
+                    if not follows[row + k]:
+                        leader, led_by = leaders[row + k], items.copy()
+                    elif leader == leaders[row + k]:
+                        out.append((leader, len(led_by), found[k], size, np.setxor1d(items, led_by, True).view(np.int64)))
+                if out:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x, t) for x, t in zip(zip(*out, strict=True), [pa.int64()] * 4 + [pa.list_(pa.int64())], strict=True)],
+                        ["leader", "leader_n", "name", "n", "differs"])
+
+    return cut_lineage(rows.mapInArrow(compare, "leader long, leader_n long, name long, n long, differs array<long>"),
+                       "shingle-differences")
+
+
+def _links_between_members(texts: DataFrame, members: DataFrame, led: DataFrame, groups: DataFrame,
+                           words: int, percent: int) -> DataFrame:
+    """Links between sets that share a list but are not yet in one group.
+
+    Lists within one group need no more answers.  In the others, only sets outside the
+    leader's group are compared with the rest, in blocks of bounded size; a long list
+    becomes many pairs of blocks.
     """
     of = groups.select(F.col("node").alias("name"), F.col("component").alias("part"))
     of_leader = groups.select(F.col("node").alias("leader"), F.col("component").alias("leader_part"))
-    rows = (answers.join(of, "name", "left").join(of_leader, "leader", "left")
-            .select("leader", "name", "n", "differs", F.coalesce("part", "name").alias("part"),
-                    (F.coalesce("part", "name") != F.coalesce("leader_part", "leader")).alias("outside")))
-    counts = (rows.groupBy("leader").agg(F.count("*").alias("size"), F.max("outside").alias("open"),
-                                         F.min("part").alias("low"), F.max("part").alias("high"))
-              .where("open AND low != high")
-              .select("leader", F.ceil(F.col("size") / BLOCK_SETS).cast("int").alias("blocks")))
+    placed = (led.select("name", "leader").join(of, "name", "left").join(of_leader, "leader", "left")
+              .select("leader", "name", F.coalesce("part", "name").alias("part"), F.coalesce("leader_part", "leader").alias("leader_part")))
+    split = placed.groupBy("leader").agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                         F.max(F.col("part") != F.col("leader_part")).alias("open"))
+    placed = cut_lineage(placed.join(split.where("open AND low != high"), "leader", "left_semi"), "shingle-open-lists")
+    rows = (_differences(texts, members, placed.select("name", "leader"), words).distinct()
+            .join(placed.withColumn("outside", F.col("part") != F.col("leader_part")), ["leader", "name"])
+            .select("leader", "name", "n", "differs", "part", "outside"))
+    counts = placed.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     rows = rows.join(counts, "leader").withColumn("block", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     base = ["leader", "part", "n", "differs"]
