@@ -2,10 +2,11 @@
 
 A token sequence is what the merges would make of a text exactly when every two neighbours
 are what the merges would make of their own bytes.  So a text can be read once, byte by
-byte: a reading is the tokens so far and the bytes of an unfinished one, and a token may
-follow another only if the two are such neighbours.  The set of live readings is a state.
-States and their transitions are made when first needed and kept.  Tokens are emitted as
-soon as all live readings agree on them, which takes at most one longest token of lookahead.
+byte.  A live reading is a finished token and the trie node of the next, unfinished one; a
+token may end a reading only if the two are such neighbours.  All live readings together are
+a state, and a transition puts out the last token of the text read so far.  States and
+transitions are made when first needed and kept.  Tokens are emitted when all live readings
+agree on them, at the latest at the end of a piece.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-KEPT_PIECES = 400_000
-KEPT_STATES = 100_000
+KEPT_PIECES = 1_000_000
+KEPT_STATES = 300_000
+LOOKAHEAD = 4096
 
 
 class Transducer:
@@ -36,52 +38,66 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.prefixes = {token[:k] for token in ranks for k in range(1, len(token))}
-        self.neighbours: dict[tuple, bool] = {}
+        self.bytes_of = {number: token for token, number in ranks.items()}
+        self.start = max(self.bytes_of) + 1  # stands for the token before a piece
+        self.bytes_of[self.start] = b""
+        self.longest = max(map(len, ranks))
+        self.child: dict[int, int] = {}
+        self.token_at = [-1]
+        for token, number in ranks.items():
+            node = 0
+            for byte in token:
+                node = self.child.setdefault(node << 8 | byte, len(self.token_at))
+                if node == len(self.token_at):
+                    self.token_at.append(-1)
+            self.token_at[node] = number
+        self.neighbours: dict[tuple[int, int], bool] = {}
         self._clear()
 
     def _clear(self) -> None:
-        self.numbers = {(((None,), b""),): 0}
-        self.states = [*self.numbers]
-        self.moves: list[dict] = [{}]
+        self.states = [((self.start, 0),)]
+        self.numbers = {self.states[0]: 0}
+        self.moves: dict[int, tuple[int, int]] = {}
 
     def merged(self, text: bytes) -> list[bytes]:
         """What the merges make of a short text, lowest rank first and leftmost among equals."""
-        parts = [text[k:k + 1] for k in range(len(text))]
+        ranks, parts = self.ranks, [text[k:k + 1] for k in range(len(text))]
         while len(parts) > 1:
-            rank, k = min((self.ranks.get(a + b, len(self.ranks) + 256), k) for k, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if parts[k] + parts[k + 1] not in self.ranks:
+            found = [ranks.get(a + b, self.start) for a, b in zip(parts, parts[1:], strict=False)]
+            rank = min(found)
+            if rank == self.start:
                 break
+            k = found.index(rank)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
-    def may_follow(self, token: bytes, before: bytes | None) -> bool:
-        pair = (before, token)
-        known = self.neighbours.get(pair)
-        if known is None:
-            if len(self.neighbours) > 4 * KEPT_STATES:
-                self.neighbours.clear()
-            known = self.neighbours[pair] = self.merged((before or b"") + token) == [x for x in pair if x is not None]
+    def _may_follow(self, before: int, token: int) -> bool:
+        if len(self.neighbours) > 10 * KEPT_STATES:
+            self.neighbours.clear()
+        pair = [part for part in (self.bytes_of[before], self.bytes_of[token]) if part]
+        known = self.neighbours[before, token] = self.merged(b"".join(pair)) == pair
         return known
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple]:
-        """Next state and the tokens that all its readings agree on."""
-        live = []
-        for tokens, begun in self.states[state]:
-            begun += bytes([byte])
-            if begun in self.prefixes:
-                live.append((tokens, begun))
-            if begun in self.ranks and self.may_follow(begun, tokens[-1]):
-                live.append(((*tokens, begun), b""))
-        agreed = len(os.path.commonprefix([tokens for tokens, _ in live])) - 1
-        emitted = tuple(self.ranks[t] for t in live[0][0][1:agreed + 1])
-        following = tuple((tokens[agreed:], begun) for tokens, begun in live)
-        number = self.numbers.setdefault(following, len(self.states))
-        if number == len(self.states):
-            self.states.append(following)
-            self.moves.append({})
-        self.moves[state][byte] = number, emitted
-        return number, emitted
+    def _move(self, state: int, byte: int) -> tuple[int, int]:
+        """Next state and the last token of the text up to here."""
+        live, last = [], -1
+        for before, node in self.states[state]:
+            node = self.child.get(node << 8 | byte)
+            if node is not None:
+                live.append((before, node))
+                token = self.token_at[node]
+                if token >= 0 and last < 0:
+                    known = self.neighbours.get((before, token))
+                    if known or known is None and self._may_follow(before, token):
+                        last = token
+        live.append((last, 0))
+        live = tuple(live)
+        number = self.numbers.get(live)
+        if number is None:
+            number = self.numbers[live] = len(self.states)
+            self.states.append(live)
+        self.moves[state << 8 | byte] = number, last
+        return number, last
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of a piece; one that is itself a token is that token."""
@@ -89,13 +105,27 @@ class Transducer:
             return [self.ranks[piece]]
         if len(self.states) > KEPT_STATES:
             self._clear()
-        state, ids, moves = 0, [], self.moves
+        state, ids, lasts, moves = 0, [], [], self.moves
         for byte in piece:
-            state, emitted = moves[state].get(byte) or self._move(state, byte)
-            if emitted:
-                ids += emitted
-        last = next((tokens for tokens, begun in self.states[state] if not begun), ())
-        return ids + [self.ranks[t] for t in last[1:]]
+            state, last = moves.get(state << 8 | byte) or self._move(state, byte)
+            lasts.append(last)
+            if len(lasts) >= LOOKAHEAD:
+                agreed = self._agreed(lasts)
+                ids += agreed
+                del lasts[:sum(len(self.bytes_of[t]) for t in agreed)]
+        return ids + self._back(lasts, len(lasts))
+
+    def _back(self, lasts: list[int], end: int) -> list[int]:
+        """Tokens of the first ``end`` bytes, read from the last one back."""
+        ids = []
+        while end > 0:
+            ids.append(lasts[end - 1])
+            end -= len(self.bytes_of[ids[-1]])
+        return ids[::-1]
+
+    def _agreed(self, lasts: list[int]) -> list[int]:
+        """Tokens that every live reading begins with, whatever follows."""
+        return os.path.commonprefix([self._back(lasts, end) for end in range(len(lasts) - self.longest, len(lasts) + 1)])
 
 
 class Tokenizer:

@@ -8,6 +8,7 @@ and counts as its bytes.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from functools import lru_cache
@@ -42,6 +43,7 @@ class PieceCounter(dict):
                 piece, score = model.id_to_piece(k), model.get_score(k)
                 self.pieces.add_word(piece, (len(piece), score))
                 scores.append(score)
+        self.letters = {piece for piece in self.pieces if len(piece) == 1}
         self.pieces.make_automaton()
         self.unknown = min(scores) - UNKNOWN_PENALTY
         self.by_bytes = any(map(model.is_byte, numbers))
@@ -50,26 +52,20 @@ class PieceCounter(dict):
 
     def __missing__(self, word: str) -> int:
         size = len(word)
-        best, counts, unknown = [None] * (size + 1), [0] * (size + 1), [False] * (size + 1)
+        best, counts, unknown = [-math.inf] * (size + 1), [0] * (size + 1), {}
         best[0], done = 0.0, 0
-
-        def close(end):
-            """Every position up to ``end`` is final; characters that are no piece get there as unknown."""
-            nonlocal done
-            while done < end:
-                done += 1
-                score = best[done - 1] + self.unknown
-                if word[done - 1] not in self.pieces and (best[done] is None or score > best[done]):
-                    more = len(word[done - 1].encode()) if self.by_bytes else not unknown[done - 1]
-                    best[done], counts[done], unknown[done] = score, counts[done - 1] + more, True
-
-        for last, (length, score) in self.pieces.iter(word):
-            close(last)
-            start = last + 1 - length
-            score += best[start]
-            if best[last + 1] is None or score > best[last + 1]:
-                best[last + 1], counts[last + 1], unknown[last + 1] = score, counts[start] + 1, False
-        close(size)
+        odd = [k for k, letter in enumerate(word) if letter not in self.letters]
+        for last, (length, score) in [*self.pieces.iter(word), (size, (0, 0.0))]:
+            while done < len(odd) and odd[done] < last:  # characters that are no piece themselves
+                k, done = odd[done], done + 1
+                if best[k] + self.unknown > best[k + 1]:
+                    best[k + 1], unknown[k + 1] = best[k] + self.unknown, True
+                    counts[k + 1] = counts[k] + (len(word[k].encode()) if self.by_bytes else k not in unknown)
+            if length:
+                start = last + 1 - length
+                score += best[start]
+                if score > best[last + 1]:
+                    best[last + 1], counts[last + 1] = score, counts[start] + 1
         if len(self) >= KEPT_WORDS:
             self.clear()
         self[word] = counts[size]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
-from sentencepiece import sentencepiece_model_pb2
+import tokenizers
 
 from docketry.llm import token_counts
 from docketry.llm.byte_pairs import RANKS_FILE, SPLIT_PATTERN, Tokenizer, decode_ids, encode_texts, read_ranks, tokenize_documents
@@ -56,19 +56,12 @@ def test_encoding_keeps_other_columns_and_null_texts(spark):
     assert encode_texts(docs.limit(0), path).count() == 0
 
 
-def test_counts_equal_the_unigram_tokenizer(tmp_path):
-    """The same pieces and scores, read by the library as a unigram model."""
-    model = sentencepiece_model_pb2.ModelProto()
-    with open(default_pieces(), "rb") as file:
-        model.ParseFromString(file.read())
-    model.trainer_spec.model_type = 1
-    path = str(tmp_path / "unigram.model")
-    with open(path, "wb") as file:
-        file.write(model.SerializeToString())
-    library, counter = sentencepiece.SentencePieceProcessor(model_file=path), PieceCounter(path)
-    for text in made_up_texts():
-        if len(text) < 500:  # longer ones exceed what the library's single-precision sums hold exactly
-            assert counter.count(text) == len(library.encode(text)), text
+def test_counts_equal_a_unigram_tokenizer_with_the_same_pieces():
+    model = sentencepiece.SentencePieceProcessor(model_file=default_pieces())
+    pieces = [(model.id_to_piece(k), model.get_score(k)) for k in range(model.get_piece_size())]
+    library, counter = tokenizers.Tokenizer(tokenizers.models.Unigram(pieces, 0, True)), PieceCounter(default_pieces())
+    for text in made_up_texts(2000):
+        assert counter.count(text) == len(library.encode(model.normalize(text)).tokens), text
 
 
 def test_counts_of_odd_rows(spark, monkeypatch):
