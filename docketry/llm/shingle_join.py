@@ -290,3 +290,13 @@ def _smallest_ids(members: DataFrame, groups: DataFrame, id_column: str) -> Data
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of near-duplicate documents of the ``documents`` table."""
     return shingle_components(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def keep_one_of_each_component(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each component, and all that have no id.
+
+    Of rows that repeat an id, all stay or go together.
+    """
+    groups = shingle_components(docs)
+    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
