@@ -38,7 +38,7 @@ def lines_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     lines = docs.select(document_key(id_, text).alias("document"), id_.alias("id"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
     normal = F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}\p{N}]+", " "))
     return (lines.select("document", "id", "place", normal.alias("line"))
-            .where(F.col("line").like("% " * (LEAST_WORDS - 1) + "%"))
+            .where(F.size(F.split("line", " ")) >= LEAST_WORDS)
             .select("document", "id", "place", F.xxhash64("line").alias("name"), "line"))
 
 
@@ -48,12 +48,15 @@ def document_key(id_: Column, text: Column) -> Column:
 
 
 def line_hashes(distinct: DataFrame) -> DataFrame:
-    """(name, code): the SimHash of each distinct line's words.
+    """(name, code): the SimHash of each distinct line's words of four letters and more.
 
+    Each word counts once, so that the short words that all lines share do not make all hashes
+    alike.  Lines without longer words have no hash and are only compared exactly.
     Four of the 64 counters share a long.  A line with more words than a counter holds is
     hashed on a share of its words, chosen by their own hash.
     """
-    words = distinct.select("name", F.explode(F.split("line", " ")).alias("word"), (F.length("line") / MOST_COUNTED).cast("long").alias("most"))
+    longer = F.filter(F.array_distinct(F.split("line", " ")), lambda word: F.length(word) > 3)
+    words = distinct.select("name", F.explode(longer).alias("word"), (F.length("line") / MOST_COUNTED).cast("long").alias("most"))
     words = words.select("name", F.xxhash64("word").alias("h"), "most").where((F.col("most") == 0) | (F.pmod("h", F.col("most") + 1) == 0))
     sums = words.groupBy("name").agg(F.count("*").alias("n"), *[
         F.sum(F.shiftright("h", j).bitwiseAND(F.lit(LANES))).alias(f"c{j}") for j in range(16)])
