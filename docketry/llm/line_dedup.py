@@ -3,8 +3,10 @@
 Every distinct normalised line gets a 64-bit SimHash of its words.  The hash is cut into five
 blocks, and every pair of blocks is a key: by the pigeonhole principle two hashes that differ
 in at most three bits share a key, and most of those that differ in a few more do as well.
+Two more keys are the line's first and its last words, about a third of it each, of which a
+single change leaves one as it was.
 Lines that share a key and are at most ``HASH_BITS_APART`` bits apart are compared by edit
-distance.  Of each connected group of lines, the first occurrence stays.
+distance in words.  Of each connected group of lines, the first occurrence stays.
 
 Lines are first compared with the smallest line under their key only, which joins large groups
 of near copies without forming all their pairs; then lines under one key that are still in
@@ -35,7 +37,7 @@ def lines_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     Lines are compared in lower case with everything but letters and digits as one space.
     """
     id_, text = F.col(id_column), F.col(text_column).cast("string")
-    lines = docs.select(document_key(id_, text).alias("document"), id_.alias("id"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
+    lines = docs.select(document_key(id_, text).alias("document"), id_.alias("id"), F.posexplode_outer(F.split(text, "\n")).alias("place", "line"))
     normal = F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}\p{N}]+", " "))
     return (lines.select("document", "id", "place", normal.alias("line"))
             .where(F.size(F.split("line", " ")) >= LEAST_WORDS)
@@ -50,22 +52,25 @@ def document_key(id_: Column, text: Column) -> Column:
 def line_hashes(distinct: DataFrame) -> DataFrame:
     """(name, code): the SimHash of each distinct line's words of four letters and more.
 
-    Each word counts once, so that the short words that all lines share do not make all hashes
-    alike.  Lines without longer words have no hash and are only compared exactly.
+    The short words that all lines share would make all hashes alike.  Lines without longer
+    words have no hash and are only compared exactly.
     Four of the 64 counters share a long.  A line with more words than a counter holds is
     hashed on a share of its words, chosen by their own hash.
     """
-    longer = F.filter(F.array_distinct(F.split("line", " ")), lambda word: F.length(word) > 3)
-    words = distinct.select("name", F.explode(longer).alias("word"), (F.length("line") / MOST_COUNTED).cast("long").alias("most"))
-    words = words.select("name", F.xxhash64("word").alias("h"), "most").where((F.col("most") == 0) | (F.pmod("h", F.col("most") + 1) == 0))
-    sums = words.groupBy("name").agg(F.count("*").alias("n"), *[
+    every = F.split("line", " ")
+    share = F.pow(2, F.floor(F.log2(F.size(every))) - 1).cast("int")
+    ends = [F.xxhash64(F.lit(k), F.slice(every, start, share)) for k, start in enumerate((F.lit(1), -share))]
+    words = distinct.select("name", *[end.alias(f"end{k}") for k, end in enumerate(ends)], F.explode_outer(every).alias("word"), (F.length("line") / MOST_COUNTED).cast("long").alias("most"))
+    words = words.where(F.length("word") > 3).select("name", "end0", "end1", F.xxhash64("word").alias("h"), "most")
+    words = words.where((F.col("most") == 0) | (F.pmod("h", F.col("most") + 1) == 0))
+    sums = words.groupBy("name", "end0", "end1").agg(F.count("*").alias("n"), *[
         F.sum(F.shiftright("h", j).bitwiseAND(F.lit(LANES))).alias(f"c{j}") for j in range(16)])
     bits = [F.when(F.shiftright(f"c{j}", 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n"), F.lit(_bit(16 * lane + j))).otherwise(F.lit(0).cast("long"))
             for j in range(16) for lane in range(4)]
     code = bits[0]
     for bit in bits[1:]:
         code = code.bitwiseOR(bit)
-    return sums.select("name", code.alias("code"))
+    return sums.select("name", code.alias("code"), F.array("end0", "end1").alias("ends"))
 
 
 def _bit(k: int) -> int:
@@ -86,21 +91,27 @@ def _near(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= HASH_BITS_APART
 
 
+def word_string(line: Column) -> Column:
+    """A line as a string with one character for each word, so that edits count in words."""
+    number = F.transform(F.split(line, " "), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0xCF00)) + 0x100), 4, "0"))
+    return F.decode(F.unhex(F.array_join(number, "")), "UTF-16BE")
+
+
 def similar_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The (name, other) pairs whose lines are similar enough by edit distance."""
+    """The (name, other) pairs of which at most one word in five has to be changed, added or left out."""
     wanted = pairs.select("name").unionByName(pairs.select(F.col("other").alias("name"))).distinct()
-    texts = cut_lineage(lines.select("name", "line").join(wanted, "name", "left_semi").groupBy("name").agg(F.min("line").alias("line")), "compared-lines")
-    both = (pairs.join(texts, "name").join(texts.select(F.col("name").alias("other"), F.col("line").alias("other_line")), "other"))
+    texts = lines.select("name", "line").join(wanted, "name", "left_semi").groupBy("name").agg(F.min("line").alias("line"))
+    texts = cut_lineage(texts.select("name", word_string(F.col("line")).alias("line")), "compared-lines")
+    both = pairs.join(texts, "name").join(texts.select(F.col("name").alias("other"), F.col("line").alias("other_line")), "other")
     most = F.floor(F.greatest(F.length("line"), F.length("other_line")) * (1 - SIMILARITY) + 1e-9).cast("int")
-    close = F.abs(F.length("line") - F.length("other_line")) <= most
-    return both.where(close).where(F.call_function("levenshtein", F.col("line"), F.col("other_line"), most) >= 0).select("name", "other")
+    return both.where(F.call_function("levenshtein", F.col("line"), F.col("other_line"), most) >= 0).select("name", "other")
 
 
 def line_groups(lines: DataFrame) -> DataFrame:
     """(name, part) of the distinct lines that are similar to others."""
     distinct = lines.groupBy("name").agg(F.min("line").alias("line"))
     codes = line_hashes(distinct)
-    keyed = codes.select("name", "code", F.explode(block_keys(F.col("code"))).alias("key"))
+    keyed = codes.select("name", "code", F.explode(F.concat(block_keys(F.col("code")), "ends")).alias("key"))
     same = Window.partitionBy("key")
     lists = (keyed.withColumn("first", F.min(F.struct("name", "code")).over(same)).withColumn("last", F.max("name").over(same))
              .where(F.col("first.name") != F.col("last"))
