@@ -75,6 +75,13 @@ def first_row_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
 
 
+def last_row_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The whole last row of every key by ``order``, its NULLs included."""
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_row"))
+    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
+
+
 def missing_profile(df: DataFrame, name_col: str = "variable", value_col: str = "percent_missing") -> DataFrame:
     """Percent NULL of every column, computed in one pass and returned as rows."""
     n = F.count(F.lit(1))

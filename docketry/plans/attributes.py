@@ -22,6 +22,7 @@ from docketry.operators.history import dated_order, first_last_snapshot
 from docketry.plans.cohort import with_statute
 from docketry.operators.joins import JoinGuardError, guarded_join
 from docketry.plans.spine import load_spine
+from docketry.session import cut_lineage
 from docketry.sources.tables import ORDER_COL, read_table
 
 SPINE_KEYS = ("district", "caseid", "id")
@@ -103,11 +104,45 @@ def _restrict_to_spine(child: DataFrame, spine: DataFrame, id_col: str) -> DataF
     return c.join(keys, cond, "left_semi")
 
 
-def latest_per_key(child: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the last row of every key in file order (a later record supersedes an earlier one)."""
-    rest = [c for c in child.columns if c not in keys]
-    picked = child.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(ORDER_COL)).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest if c != ORDER_COL])
+def latest_rows(child: DataFrame, keys: Sequence[str], columns: dict[str, Column], spine: DataFrame,
+                count: str) -> DataFrame:
+    """The last row in file order of every key that the spine has, with the key's number of rows.
+
+    Keys come out as ``_r0``, ``_r1``, ...; the first is the district, squished before keys are
+    compared.  Only the wanted columns of the spine's own cases or participants are shuffled.
+    """
+    names = [f"_r{i}" for i in range(len(keys))]
+    wanted = spine.select(*[(squish(k) if i == 0 else F.col(k)).alias(n)
+                            for i, (k, n) in enumerate(zip(SPINE_KEYS, names))])
+    rows = child.select(*[(squish(k) if i == 0 else F.col(k)).alias(n) for i, (k, n) in enumerate(zip(keys, names))],
+                        F.col(ORDER_COL), F.struct(*[c.alias(n) for n, c in columns.items()]).alias("_row"))
+    latest = rows.join(wanted, names, "left_semi").groupBy(*names).agg(
+        F.max_by("_row", ORDER_COL).alias("_row"), F.count(F.lit(1)).alias(count))
+    return latest.select(*names, "_row.*", count)
+
+
+def latest_row_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Case, sentence, program and court attributes of each spine defendant, the latest row of a key counting.
+
+    Unlike the guarded attachments, repeated keys do not stop the job; the ``n_..._rows``
+    columns tell how many rows each key has.
+    """
+    spine = load_spine(spark, base_dir)
+    out = spine.select("participant_id", *SPINE_KEYS).withColumn("_d", squish("district"))
+    for table, keys, columns, count in (
+            ("cases", ("district", "id"), case_columns(), "n_case_rows"),
+            ("sentences", ("district", "caseid", "partid"), sentence_columns(), "n_sentence_rows"),
+            ("prog_cats", ("district", "caseid", "id"), {"prog_cat": _cleaned("prog_cat")}, "n_prog_cat_rows"),
+            ("court_hist", ("district", "caseid", "id"), court_columns(), "n_court_rows")):
+        right = latest_rows(read_table(spark, base_dir, table, with_order=True), keys, columns, spine, count)
+        match = [out[a] == right[f"_r{i}"] for i, a in enumerate(("_d", "caseid", "id")[:len(keys)])]
+        out = out.join(right, match, "left").drop(*[f"_r{i}" for i in range(len(keys))])
+    counts = [c for c in out.columns if c.startswith("n_")]
+    written = cut_lineage(out.drop("_d").fillna(0, counts).select(*[c for c in out.columns if c not in ("_d", *counts)], *counts),
+                          "latest-attributes")
+    if written.count() != spine.count():
+        raise JoinGuardError("latest rows: the joins changed the number of defendants")
+    return written
 
 
 def _attach_many(spine: DataFrame, summary: DataFrame, id_col: str) -> DataFrame:

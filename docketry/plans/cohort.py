@@ -9,7 +9,7 @@ from docketry.functions.citations import IMMIGRATION_CODES, in_code_list, normal
 from docketry.functions.clean import squish
 from docketry.functions.keys import case_id
 from docketry.operators.aggregate import first_row_per_key, ordered_distinct_lists
-from docketry.session import new_run_dir, output_root
+from docketry.session import cut_lineage, new_run_dir, output_root
 from docketry.sources.tables import ORDER_COL, read_table
 
 CASE_KEYS = ("district", "caseid")
@@ -27,8 +27,10 @@ def citation_map(df: DataFrame, raw: str) -> DataFrame:
     # Guarding on the aggregate's count keeps the normalisation (and any filter on it)
     # above the aggregate: Catalyst would otherwise push it down to every row.
     statute = F.when(F.col("_n") > 0, normalize_citation("_raw"))
-    return (raws.select("_raw", statute.alias("_statute"))
-                .withColumn("_hit", in_code_list("_statute")))
+    # Written once, the map has a known size: Spark broadcasts it below the session's bound
+    # instead of shuffling all charges by their text.
+    return cut_lineage(raws.select("_raw", statute.alias("_statute"))
+                           .withColumn("_hit", in_code_list("_statute")), "citations")
 
 
 def with_statute(charges: DataFrame, raw: str = "charge", out: str = "statute") -> DataFrame:

@@ -12,10 +12,12 @@ unchanged and the release is retried.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,9 @@ def _now() -> str:
 def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).json(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # a storage fault must not pass for an empty log
         return spark.createDataFrame([], schema)
 
 
@@ -92,5 +96,10 @@ def monthly_refresh_in(spark: SparkSession, base_dir: str, state_dir: str) -> Da
 
 
 def monthly_refresh(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Run the refresh with its state in ``state_dir`` (a new folder when not given)."""
-    return monthly_refresh_in(spark, base_dir, state_dir or new_run_dir(output_root(spark), "refresh"))
+    """Run the refresh with its state in ``state_dir``.
+
+    By default that is one fixed folder per table folder under the session's output root, so
+    that a later call resumes a stopped run and knows the releases already done.
+    """
+    name = hashlib.sha256(base_dir.encode()).hexdigest()[:16]
+    return monthly_refresh_in(spark, base_dir, state_dir or f"{output_root(spark)}/refresh-{name}")

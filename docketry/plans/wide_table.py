@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from docketry.functions.clean import normalize_missing, squish
 from docketry.operators import quality as Q
-from docketry.operators.aggregate import first_row_per_key, missing_profile
+from docketry.operators.aggregate import last_row_per_key, missing_profile
 from docketry.operators.joins import JoinAudit, check_audit
 from docketry.operators.redact import REDACTION_POLICY, redact_columns
 from docketry.plans.attributes import (
     case_columns, charge_summary_by_key, court_columns, judge_decode_df, judge_summary_by_key,
-    latest_per_key, sentence_columns, status_snapshot_by_key,
+    latest_rows, sentence_columns, status_snapshot_by_key,
 )
 from docketry.plans.cohort import CASE_KEYS, select_cohort_df
 from docketry.plans.spine import SPINE_COLUMNS, spine_df, spine_report
@@ -52,13 +52,6 @@ WIDE_COLUMNS = tuple(c for c in BUILT_COLUMNS if c not in ("caseid", "id"))
 DATE_COLUMNS = ("sys_init_date", "offense_from", "offense_to", "close_date", "sent_date", "disp_date")
 
 
-def _one_per_key(df: DataFrame, keys, columns):
-    """Latest row per key of a one-row-per-key child, keyed by ``_r0``, ``_r1``, ... with its
-    attribute columns computed (the district key squished)."""
-    latest = latest_per_key(df, keys)
-    return latest.select(*_right_keys(latest, keys), *[c.alias(n) for n, c in columns.items()])
-
-
 def _right_keys(df: DataFrame, keys) -> list:
     """Join keys of a right side as ``_r0``, ``_r1``, ...; the first (the district) is squished."""
     return [(squish(df[k]) if i == 0 else df[k]).alias(f"_r{i}") for i, k in enumerate(keys)]
@@ -101,29 +94,26 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
     cohort = cut_lineage(select_cohort_df(charges), "cohort")
     spine = cut_lineage(spine_df(table("participants", with_order=False), cohort.select(*CASE_KEYS)), "spine")
     case_level = [
-        ("case", _one_per_key(table("cases"), ["district", "id"], case_columns())),
-        ("cohort", cohort.select(*_right_keys(cohort, ["district", "caseid"]), "charges_list")),
+        ("case", latest_rows(table("cases"), ["district", "id"], case_columns(), spine, "_hit_case")),
+        ("cohort", cohort.select(*_right_keys(cohort, ["district", "caseid"]), "charges_list", F.lit(1).alias("_hit_cohort"))),
     ]
     participant_level = [
-        ("sentence", _one_per_key(table("sentences"), ["district", "caseid", "partid"],
-                                  sentence_columns())),
-        ("prog_cat", _one_per_key(table("prog_cats"), ["district", "caseid", "id"],
-                                  {"prog_cat": normalize_missing("prog_cat")})),
-        ("court_hist", _one_per_key(table("court_hist"), ["district", "caseid", "id"],
-                                    court_columns())),
+        ("sentence", latest_rows(table("sentences"), ["district", "caseid", "partid"], sentence_columns(), spine, "_hit_sentence")),
+        ("prog_cat", latest_rows(table("prog_cats"), ["district", "caseid", "id"], {"prog_cat": normalize_missing("prog_cat")}, spine, "_hit_prog_cat")),
+        ("court_hist", latest_rows(table("court_hist"), ["district", "caseid", "id"], court_columns(), spine, "_hit_court_hist")),
     ]
     # One-row-per-key sides are reduced to one row per key above, so a join can only lose the
-    # spine, never multiply it.  Each side carries a match flag; after the table is written
+    # spine, never multiply it.  Each side carries its key's number of rows; after the table is written
     # once, a single aggregation over it audits every join, and no side is computed twice.
     wide = spine.withColumn("_jd", squish("district"))
-    for name, right in case_level:
-        wide = _join_keys(wide, right.withColumn(f"_hit_{name}", F.lit(True)), 2)
-    for name, right in participant_level:
-        wide = _join_keys(wide, right.withColumn(f"_hit_{name}", F.lit(True)), 3)
-    judges = first_row_per_key(table("judges")
-                               .withColumn("_jid", F.trim("id")), ["district", "_jid"], ORDER_COL).drop("_jid")
-    types = first_row_per_key(table("judge_types")
-                              .withColumn("_tc", F.trim("code")), ["district", "_tc"], ORDER_COL).drop("_tc")
+    for _, right in case_level:
+        wide = _join_keys(wide, right, 2)
+    for _, right in participant_level:
+        wide = _join_keys(wide, right, 3)
+    judges = last_row_per_key(table("judges")
+                              .withColumn("_jid", F.trim("id")), ["district", "_jid"], ORDER_COL).drop("_jid")
+    types = last_row_per_key(table("judge_types")
+                             .withColumn("_tc", F.trim("code")), ["district", "_tc"], ORDER_COL).drop("_tc")
     decoded = judge_decode_df(table("court_judge"),
                               judges.drop(ORDER_COL), types.drop(ORDER_COL), strict=False)
     summaries = [
@@ -143,6 +133,7 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
                                                                            "n_judges") else F.col(c)
           for c in BUILT_COLUMNS], *flags)
     written = cut_lineage(wide, "defendant_table")
+    check_date_columns(written)
     audit_written(spine, written, one_row)
     # The rules run once over the written table; the report is kept as a small table of its own.
     report = cut_lineage(wide_table_report(written, as_of), "defendant_table_rules")
@@ -153,15 +144,23 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
     return written.select(*WIDE_COLUMNS), report
 
 
+def check_date_columns(table: DataFrame) -> None:
+    """Stop when a column that holds dates has another type."""
+    wrong = [f"{c} is {kind}" for c, kind in table.dtypes if c in DATE_COLUMNS and kind != "date"]
+    if wrong:
+        raise TypeError(f"defendant table: {', '.join(wrong)}, not date")
+
+
 def audit_written(spine: DataFrame, written: DataFrame, names: list[str]) -> None:
     """Fail when a join matched no spine row or when the table's row count differs from the spine's."""
     aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count(f"_hit_{n}").alias(n) for n in names]
+    aggs += [F.count_if(F.col(f"_hit_{n}") > 1).alias(f"_older_{n}") for n in names]
     row = written.agg(*aggs).collect()[0]
     left = spine.count()
     for n in names:
         audit = JoinAudit(left, row[n], 0, 0, row["_rows"], [])
         check_audit(n, audit, warn_duplicates=False)
-        log.info("%s: %d of %d rows matched", n, row[n], left)
+        log.info("%s: %d of %d rows matched, %d of them a key with older rows", n, row[n], left, row[f"_older_{n}"])
 
 
 def wide_table_rules() -> list[Q.Rule]:

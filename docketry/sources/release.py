@@ -27,8 +27,9 @@ from docketry.sources.tables import read_table
 
 README = "README.txt"
 SECTION_RE = r"^(GS_[A-Z0-9_]+) - [0-9]+"
-COLUMN_RE = (r"^\s*([A-Z0-9_]+)\s+(NOT NULL\s+)?(?:([A-Z0-9_]+(?:\([^)]*\))?)\s+)?"
-             r"\(([0-9]+):([0-9]+)\)\s*$")
+# Name, optional NOT NULL, optional type such as VARCHAR2(10), then the positions; a remark may follow.
+COLUMN_RE = (r"^ *([A-Z0-9_]+)\s+(NOT NULL\s*)?"
+             r"(?:([A-Z0-9_]+(?:\([^):]*\))?)\s*)?\(([0-9]+):([0-9]+)\)")
 REDACTED = "*"
 
 
@@ -311,6 +312,7 @@ def staged_data_lines(lines: DataFrame, groups) -> DataFrame:
     spark = lines.sparkSession
     files = spark.createDataFrame([(p, table) for (table, _), paths in groups.items() for p in paths],
                                   f"file_path string, {STAGE_TABLE} string")
+    files = cut_lineage(files, "data-files")  # a written table has a known size, so a short list is broadcast
     return cut_lineage(lines.join(files, "file_path"), "data_lines", partition_by=(STAGE_TABLE,))
 
 

@@ -15,14 +15,20 @@ on the file; the full log is never windowed.
 
 from __future__ import annotations
 
+import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docketry.functions.parse import first_integer
+from docketry.functions.parse import bytes_as_text, first_integer, repair_utf8, strip_trailing_cr
 from docketry.operators.sequence import number_lines
+from docketry.session import cut_lineage
 from docketry.sources.release import file_manifest_df, release_lines
+from docketry.sources.store import write_table
+
+log = logging.getLogger(__name__)
 
 DASHES = "-–—"
 
@@ -45,8 +51,11 @@ def ruler_pattern(min_run: int) -> str:
 
 
 def decoded_lines(lines: DataFrame) -> DataFrame:
-    """UTF-8 text of each line with a trailing CR removed, and its position ``pos`` in the file."""
-    text = F.regexp_replace(F.decode("line", "UTF-8"), r"\r$", "")
+    """UTF-8 text of each line with a trailing CR removed, and its position ``pos`` in the file.
+
+    A byte that is no valid UTF-8 becomes one '?', so that positions behind it still hold.
+    """
+    text = repair_utf8(strip_trailing_cr(bytes_as_text("line")))
     return number_lines(lines.select("file_path", "line_no", text.alias("text")))
 
 
@@ -91,7 +100,9 @@ def lookup_files(lines: DataFrame) -> DataFrame:
 
 
 def lookup_lines(lines: DataFrame) -> DataFrame:
-    return decoded_lines(lines.join(lookup_files(lines), "file_path", "left_semi"))
+    # A written list has a known size: Spark broadcasts it to the release's lines while it is short.
+    files = cut_lineage(lookup_files(lines), "report-files")
+    return decoded_lines(lines.join(files, "file_path", "left_semi"))
 
 
 def lookup_layouts_df(lines: DataFrame) -> DataFrame:
@@ -121,8 +132,54 @@ def lookup_values_df(lines: DataFrame) -> DataFrame:
     return values_from(lookup_lines(lines), lookup_layouts_df(lines))
 
 
-def read_lookup_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookup_values_df(release_lines(spark, base_dir))
+def read_lookup_tables(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write one table per lookup report under its base name; return all values, one row per line and column."""
+    numbered = cut_lineage(lookup_lines(release_lines(spark, base_dir)), "report-lines")
+    layout = find_layouts(numbered, LOOKUP).filter(F.col("col_name") != "")
+    failed = write_reports(numbered, layout, out_root)
+    if failed:
+        raise RuntimeError(f"lookup tables not written: {', '.join(sorted(failed))}")
+    return values_from(numbered, layout)
+
+
+def distinct_names(names: list[str]) -> list[str]:
+    """Column names of a table: a name that is taken (in any case) gets the next free number."""
+    taken, out = set(), []
+    for name in names:
+        free, k = name, 1
+        while free.lower() in taken:
+            k += 1
+            free = f"{name}_{k}"
+        taken.add(free.lower())
+        out.append(free)
+    return out
+
+
+def write_reports(numbered: DataFrame, layout: DataFrame, out_root: str | None = None, parallel_writes: int = 8) -> set[str]:
+    """Write each laid-out report as a table named by its base name, as concurrent jobs.
+
+    A report that cannot be written is logged and skipped; returns the paths of those.
+    """
+    columns: dict[str, list] = {}
+    # One row per report column: the layouts stay as small as the reports' headers.
+    for r in layout.orderBy("file_path", "col_no").collect():
+        columns.setdefault(r["file_path"], []).append((r["col_name"], r["begin"], r["end"], r["ruler_line"]))
+
+    def write_one(path: str) -> str | None:
+        names = distinct_names([c[0] for c in columns[path]])
+        data = numbered.filter((F.col("file_path") == path) & (F.col("pos") > columns[path][0][3]) & (F.trim("text") != ""))
+        table = data.select("line_no", *[
+            F.regexp_replace(_slice(F.col("text"), F.lit(b), F.lit(e)), r"(?U)\s+$", "").alias(n if n.lower() != "line_no" else f"{n}_2")
+            for n, (_, b, e, _) in zip(names, columns[path], strict=True)])
+        try:
+            write_table(table, path.rsplit("/", 1)[-1].removesuffix(".txt"), out_root)
+        except Exception:
+            log.exception("report %s was not written", path)
+            return path
+        return None
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        return {path for path in pool.map(write_one, columns) if path}
 
 
 def ruled_report_values(lines: DataFrame, path_pattern: str = r"^disk27/table_gs_[^/]*\.txt$",
@@ -175,44 +232,22 @@ def ingest_reports(spark: SparkSession, base_dir: str, out_root: str | None = No
     The lookup reports' numbered lines are written once under the checkpoint
     folder; the status, the layouts and the per-report writes read that small
     table instead of scanning the whole release again for every report, and
-    the writes run as concurrent Spark jobs.  A file that fails to write is reported and
-    skipped; the others are still written.
+    the writes run as concurrent Spark jobs.  A file that fails to write is logged, gets
+    the status not_written and is skipped; the others are still written.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from docketry.session import cut_lineage
-    from docketry.sources.store import write_table
     lines = release_lines(spark, base_dir)
     # The lookup reports are cut out of the release once; everything below reads these two small tables.
     files = cut_lineage(lookup_files(lines), "report-files")
     numbered = cut_lineage(decoded_lines(lines.join(files, "file_path", "left_semi")), "report-lines")
     status = cut_lineage(status_from(files, numbered), "report-status")
     parsed = status.filter(F.col("status") == "parsed").select("file_path")
-    layout: dict[str, list] = {}
-    # One row per report column: the layouts stay as small as the reports' headers.
-    for r in (find_layouts(numbered, LOOKUP).filter(F.col("col_name") != "")
-              .join(parsed, "file_path", "left_semi").orderBy("file_path", "col_no").collect()):
-        layout.setdefault(r["file_path"], []).append((r["col_name"], r["begin"], r["end"], r["ruler_line"]))
-    if not layout:
+    layout = (find_layouts(numbered, LOOKUP).filter(F.col("col_name") != "").join(parsed, "file_path", "left_semi"))
+    failed = write_reports(numbered, layout, out_root, parallel_writes)
+    if not failed:
         return status
-
-    def write_one(path: str, cols: list) -> None:
-        ruler_line = cols[0][3]
-        data = numbered.filter((F.col("file_path") == path) & (F.col("pos") > ruler_line)
-                               & (F.trim("text") != ""))
-        table = data.select("line_no", *[
-            F.regexp_replace(_slice(F.col("text"), F.lit(b), F.lit(e)), r"(?U)\s+$", "").alias(n)
-            for n, b, e, _ in cols])
-        base = path.rsplit("/", 1)[-1].removesuffix(".txt")
-        try:
-            write_table(table, base, out_root)
-        except Exception:
-            # A report that cannot be written is skipped; its status row stays and the rest go on.
-            return
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        list(pool.map(lambda item: write_one(*item), layout.items()))
-    return status
+    lost = F.col("file_path").isin(*failed)
+    return status.withColumns({"status": F.when(lost, "not_written").otherwise(F.col("status")),
+                               "n_rows": F.when(lost, 0).otherwise(F.col("n_rows"))})
 
 
 # Load log ------------------------------------------------------------------------------------

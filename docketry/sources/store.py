@@ -14,6 +14,7 @@ from __future__ import annotations
 import threading
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,9 @@ def current_path(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest version of ``name``, or None when it was never written."""
     try:
         cat = spark.read.schema("table_name string, path string, written_at string").json(catalog_path(root))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # a storage fault must not pass for a table never written
         return None
     rows = (cat.filter(F.col("table_name") == name).orderBy(F.col("written_at").desc(), F.col("path").desc())
                .limit(1).collect())
