@@ -8,16 +8,17 @@ single change leaves one as it was.
 Lines that share a key and are at most ``HASH_BITS_APART`` bits apart are compared by edit
 distance in words.  Of each connected group of lines, the first occurrence stays.
 
-Lines are first compared with the smallest line under their key only, which joins large groups
+Lines are first compared with the most frequent line under their key only, which joins large groups
 of near copies without forming all their pairs; then lines under one key that are still in
 different groups are compared with each other.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm.components import connected_components
@@ -37,11 +38,11 @@ def lines_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     Lines are compared in lower case with everything but letters and digits as one space.
     """
     id_, text = F.col(id_column), F.col(text_column).cast("string")
-    lines = docs.select(document_key(id_, text).alias("document"), id_.alias("id"), F.posexplode_outer(F.split(text, "\n")).alias("place", "line"))
-    normal = F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}\p{N}]+", " "))
-    return (lines.select("document", "id", "place", normal.alias("line"))
-            .where(F.size(F.split("line", " ")) >= LEAST_WORDS)
-            .select("document", "id", "place", F.xxhash64("line").alias("name"), "line"))
+    normal = F.regexp_replace(F.lower(text), r"[^a-z0-9\p{L}\p{N}\n]+", " ")
+    lines = docs.select(document_key(id_, text).alias("document"), id_.alias("id"), normal.alias("normal"))
+    lines = lines.select("document", "id", F.posexplode(F.split("normal", "\n")).alias("place", "line")).withColumn("line", F.trim("line"))
+    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    return lines.where(spaces >= LEAST_WORDS - 1).select("document", "id", "place", F.xxhash64("line").alias("name"), "line")
 
 
 def document_key(id_: Column, text: Column) -> Column:
@@ -50,31 +51,26 @@ def document_key(id_: Column, text: Column) -> Column:
 
 
 def line_hashes(distinct: DataFrame) -> DataFrame:
-    """(name, code): the SimHash of each distinct line's words of four letters and more.
+    """(name, copies, code, ends): the SimHash of each distinct line's words of four letters and more.
 
     The short words that all lines share would make all hashes alike.  Lines without longer
-    words have no hash and are only compared exactly.
+    words have no hash and are only compared exactly.  A word counts once.
     Four of the 64 counters share a long.  A line with more words than a counter holds is
     hashed on a share of its words, chosen by their own hash.
     """
-    every = F.split("line", " ")
-    share = F.pow(2, F.floor(F.log2(F.size(every))) - 1).cast("int")
-    ends = [F.xxhash64(F.lit(k), F.slice(every, start, share)) for k, start in enumerate((F.lit(1), -share))]
-    words = distinct.select("name", *[end.alias(f"end{k}") for k, end in enumerate(ends)], F.explode_outer(every).alias("word"), (F.length("line") / MOST_COUNTED).cast("long").alias("most"))
-    words = words.where(F.length("word") > 3).select("name", "end0", "end1", F.xxhash64("word").alias("h"), "most")
-    words = words.where((F.col("most") == 0) | (F.pmod("h", F.col("most") + 1) == 0))
-    sums = words.groupBy("name", "end0", "end1").agg(F.count("*").alias("n"), *[
+    lines = distinct.select("name", "copies", F.split("line", " ").alias("every"), F.floor(F.length("line") / MOST_COUNTED).alias("most"))
+    share = F.pow(2, F.floor(F.log2(F.size("every"))) - 1).cast("int")
+    ends = [F.xxhash64(F.lit(k), F.slice("every", start, share)).alias(f"end{k}") for k, start in enumerate((F.lit(1), -share))]
+    lines = lines.select("name", "copies", "most", *ends, F.array_distinct("every").alias("every"))
+    words = lines.select("name", "copies", "end0", "end1", "most", F.explode("every").alias("word")).where(F.length("word") > 3)
+    words = words.withColumn("h", F.xxhash64("word")).where((F.col("most") == 0) | (F.pmod("h", F.col("most") + 1) == 0))
+    sums = words.groupBy("name", "copies", "end0", "end1").agg(F.count("*").alias("n"), *[
         F.sum(F.shiftright("h", j).bitwiseAND(F.lit(LANES))).alias(f"c{j}") for j in range(16)])
-    bits = [F.when(F.shiftright(f"c{j}", 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n"), F.lit(_bit(16 * lane + j))).otherwise(F.lit(0).cast("long"))
-            for j in range(16) for lane in range(4)]
-    code = bits[0]
-    for bit in bits[1:]:
-        code = code.bitwiseOR(bit)
-    return sums.select("name", code.alias("code"), F.array("end0", "end1").alias("ends"))
-
-
-def _bit(k: int) -> int:
-    return 1 << k if k < 63 else -(1 << 63)
+    # A counter above half of the words reaches its lane's bit 14 when the rest up to there is added.
+    rest = F.greatest(F.lit((1 << 14) - 1) - F.floor(F.col("n") / 2), F.lit(0)) * F.lit(LANES)
+    bits = [F.shiftleft(F.shiftright(F.col(f"c{j}") + F.col("rest"), 14).bitwiseAND(F.lit(LANES)), j) for j in range(16)]
+    code = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    return sums.withColumn("rest", rest).select("name", "copies", code.alias("code"), F.array("end0", "end1").alias("ends"))
 
 
 def block_keys(code: Column) -> Column:
@@ -107,16 +103,23 @@ def similar_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return both.where(F.call_function("levenshtein", F.col("line"), F.col("other_line"), most) >= 0).select("name", "other")
 
 
+def shared_keys(codes: DataFrame) -> DataFrame:
+    """(key, name, code, other, other_code): the lines under each key that several share, with the key's leader.
+
+    The leader is the line that occurs most often, as near copies are mostly closest to it.
+    """
+    keyed = codes.select("name", "code", "copies", F.explode(F.concat(block_keys(F.col("code")), "ends")).alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low != high").select("key")
+    lists = cut_lineage(keyed.join(shared, "key", "left_semi"), "line-keys")
+    leaders = lists.groupBy("key").agg(F.min(F.struct(-F.col("copies"), "name", "code")).alias("leader"))
+    return lists.join(leaders, "key").select("key", "name", "code", F.col("leader.name").alias("other"), F.col("leader.code").alias("other_code"))
+
+
 def line_groups(lines: DataFrame) -> DataFrame:
     """(name, part) of the distinct lines that are similar to others."""
-    distinct = lines.groupBy("name").agg(F.min("line").alias("line"))
-    codes = line_hashes(distinct)
-    keyed = codes.select("name", "code", F.explode(F.concat(block_keys(F.col("code")), "ends")).alias("key"))
-    same = Window.partitionBy("key")
-    lists = (keyed.withColumn("first", F.min(F.struct("name", "code")).over(same)).withColumn("last", F.max("name").over(same))
-             .where(F.col("first.name") != F.col("last"))
-             .select("key", "name", "code", F.col("first.name").alias("other"), F.col("first.code").alias("other_code")))
-    lists = cut_lineage(lists, "line-keys")
+    distinct = lines.groupBy("name").agg(F.min("line").alias("line"), F.count("*").alias("copies"))
+    codes = cut_lineage(line_hashes(distinct), "line-hashes")
+    lists = cut_lineage(shared_keys(codes), "line-keys")
     led = cut_lineage(lists.where("name != other").where(_near("code", "other_code")).select("name", "other").distinct(), "line-pairs")
     parts = connected_components(similar_pairs(led, lines)).select(F.col("node").alias("name"), F.col("component").alias("part"))
     placed = lists.join(parts, "name", "left").select("key", "name", "code", F.coalesce("part", "name").alias("part"))
