@@ -10,7 +10,7 @@ distance in words.  Of each connected group of lines, the first occurrence stays
 
 Lines are first compared with the most frequent line under their key only, which joins large groups
 of near copies without forming all their pairs; then lines under one key that are still in
-different groups are compared with each other.
+different groups are compared with each other if they share one of their rarest words there.
 """
 
 from __future__ import annotations
@@ -93,16 +93,49 @@ def word_string(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(number, "")), "UTF-16BE")
 
 
-def similar_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def most_edits(words: Column) -> Column:
+    """How many words of a line may differ in a line similar to it that is no shorter."""
+    return F.floor(words * (1 - SIMILARITY) + 1e-9).cast("int")
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The (name, other) pairs of which at most one word in five has to be changed, added or left out."""
-    wanted = pairs.select("name").unionByName(pairs.select(F.col("other").alias("name"))).distinct()
-    texts = lines.select("name", "line").join(wanted, "name", "left_semi").groupBy("name").agg(F.min("line").alias("line"))
-    texts = cut_lineage(texts.select("name", word_string(F.col("line")).alias("line")), "compared-lines")
     both = pairs.join(texts, "name").join(texts.select(F.col("name").alias("other"), F.col("line").alias("other_line")), "other")
-    most = F.floor(F.greatest(F.length("line"), F.length("other_line")) * (1 - SIMILARITY) + 1e-9).cast("int")
+    most = most_edits(F.greatest(F.length("line"), F.length("other_line")))
     return both.where(F.call_function("levenshtein", F.col("line"), F.col("other_line"), most) >= 0).select("name", "other")
 
 
+def rare_words(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """The words by which each line can have a partner under a key, with their place in the line's order.
+
+    Similar lines differ in at most a quarter of the shorter one's words.  So they share one of
+    that many words and one more, taken from each line in any fixed order.  Taking those first that
+    the fewest lines under the key have leaves out a passage that all of them share.
+    Returns (key, word, place, name, code, part, size, different), the last two being the line's words
+    and its different words.
+    """
+    several = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("key")
+    words = F.array_distinct(F.filter(F.split("line", ""), lambda word: word != ""))
+    lines = (placed.join(several, "key", "left_semi").join(texts, "name")
+             .select("key", "name", "code", "part", F.length("line").alias("size"), words.alias("words")).withColumn("different", F.size("words")))
+    line = ["key", "name", "code", "part", "size", "different"]
+    each = cut_lineage(lines, "line-words").select(*line, F.explode("words").alias("word"))
+    counts = each.groupBy("key", "word").agg(F.count("*").alias("lines")).where("lines > 1")
+    # Words that no other line has come first in the order but find no partner.
+    shared = each.join(counts, ["key", "word"]).groupBy(*line).agg(F.array_sort(F.collect_list(F.struct("lines", "word"))).alias("words"))
+    ranked = shared.select(*line, (F.col("different") - F.size("words")).alias("alone"), F.posexplode("words").alias("place", "word"))
+    return (ranked.select(*line, (F.col("alone") + F.col("place")).alias("place"), F.col("word.word").alias("word"))
+            .where(F.col("place") <= F.floor(F.col("size") * (1 / SIMILARITY - 1) + 1e-9)))
+
+
+def may_be_similar() -> Column:
+    """Whether two lines whose first common word has these places can have enough words in common."""
+    edits = most_edits(F.greatest("size", "other_size"))
+    different = F.greatest("different", "other_different")
+    return ((F.abs(F.col("size") - F.col("other_size")) <= edits) & (F.col("place") + different - F.col("different") <= edits)
+            & (F.col("other_place") + different - F.col("other_different") <= edits))
+
+
 def shared_keys(codes: DataFrame) -> DataFrame:
     """(key, name, code, other, other_code): the lines under each key that several share, with the key's leader.
 
@@ -120,14 +153,18 @@ def line_groups(lines: DataFrame) -> DataFrame:
     distinct = lines.groupBy("name").agg(F.min("line").alias("line"), F.count("*").alias("copies"))
     codes = cut_lineage(line_hashes(distinct), "line-hashes")
     lists = cut_lineage(shared_keys(codes), "line-keys")
+    texts = lines.select("name", "line").join(lists.select("name").distinct(), "name", "left_semi").groupBy("name").agg(F.min("line").alias("line"))
+    texts = cut_lineage(texts.select("name", word_string(F.col("line")).alias("line")), "compared-lines")
     led = cut_lineage(lists.where("name != other").where(_near("code", "other_code")).select("name", "other").distinct(), "line-pairs")
-    parts = connected_components(similar_pairs(led, lines)).select(F.col("node").alias("name"), F.col("component").alias("part"))
-    placed = lists.join(parts, "name", "left").select("key", "name", "code", F.coalesce("part", "name").alias("part"))
-    others = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("name", "code", "part")])
-    apart = (placed.join(others, (placed["key"] == others["key"]) & (F.col("part") < F.col("other_part")) & _near("code", "other_code"))
+    parts = connected_components(similar_pairs(led, texts)).select(F.col("node").alias("name"), F.col("component").alias("part"))
+    placed = cut_lineage(lists.join(parts, "name", "left").select("key", "name", "code", F.coalesce("part", "name").alias("part")), "line-parts")
+    words = cut_lineage(rare_words(placed, texts), "rare-words")
+    others = words.select("key", "word", *[F.col(c).alias(f"other_{c}") for c in ("place", "name", "code", "part", "size", "different")])
+    apart = (words.join(others, (words["key"] == others["key"]) & (words["word"] == others["word"])
+                        & (F.col("part") < F.col("other_part")) & may_be_similar() & _near("code", "other_code"))
              .select("name", F.col("other_name").alias("other"), "part", "other_part").distinct())
     apart = cut_lineage(apart.join(led, ["name", "other"], "left_anti"), "line-pairs")
-    more = similar_pairs(apart.select("name", "other"), lines).join(apart, ["name", "other"]).select("part", "other_part")
+    more = similar_pairs(apart.select("name", "other"), texts).join(apart, ["name", "other"]).select("part", "other_part")
     tops = connected_components(more).select(F.col("node").alias("part"), F.col("component").alias("top"))
     alone = tops.join(parts, tops["part"] == parts["name"], "left_anti").select(F.col("part").alias("name"), F.col("top").alias("part"))
     return parts.join(tops, "part", "left").select("name", F.coalesce("top", "part").alias("part")).unionByName(alone)
