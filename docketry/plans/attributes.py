@@ -1,14 +1,15 @@
 """Per-defendant attributes from the child tables, attached to the spine.
 
-One-row-per-defendant children (case, sentence, program, court record) are
-attached with a guarded join that fails rather than lose or multiply spine
-rows.  Many-row children (charges, custody statuses, judge assignments) are
+One-row-per-defendant children (case, sentence, program) give the last row in
+file order where a corrected record was exported again; court records are
+attached with a guarded join that fails rather than multiply spine rows.  Many-row children (charges, custody statuses, judge assignments) are
 first cut down to the spine's defendants with a semi join, collapsed to one
 row per defendant with partial aggregations, and then left-joined.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from docketry.functions.citations import normalize_citation
 from docketry.functions.clean import clean_lookup_value, normalize_missing, squish
 from docketry.functions.keys import full_name
-from docketry.operators.aggregate import ordered_distinct_lists
+from docketry.operators.aggregate import last_row_per_key, ordered_distinct_lists
 from docketry.operators.history import dated_order, first_last_snapshot
 from docketry.plans.cohort import with_statute
 from docketry.operators.joins import JoinGuardError, guarded_join
@@ -25,6 +26,8 @@ from docketry.plans.spine import load_spine
 from docketry.session import cut_lineage
 from docketry.sources.tables import ORDER_COL, read_table
 
+log = logging.getLogger(__name__)
+
 SPINE_KEYS = ("district", "caseid", "id")
 
 
@@ -64,26 +67,12 @@ def case_columns() -> dict[str, Column]:
     }
 
 
-def case_attributes_df(spine: DataFrame, cases: DataFrame) -> DataFrame:
-    return attach_one(spine, cases, ["district", "id"], case_columns(), "case",
-                      ["district", "caseid"], extra=["case_id"])
-
-
 def sentence_columns() -> dict[str, Column]:
     return {"sent_date": F.col("sent_date"), "fine": F.col("fine"), "incar_type": _cleaned("incar_type"),
             "incar_days": F.col("incar_days"), "incar_months": F.col("incar_months"),
             "incar_years": F.col("incar_years")}
 
 
-def sentence_attributes_df(spine: DataFrame, sentences: DataFrame) -> DataFrame:
-    return attach_one(spine, sentences, ["district", "caseid", "partid"], sentence_columns(), "sentence")
-
-
-def program_category_attributes_df(spine: DataFrame, prog_cats: DataFrame) -> DataFrame:
-    return attach_one(spine, prog_cats, ["district", "caseid", "id"], {"prog_cat": _cleaned("prog_cat")},
-                      "prog_cat")
-
-
 def court_columns() -> dict[str, Column]:
     return {"court": _cleaned("court"), "court_number": _cleaned("court_number"),
             "court_loc": _cleaned("location"), "disposition": _cleaned("disposition"),
@@ -121,6 +110,28 @@ def latest_rows(child: DataFrame, keys: Sequence[str], columns: dict[str, Column
     return latest.select(*names, "_row.*", count)
 
 
+def attach_latest(spine: DataFrame, child: DataFrame, keys: Sequence[str], columns: dict[str, Column], name: str,
+                  extra: Sequence[str] = ()) -> DataFrame:
+    """The spine's rows with ``columns`` of the last row in file order of their key in ``child``.
+
+    Warns when matched keys have several rows; fails when no spine row matches or the number of
+    rows changes.
+    """
+    right = latest_rows(child, keys, columns, spine, "_rows")
+    left = _spine_left(spine, extra).withColumn("_d", squish("district"))
+    match = [left[a] == right[f"_r{i}"] for i, a in enumerate(("_d", "caseid", "id")[:len(keys)])]
+    written = cut_lineage(left.join(right, match, "left").select("participant_id", *extra, *columns, "_rows"), f"{name}-attributes")
+    counts = written.agg(F.count("*").alias("rows"), F.count("_rows").alias("matched"), F.count_if(F.col("_rows") > 1).alias("repeated")).first()
+    before = spine.count()
+    if counts["rows"] != before:
+        raise JoinGuardError(f"{name}: the join turned {before} rows into {counts['rows']}")
+    if before and not counts["matched"]:
+        raise JoinGuardError(f"{name}: no defendant matched")
+    if counts["repeated"]:
+        log.warning("%s: %d defendants have several rows under their key; the last one counts", name, counts["repeated"])
+    return written.drop("_rows")
+
+
 def latest_row_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Case, sentence, program and court attributes of each spine defendant, the latest row of a key counting.
 
@@ -190,14 +201,14 @@ def status_snapshot_df(spine: DataFrame, defend_stat_in_order: DataFrame) -> Dat
                          *cols)
 
 
-def _clean_judges(judges: DataFrame) -> DataFrame:
-    j = judges.select(*[clean_lookup_value(c).alias(c) for c in judges.columns])
+def _clean_judges(judges: DataFrame, *kept: str) -> DataFrame:
+    j = judges.select(*[clean_lookup_value(c).alias(c) for c in judges.columns if c not in kept], *kept)
     return j.withColumn("judge_name", full_name("firstname", "lastname"))
 
 
-def _clean_types(judge_types: DataFrame) -> DataFrame:
+def _clean_types(judge_types: DataFrame, *kept: str) -> DataFrame:
     return judge_types.select(clean_lookup_value("district").alias("_td"), clean_lookup_value("code").alias("_tc"),
-                              clean_lookup_value("description").alias("judge_type"))
+                              clean_lookup_value("description").alias("judge_type"), *kept)
 
 
 def judge_dimension(judges: DataFrame, judge_types: DataFrame) -> DataFrame:
@@ -211,42 +222,40 @@ def judge_dimension(judges: DataFrame, judge_types: DataFrame) -> DataFrame:
     return j.join(t, cond, "left").drop("_td", "_tc")
 
 
-def check_lookup_keys(court_judge: DataFrame, judges: DataFrame, judge_types: DataFrame) -> None:
-    """Fail when an assignment matches a repeated judge key, or its judge a repeated type key.
+def latest_judges(judges: DataFrame, judge_types: DataFrame) -> DataFrame:
+    """One row per judge key (_jd, _jid) with judge_name and judge_type.
+
+    Both lookups come with their file order; of several rows with one key after trimming, the last counts.
+    """
+    j = _clean_judges(judges, ORDER_COL).select(
+        squish("district").alias("_jd"), F.col("id").alias("_jid"), "judge_name", "type", ORDER_COL)
+    t = _clean_types(judge_types, ORDER_COL).withColumn("_td", squish("_td"))
+    j, t = last_row_per_key(j, ["_jd", "_jid"], ORDER_COL), last_row_per_key(t, ["_td", "_tc"], ORDER_COL)
+    return j.join(t, (j["_jd"] == t["_td"]) & (j["type"] == t["_tc"]), "left").select("_jd", "_jid", "judge_name", "judge_type")
+
+
+def judge_decode_df(court_judge: DataFrame, judges: DataFrame, judge_types: DataFrame) -> DataFrame:
+    """Each assignment with unique_judge_id, judge_name and judge_type (repeats kept).
 
-    Only keys are compared: the assignments are reduced to their distinct
-    (district, judgeid) first, and both lookups have a fixed, small size.
+    The lookups come with their file order.
     """
-    keys = court_judge.select(squish("district").alias("_d"), F.col("judgeid").cast("string").alias("_k")).distinct()
-    j = _clean_judges(judges).select(squish("district").alias("_jd"), F.col("id").alias("_jid"), "type")
-    jn = j.groupBy("_jd", "_jid").agg(F.count(F.lit(1)).alias("_jn"), F.first("type").alias("type"))
-    tn = (_clean_types(judge_types).groupBy(squish("_td").alias("_td"), "_tc")
-          .agg(F.count(F.lit(1)).alias("_tn")))
-    matched = keys.join(jn, (keys["_d"] == jn["_jd"]) & (keys["_k"] == jn["_jid"]))
-    typed = matched.join(tn, (matched["_jd"] == tn["_td"]) & (matched["type"] == tn["_tc"]), "left")
-    bad = typed.agg(F.count_if(F.col("_jn") > 1).alias("judges"), F.count_if(F.col("_tn") > 1).alias("types"))
-    row = bad.collect()[0]
-    if row["judges"]:
-        raise JoinGuardError(f"judge lookup: {row['judges']} assigned judge keys have several rows")
-    if row["types"]:
-        raise JoinGuardError(f"judge type lookup: {row['types']} assigned judges match a type key with several rows")
-
-
-def judge_decode_df(court_judge: DataFrame, judges: DataFrame, judge_types: DataFrame,
-                    strict: bool = True) -> DataFrame:
-    """Each assignment with unique_judge_id, judge_name and judge_type (repeats kept)."""
-    if strict:
-        check_lookup_keys(court_judge, judges, judge_types)
-    dim = judge_dimension(judges, judge_types).select(
-        squish("district").alias("_jd"), F.col("id").alias("_jid"), "judge_name", "judge_type")
+    dim = latest_judges(judges, judge_types)
     cj = court_judge.withColumn("_k", F.col("judgeid").cast("string"))
-    cond = (squish(cj["district"]) == dim["_jd"]) & (cj["_k"] == dim["_jid"])
-    out = cj.join(dim, cond, "left")
+    out = cj.join(dim, (squish(cj["district"]) == dim["_jd"]) & (cj["_k"] == dim["_jid"]), "left")
     return out.select("district", "caseid", "id", "judgeid", "start_date",
                       F.concat("district", F.col("judgeid").cast("string")).alias("unique_judge_id"),
                       "judge_name", "judge_type", *([ORDER_COL] if ORDER_COL in cj.columns else []))
 
 
+def warn_repeated_judges(judges: DataFrame, judge_types: DataFrame) -> None:
+    """Log how many keys of the two small lookups have several rows."""
+    for name, keys in (("judge", _clean_judges(judges).select(squish("district"), "id")),
+                       ("judge type", _clean_types(judge_types).select(squish("_td"), "_tc"))):
+        repeated = keys.groupBy(*keys.columns).count().where("count > 1").count()
+        if repeated:
+            log.warning("%s lookup: %d keys have several rows; the last one counts", name, repeated)
+
+
 def judge_summary_by_key(spine: DataFrame, decoded_in_order: DataFrame) -> DataFrame:
     """One row per defendant key (_d, caseid, id): judge count, ordered names, first judge."""
     mine = _restrict_to_spine(decoded_in_order, spine, "id")
@@ -269,15 +278,18 @@ def judge_summary_df(spine: DataFrame, decoded_in_order: DataFrame) -> DataFrame
 # Queries over the stored tables --------------------------------------------------------------
 
 def case_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return case_attributes_df(load_spine(spark, base_dir), read_table(spark, base_dir, "cases"))
+    return attach_latest(load_spine(spark, base_dir), read_table(spark, base_dir, "cases", with_order=True),
+                         ("district", "id"), case_columns(), "case", extra=["case_id"])
 
 
 def sentence_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sentence_attributes_df(load_spine(spark, base_dir), read_table(spark, base_dir, "sentences"))
+    return attach_latest(load_spine(spark, base_dir), read_table(spark, base_dir, "sentences", with_order=True),
+                         ("district", "caseid", "partid"), sentence_columns(), "sentence")
 
 
 def program_category_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return program_category_attributes_df(load_spine(spark, base_dir), read_table(spark, base_dir, "prog_cats"))
+    return attach_latest(load_spine(spark, base_dir), read_table(spark, base_dir, "prog_cats", with_order=True),
+                         ("district", "caseid", "id"), {"prog_cat": _cleaned("prog_cat")}, "program category")
 
 
 def court_history_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -293,16 +305,22 @@ def status_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
                               read_table(spark, base_dir, "defend_stat", with_order=True))
 
 
+def decoded_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The judge assignments in file order with their judges' names and types."""
+    court_judge, judges, judge_types = (read_table(spark, base_dir, t, with_order=True) for t in ("court_judge", "judges", "judge_types"))
+    return judge_decode_df(court_judge, judges, judge_types)
+
+
 def judge_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    decoded = judge_decode_df(read_table(spark, base_dir, "court_judge"), read_table(spark, base_dir, "judges"),
-                              read_table(spark, base_dir, "judge_types"))
+    warn_repeated_judges(read_table(spark, base_dir, "judges"), read_table(spark, base_dir, "judge_types"))
+    decoded = cut_lineage(decoded_assignments(spark, base_dir).drop(ORDER_COL), "judge-assignments")
+    if decoded.count() != read_table(spark, base_dir, "court_judge").count():
+        raise JoinGuardError("judge lookup: the joins changed the number of assignments")
     return decoded
 
 
 def judge_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    decoded = judge_decode_df(read_table(spark, base_dir, "court_judge", with_order=True),
-                              read_table(spark, base_dir, "judges"), read_table(spark, base_dir, "judge_types"))
-    return judge_summary_df(load_spine(spark, base_dir), decoded)
+    return judge_summary_df(load_spine(spark, base_dir), decoded_assignments(spark, base_dir))
 
 
 def judge_lookup_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -340,8 +358,6 @@ COURT_HISTORY_ATTRIBUTES_SQL = _attach_sql("court_hist", "id", {
     "disposition": ("disposition", "s"), "disp_reason1": ("disp_reason1", "s"),
     "disp_reason2": ("disp_reason2", "s"), "disp_reason3": ("disp_reason3", "s"), "disp_date": ("disp_date", "d")})
 
-PROGRAM_CATEGORY_ATTRIBUTES_SQL = _attach_sql("prog_cats", "id", {"prog_cat": ("prog_cat", "s")})
-
 JUDGE_LOOKUP_REPORT_SQL = """
 WITH j AS (SELECT CASE WHEN trim(district) IN ('', 'NA') THEN NULL ELSE trim(district) END AS district,
                   CASE WHEN trim(id) IN ('', 'NA') THEN NULL ELSE trim(id) END AS id,

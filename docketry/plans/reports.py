@@ -12,7 +12,7 @@ from docketry.functions.clean import clean_lookup_value, normalize_missing, squi
 from docketry.operators.aggregate import duplicate_keys
 from docketry.operators.history import dated_order, first_last_snapshot
 from docketry.operators.joins import harmonize_keys, key_audit
-from docketry.plans.attributes import _restrict_to_spine, judge_decode_df
+from docketry.plans.attributes import _restrict_to_spine, decoded_assignments
 from docketry.plans.cohort import with_statute
 from docketry.plans.spine import CUTOFF, load_spine, spine_plan
 from docketry.sources.tables import ORDER_COL, read_table
@@ -76,11 +76,10 @@ def custody_location_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_defendants"))
 
 
-def judge_caseload(spark: SparkSession, base_dir: str, strict: bool = True) -> DataFrame:
+def judge_caseload(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judges ranked (dense, within district) by distinct cohort defendants assigned to them."""
     spine = spine_plan(spark, base_dir)
-    decoded = judge_decode_df(read_table(spark, base_dir, "court_judge"), read_table(spark, base_dir, "judges"),
-                              read_table(spark, base_dir, "judge_types"), strict)
+    decoded = decoded_assignments(spark, base_dir)
     mine = _restrict_to_spine(decoded.filter(F.col("judgeid").isNotNull()), _defendants(spine), "id")
     per_judge = mine.groupBy("unique_judge_id").agg(
         F.first("district").alias("district"), F.max("judge_name").alias("judge_name"),

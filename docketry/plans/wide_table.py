@@ -2,8 +2,7 @@
 
 Duplicate policy.  The release repeats some rows of tables that should hold
 one row per key (a case re-exported with a changed status, repeated lookup
-rows).  The strict per-table jobs stop on such keys; the wide table instead
-keeps, for every key of a one-row-per-key table, its last row in file order
+rows).  The wide table keeps, for every key of a one-row-per-key table, its last row in file order
 (the latest export of the record), so that one stale duplicate does not stop
 the monthly build.  Every join is still audited and must neither lose the
 spine nor add rows.
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.clean import normalize_missing, squish
 from docketry.operators import quality as Q
-from docketry.operators.aggregate import last_row_per_key, missing_profile
+from docketry.operators.aggregate import missing_profile
 from docketry.operators.joins import JoinAudit, check_audit
 from docketry.operators.redact import REDACTION_POLICY, redact_columns
 from docketry.plans.attributes import (
@@ -29,7 +28,7 @@ from docketry.plans.attributes import (
 from docketry.plans.cohort import CASE_KEYS, select_cohort_df
 from docketry.plans.spine import SPINE_COLUMNS, spine_df, spine_report
 from docketry.session import cut_lineage, new_run_dir, output_root
-from docketry.sources.tables import ORDER_COL, read_table
+from docketry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -110,12 +109,7 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
         wide = _join_keys(wide, right, 2)
     for _, right in participant_level:
         wide = _join_keys(wide, right, 3)
-    judges = last_row_per_key(table("judges")
-                              .withColumn("_jid", F.trim("id")), ["district", "_jid"], ORDER_COL).drop("_jid")
-    types = last_row_per_key(table("judge_types")
-                             .withColumn("_tc", F.trim("code")), ["district", "_tc"], ORDER_COL).drop("_tc")
-    decoded = judge_decode_df(table("court_judge"),
-                              judges.drop(ORDER_COL), types.drop(ORDER_COL), strict=False)
+    decoded = judge_decode_df(table("court_judge"), table("judges"), table("judge_types"))
     summaries = [
         (charge_summary_by_key(spine, charges), "id", CHARGE_COLS),
         (status_snapshot_by_key(spine, table("defend_stat")),

@@ -40,8 +40,6 @@ def test_query_matches_sql(spark, request, folder, name, query, sql):
 
 GUARDED = [
     ("court_history_attributes", attributes.court_history_attributes, attributes.COURT_HISTORY_ATTRIBUTES_SQL),
-    ("program_category_attributes", attributes.program_category_attributes,
-     attributes.PROGRAM_CATEGORY_ATTRIBUTES_SQL),
 ]
 
 
