@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.clean import normalize_missing, squish
+from docketry.functions.clean import clean_strings, normalize_missing, squish
 from docketry.operators import quality as Q
 from docketry.operators.aggregate import missing_profile
 from docketry.operators.joins import JoinAudit, check_audit
@@ -175,6 +175,39 @@ def build_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return wide
 
 
+NONE_MISSING = ("participant_id", "case_id", "district", "sys_init_date", "participant_type", "case_status", "lead_charge", "branch")
+MAY_BE_MISSING = ("agency", "role", "n_participants", "offense_to", "charges_list", "pent_prov", "disp_reason2", "disp_reason3")
+
+
+def audit_columns(table: DataFrame) -> DataFrame:
+    """Type, missing share and missing-value rule of each column, from one pass over the table.
+
+    An empty table has no missing shares, and its rules hold.
+    """
+    table = clean_strings(table)
+    counts = table.agg(F.count("*").alias("_n"), *[F.count_if(F.col(c).isNull()).alias(c) for c in table.columns])
+    rows = []
+    for name, kind in table.dtypes:
+        rule = "none missing" if name in NONE_MISSING else None if name in MAY_BE_MISSING else "not all missing"
+        holds = {"none missing": F.col(name) == 0, "not all missing": (F.col(name) < F.col("_n")) | (F.col("_n") == 0)}
+        rows.append(F.struct(
+            F.lit(name).alias("col_name"), F.lit(kind).alias("col_type"),
+            F.lit(kind == "date" if name in DATE_COLUMNS else None).cast("boolean").alias("type_ok"),
+            F.when(F.col("_n") > 0, F.col(name) * 100.0 / F.col("_n")).alias("percent_missing"), F.lit(rule).cast("string").alias("rule"),
+            holds.get(rule, F.lit(None)).cast("boolean").alias("rule_ok")))
+    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def audit_defendant_table(spark: SparkSession, base_dir: str, stop: bool = False) -> DataFrame:
+    """Audit the defendant table before it is published; with ``stop``, failed columns stop the job."""
+    report = audit_columns(build_wide_table(spark, base_dir))
+    if stop:
+        failed = [r.col_name for r in report.where("NOT type_ok OR NOT rule_ok").collect()]
+        if failed:
+            raise ValueError(f"defendant table: columns that fail the audit: {', '.join(failed)}")
+    return report
+
+
 def wide_table_missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     wide, _ = build_wide_table_df(spark, base_dir)
     return missing_profile(wide)
