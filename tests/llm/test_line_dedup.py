@@ -50,3 +50,15 @@ def test_odd_rows(spark):
     assert got[0][0] is None and got[4][0] == "" and got[5][0] == long_line
     same = spark.createDataFrame([(None, "a b c d e f", None, None)] * 2 + [(1, "a b c d e f", None, 2)], SCHEMA)
     assert sorted(r.dropped_lines for r in drop_repeated_lines(same).collect()) == [0, 0, 1]
+
+
+def test_lines_that_share_a_passage_with_many_others(spark):
+    """Made-up words: a common passage after different beginnings, of which one comes twice with a changed word."""
+    word = random.Random(5)
+    passage = " ".join(f"passage{k}" for k in range(30))
+    starts = [[f"start{word.randrange(10 ** 6)}" for _ in range(20)] for _ in range(40)]
+    changed = [*starts[7][:4], "another", *starts[7][5:]]
+    lines = [" ".join([*start, passage]) for start in [["only"], ["only"], *starts, changed]]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    dropped = {r.doc_id for r in drop_repeated_lines(docs).where("dropped_lines > 0").collect()}
+    assert dropped == {1, len(lines) - 1}
