@@ -127,7 +127,10 @@ class Model:
 
 
 def _looked_up(rows: pa.Table, answers: pa.Table, start_count: int) -> tuple:
-    """Counts of each token, of its pair and of its predecessor, for the texts of a block."""
+    """Counts of each token, of its pair and of its predecessor, for the texts of a block.
+
+    The answers are in the order of the block's distinct words, so ``rows`` has to be the whole block.
+    """
     tokens, counts = tokens_of(_texts(rows))
     answers = answers.sort_by("shelf")
     out = []
@@ -167,10 +170,10 @@ def score_corpus(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     model, answers = Model(tokens, distinct), answers.drop("tokens", "distinct")
 
     def summarise(mine: pa.Table, totals: pa.Table) -> pa.Table:
-        """Deleted estimates of the tokens, on a grid about 7 % wide."""
-        if not len(mine):
-            return pa.table({"cell": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-        counts, word, pair, before = _looked_up(mine, totals, learned)
+        """Deleted estimates of the tuning texts' tokens, on a grid about 7 % wide."""
+        counts, *seen = _looked_up(mine, totals, learned)
+        tuning = np.repeat(mine.column("tuning").to_numpy(), counts)
+        word, pair, before = (x[tuning] for x in seen)
         values = model.estimates(word, pair, before, 1)[:, :2]
         grid = np.where(values > 0, np.round(np.log2(np.maximum(values, 1e-30)) * 10), -10_000).astype(np.int64)
         cells, n = np.unique((_context(before - 1) * 20_000 + grid[:, 0] + 10_000) * 20_000 + grid[:, 1] + 10_000, return_counts=True)
@@ -186,7 +189,7 @@ def score_corpus(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                          pa.array(np.full(len(counts), tokens)), pa.array(base), pa.array(mixed)], names)
 
     if learned:
-        tuning = texts.where(~F.col("held_out") & (F.pmod(F.xxhash64("id"), F.lit(TUNING_OUT_OF)) == 0))
+        tuning = texts.withColumn("tuning", ~F.col("held_out") & (F.pmod(F.xxhash64("id"), F.lit(TUNING_OUT_OF)) == 0))
         cells = (tuning.groupBy("block").cogroup(answers.groupBy("block"))
                  .applyInArrow(summarise, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
         cell = cells["cell"].to_numpy()

@@ -1,9 +1,14 @@
 import math
+import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
+
 from docketry.llm import language_model
-from docketry.llm.language_model import score_corpus
+from docketry.llm.language_model import CONTEXT_CLASSES, TUNING_OUT_OF, Model, score_corpus
 
 
 def words(text):
@@ -27,6 +32,38 @@ def test_counts_and_base_scores_match_plain_counting(spark, monkeypatch):
         assert r.score < 0
 
 
+def test_scores_match_a_model_tuned_on_plain_counts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_CHARACTERS", 20_000)
+    rng = random.Random(8)
+    texts = []
+    for _ in range(600):
+        text = [rng.randrange(300)]
+        while len(text) < 40:  # most words have a usual successor
+            text.append((text[-1] * 7 + 1) % 300 if rng.random() < 0.7 else int(300 * rng.random() ** 3))
+        texts.append(" ".join(f"w{k}" for k in text))
+    docs = spark.createDataFrame([(k, t, False) for k, t in enumerate(texts)], "doc_id long, text string, held boolean")
+    tuning = {r.doc_id for r in docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(TUNING_OUT_OF)) == 0).collect()}
+    counts = Counter(w for t in texts for w in words(t))
+    pairs = Counter(p for t in texts for p in zip(["start", *words(t)], words(t), strict=False))
+    model = Model(sum(counts.values()), len(counts))
+
+    def seen(text):
+        mine = words(text)
+        before = np.array([len(texts), *[counts[w] for w in mine[:-1]]])
+        return np.array([counts[w] for w in mine]), np.array([pairs[p] for p in zip(["start", *mine], mine, strict=False)]), before
+
+    def context(before):
+        return np.minimum(np.log2(before + 1).astype(int), CONTEXT_CLASSES - 1)
+
+    word, pair, before = (np.concatenate(x) for x in zip(*[seen(texts[k]) for k in sorted(tuning)], strict=True))
+    values = model.estimates(word, pair, before, 1)
+    model.learn(pd.DataFrame({"context": context(before - 1), "after": values[:, 0], "alone": values[:, 1], "n": 1}))
+    for r in score_corpus(docs, held="held").collect():
+        word, pair, before = seen(texts[r.doc_id])
+        score = np.log10((model.estimates(word, pair, before) * model.weights[context(before)]).sum(1)).sum()
+        assert math.isclose(r.score, score, rel_tol=0.003)
+
+
 def test_the_model_predicts_unseen_texts_better_than_single_words(spark, data_root):
     rows = language_model.score_documents(spark, str(data_root / "sf0.1")).where("held_out").toPandas()
     assert rows["score"].sum() > 0.97 * rows["base_score"].sum()
