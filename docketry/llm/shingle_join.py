@@ -245,19 +245,20 @@ def _links_between_members(texts: DataFrame, members: DataFrame, led: DataFrame,
     """Links between sets that share a list but are not yet in one group.
 
     Lists within one group need no more answers.  In the others, only sets outside the
-    leader's group are compared with the rest, in blocks of bounded size; a long list
-    becomes many pairs of blocks.
+    leader's group are compared with the leader and the rest, in blocks of bounded size; a
+    long list becomes many pairs of blocks.
     """
     of = groups.select(F.col("node").alias("name"), F.col("component").alias("part"))
     of_leader = groups.select(F.col("node").alias("leader"), F.col("component").alias("leader_part"))
     placed = (led.select("name", "leader").join(of, "name", "left").join(of_leader, "leader", "left")
               .select("leader", "name", F.coalesce("part", "name").alias("part"), F.coalesce("leader_part", "leader").alias("leader_part")))
-    split = placed.groupBy("leader").agg(F.min("part").alias("low"), F.max("part").alias("high"),
-                                         F.max(F.col("part") != F.col("leader_part")).alias("open"))
-    placed = cut_lineage(placed.join(split.where("open AND low != high"), "leader", "left_semi"), "shingle-open-lists")
+    split = placed.where("part != leader_part").select("leader").distinct()
+    placed = cut_lineage(placed.join(split, "leader", "left_semi"), "shingle-open-lists")
     rows = (_differences(texts, members, placed.select("name", "leader"), words).distinct()
-            .join(placed.withColumn("outside", F.col("part") != F.col("leader_part")), ["leader", "name"])
-            .select("leader", "name", "n", "differs", "part", "outside"))
+            .join(placed.withColumn("outside", F.col("part") != F.col("leader_part")), ["leader", "name"]))
+    leaders = rows.groupBy("leader").agg(F.min("leader_n").alias("n"), F.min("leader_part").alias("part")).select(
+        "leader", F.col("leader").alias("name"), "n", F.array().cast("array<long>").alias("differs"), "part", F.lit(False).alias("outside"))
+    rows = rows.select("leader", "name", "n", "differs", "part", "outside").unionByName(leaders)
     counts = placed.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     rows = rows.join(counts, "leader").withColumn("block", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)

@@ -53,6 +53,25 @@ def test_components_match_a_comparison_of_all_pairs(spark):
     assert len({c for _, c in got.values()}) < len(rows) - 50
 
 
+def test_copies_with_appended_text_join_their_groups(spark):
+    """Texts made up for the test: each with a copy that goes on for longer and a copy with changed words."""
+    rng = random.Random(3)
+    texts = []
+    for group in range(150):
+        size = rng.randrange(80, 300)
+        base = [f"w{group}-{rng.randrange(2000)}" for _ in range(size)]
+        changed = list(base)
+        for k in rng.sample(range(size), 1 + size // 150):
+            changed[k] = f"c{k}"
+        longer = base + [f"a{group}-{k}" for k in range(int(size * rng.uniform(0.10, 0.15)))]
+        texts += [" ".join(x) for x in (base, changed, longer)]
+    rows = list(enumerate(texts))
+    got = {r.doc_id: (r.n_shingles, r.component_id)
+           for r in shingle_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    wanted = brute_force(rows)
+    assert {i: (got[i], wanted[i]) for i in wanted if got[i] != wanted[i]} == {}
+
+
 def test_links_between_members_without_their_leader(spark, monkeypatch):
     monkeypatch.setattr("docketry.llm.shingle_join.BLOCK_SETS", 7)
     rng = random.Random(1)
