@@ -26,6 +26,7 @@ from docketry.session import cut_lineage
 
 SHINGLE_WORDS = 4
 PERCENT = 85
+STAGE_WORDS, STAGE_PERCENT = 5, 80
 CLASS_RATIO = 1.3
 BLOCK_SETS = 2000
 
@@ -296,8 +297,9 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_one_of_each_component(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each component, and all that have no id.
 
+    Documents link here when they share 80 percent of their shingles of five words.
     Of rows that repeat an id, all stay or go together.
     """
-    groups = shingle_components(docs)
+    groups = shingle_components(docs, words=STAGE_WORDS, percent=STAGE_PERCENT)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

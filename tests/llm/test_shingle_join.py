@@ -1,7 +1,7 @@
 import random
 import re
 
-from docketry.llm.shingle_join import shingle_components
+from docketry.llm.shingle_join import keep_one_of_each_component, shingle_components
 
 
 def brute_force(rows, words=4, percent=85):
@@ -94,3 +94,13 @@ def test_empty_table_and_repeated_or_null_ids(spark):
     got = sorted(map(str, shingle_components(spark.createDataFrame(rows, schema)).collect()))
     assert got == sorted(f"Row(doc_id={i}, n_shingles={n}, component_id={c})"
                          for i, n, c in [(4, 2, 4), (4, 2, 4), (None, 2, 4), (3, 0, 3), (None, 0, None)])
+
+
+def test_one_document_of_each_component_stays(spark):
+    """Texts made up for the test, among them copies with a fifth of text appended."""
+    rows = made_up_texts()
+    for k in range(20):
+        base = [f"t{k}-{n}" for n in range(100)]
+        rows += [(len(rows), " ".join(base)), (len(rows) + 1, " ".join(base + [f"more{k}-{n}" for n in range(20)]))]
+    kept = keep_one_of_each_component(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, (_, top) in sorted(brute_force(rows, 5, 80).items()) if i == top]
