@@ -1,6 +1,7 @@
 """Credentials in texts, told from harmless numbers and names by a random forest.
 
-A candidate is a run of at least eight letters, digits and ``+/_-`` with a digit among them.
+A candidate is a run of at least eight letters, digits and ``+/_-`` with a digit among them,
+anything that looks like an issued credential, and whatever is assigned to a credential word.
 The forest looks at its length and mix of characters, how usual its letter transitions are,
 how much of it the corpus's frequent words cover, and what stands before it.  It learns from
 labelled findings.  Where nobody has labelled any, ``known_findings`` labels those whose form
@@ -23,34 +24,50 @@ from docketry.llm.line_dedup import document_key
 from docketry.llm.trees import Node, tree_value, trees_of
 from docketry.session import cut_lineage
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{8,}"
+CONTEXT = 32
+# The text before a place, as a group of its own.
+BEFORE = rf"(?<=((?s:.){{{CONTEXT}}}|\A(?s:.){{0,{CONTEXT - 1}}}))"
 # How issued credentials begin or look: cloud access keys, code-host, payment, chat and web tokens.
-ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_\w{20,}|[sr]k_(live|test)_\w{10,}|xox[abprs]-[\w-]{10,}|AIza[\w-]{30,}|eyJ[\w-]{10,})$"
+ISSUED_FORMS = r"AKIA[0-9A-Z]{16}|gh[pousr]_\w{20,}|[sr]k_(?:live|test)_\w{10,}|xox[abprs]-[\w-]{10,}|AIza[\w-]{30,}|eyJ[\w-]{10,}"
+ISSUED = f"^({ISSUED_FORMS})$"
+# A name that ends in a credential word, as in db_password or apiKey, and the sign before its value.
+ASSIGNED = (r"(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth|credential|login|bearer)s?[0-9]*(?:[_-]\w{1,20})?"
+            r"[\"']?[ \t]{0,4}(?:=>|:=|[=:])[ \t]{0,4}")
+# Each has two groups: the text before a candidate and the candidate.
+CANDIDATES = (
+    rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Za-z0-9+/_-]{{8}}){BEFORE}([A-Za-z0-9+/_-]{{8,}})",
+    rf"(?<![A-Za-z0-9+/_-])(?={ISSUED_FORMS}){BEFORE}({ISSUED_FORMS})(?![A-Za-z0-9+/_-])",
+    rf"{ASSIGNED}\"{BEFORE}([^\"\n]+)(?=\")",
+    rf"{ASSIGNED}'{BEFORE}([^'\n]+)(?=')",
+    rf"{ASSIGNED}(?![\"']){BEFORE}(\S*[^\s.,;)\"'])",
+)
 CREDENTIAL_WORDS = r"(?i)(pass|pwd|secret|token|key|auth|credential|login|bearer)"
 NUMBER_WORDS = r"(?i)(card|phone|tel|fax|iban|account|order|invoice|isbn|id|no\.?|number|date)\W*$"
 FEATURES = ("length", "digits", "upper", "runs", "distinct", "transitions", "covered", "path", "credential_word", "number_word", "assigned")
-CONTEXT = 32
 DICTIONARY_WORDS = 2000
 TRAINING_ROWS = 20_000
 TREES = 20
 DEPTH = 5
 SECRET_SCORE = 0.5
 MASK = "[SECRET]"
+SHORT = 8
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
 def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(document, id, value, start, before) of every distinct candidate of every text."""
+    """(document, id, value, start, before) of every candidate of every text, once for each text before it."""
     text = F.col(text_column).cast("string")
 
-    def placed(value):
-        start = F.instr(text, value)
-        return F.struct(value.alias("value"), start.alias("start"),
-                        F.substring(text, F.greatest(start - CONTEXT, F.lit(1)), F.least(start - 1, F.lit(CONTEXT))).alias("before"))
+    def matches(pattern):
+        before, value = (F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) for group in (1, 2))
+        both = F.arrays_zip(before.alias("before"), value.alias("value"))
+        return F.when(text.rlike(pattern), both).otherwise(F.array().cast("array<struct<before:string,value:string>>"))
 
-    found = F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))), placed)
-    return (docs.select(document_key(F.col(id_column), text).alias("document"), F.col(id_column).alias("id"), found.alias("found"))
-            .select("document", "id", F.inline("found")))
+    found = F.array_distinct(F.concat(*map(matches, CANDIDATES)))
+    places = docs.select(document_key(F.col(id_column), text).alias("document"), F.col(id_column).alias("id"), text.alias("text"),
+                         F.explode(found).alias("found")).select("document", "id", "text", "found.value", "found.before")
+    start = F.instr("text", F.concat("before", "value")) + F.length("before")
+    return places.select("document", "id", "value", start.alias("start"), "before")
 
 
 def frequent_words(docs: DataFrame, text_column: str = "text", words: int = DICTIONARY_WORDS) -> dict[str, int]:
@@ -79,8 +96,8 @@ def with_features(found: DataFrame, words: dict[str, int]) -> DataFrame:
     def number(k):
         return F.instr(F.lit(LETTERS), F.substring(letters, k, F.lit(1)))
 
-    transitions = F.aggregate(F.sequence(F.lit(1), size - 1), F.lit(0.0),
-                              lambda s, k: s + F.element_at(scores, number(k) * 27 + number(k + 1) + 1)) / (size - 1)
+    transitions = F.aggregate(F.slice(F.sequence(F.lit(1), size), 1, size - 1), F.lit(0.0),
+                              lambda s, k: s + F.element_at(scores, number(k) * 27 + number(k + 1) + 1)) / F.greatest(size - 1, F.lit(1))
     known = F.filter(F.regexp_extract_all(letters, F.lit("[a-z]{3,}"), F.lit(0)), lambda w: F.array_contains(F.array(*map(F.lit, words or [""])), w))
     columns = {
         "length": size, "digits": F.length(F.regexp_replace(value, "[^0-9]", "")) / size,
@@ -96,11 +113,13 @@ def with_features(found: DataFrame, words: dict[str, int]) -> DataFrame:
 def known_findings(found: DataFrame) -> DataFrame:
     """Label the candidates about which there is no doubt, and leave out all others.
 
-    1: issued credentials, and mixed values assigned to a credential word; 0: plain numbers
-    and values that frequent words mostly cover.
+    1: issued credentials, and values of some length that mix digits with other characters and
+    are assigned to a credential word; 0: plain numbers, values that frequent words mostly
+    cover, and those of up to three characters.
     """
-    sure = F.col("value").rlike(ISSUED) | ((F.col("credential_word") > 0) & (F.col("assigned") > 0) & (F.col("digits") < 1))
-    plain = (F.col("digits") == 1) | (F.col("covered") > 0.6)
+    mixed = (F.col("digits") > 0) & (F.col("digits") < 1) & (F.col("length") >= SHORT)
+    sure = F.col("value").rlike(ISSUED) | ((F.col("credential_word") > 0) & (F.col("assigned") > 0) & mixed)
+    plain = (F.col("digits") == 1) | (F.col("covered") > 0.6) | (F.col("length") < 4)
     return found.withColumn("label", F.when(sure, 1.0).when(plain, 0.0)).where("label IS NOT NULL")
 
 
@@ -132,22 +151,33 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_column:
     """Every candidate of every text with its place, score and verdict.
 
     Returns (document, id, value, start, length, score, is_secret); a value that a text
-    repeats is one row, with the place of its first occurrence.  ``labelled`` has the columns
+    repeats is one row, with the place of its first occurrence as a candidate and the highest
+    score of all.  ``labelled`` has the columns
     value, before, document and label.  NULL and empty texts have no candidates.
     """
     words = frequent_words(docs, text_column)
     found = cut_lineage(with_features(candidates(docs, id_column, text_column), words), "secret-candidates")
     forest = fit_forest(known_findings(found) if labelled is None else with_features(labelled, words))
-    return (found.withColumn("score", forest.score())
+    scored = found.withColumn("score", forest.score()).groupBy("document", "value").agg(
+        F.min("id").alias("id"), F.min("start").alias("start"), F.max("score").alias("score"))
+    return (scored
             .select("document", "id", "value", "start", F.length("value").alias("length"), "score", (F.col("score") >= SECRET_SCORE).alias("is_secret")))
 
 
 def mask_secrets(docs: DataFrame, findings: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Put ``MASK`` in the place of every occurrence of each text's secrets; all else stays as it is."""
+    """Put ``MASK`` in the place of every occurrence of each text's secrets; all else stays as it is.
+
+    A secret of fewer than ``SHORT`` characters is left where it is only a part of a longer word.
+    """
     text = F.col(text_column).cast("string")
     values = findings.where("is_secret").groupBy(F.col("document").alias("_document")).agg(F.collect_set("value").alias("_secrets"))
     longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(longest_first, text, lambda t, value: F.replace(t, value, F.lit(MASK)))
+
+    def mask(t, value):
+        word = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), F.regexp_replace(value, r"([^\p{L}\p{N}])", r"\\$1"), F.lit(r"(?![\p{L}\p{N}])"))
+        return F.when(F.length(value) < SHORT, F.regexp_replace(t, word, F.lit(MASK))).otherwise(F.replace(t, value, F.lit(MASK)))
+
+    masked = F.aggregate(longest_first, text, mask)
     return (docs.withColumn("_document", document_key(F.col(id_column), text)).join(values, "_document", "left")
             .withColumn(text_column, F.when(F.col("_secrets").isNull(), text).otherwise(masked)).drop("_document", "_secrets"))
 

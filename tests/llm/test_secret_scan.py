@@ -46,6 +46,19 @@ def test_credentials_are_found_and_masked_and_numbers_stay(spark):
         assert r.value == "x"
 
 
+def test_passwords_of_any_characters_and_repeated_values(spark):
+    """Credentials made up for the test: without digits, with punctuation, and first seen in a plain list."""
+    rows, _ = made_up_docs()
+    issued, listed = "AKIA" + "QWERTZUIOPASDFGH", "Zk4vTq9xLw2m"
+    odd = {1000: ('db_password = "P@ss!w0rd#"', "P@ss!w0rd#"), 1001: ("password: Xq!vRt#zKp", "Xq!vRt#zKp"), 1002: (f"see {issued} there", issued),
+           1003: (f"parts {listed} and more of the letters about the weather, then password = {listed}", listed)}
+    docs = spark.createDataFrame([*rows, *[(k, text, "x", 1) for k, (text, _) in odd.items()]], SCHEMA)
+    findings = scan_secrets(docs)
+    assert {(r.id, r.value) for r in findings.where("is_secret AND id >= 1000").collect()} == {(k, value) for k, (_, value) in odd.items()}
+    masked = {r.doc_id: r.text for r in mask_secrets(docs, findings).where("doc_id >= 1000").collect()}
+    assert masked == {k: text.replace(value, "[SECRET]") for k, (text, value) in odd.items()}
+
+
 def test_given_labels_decide(spark):
     rows, _ = made_up_docs()
     labelled = spark.createDataFrame([("A1" * 10, "key ", k, float(k % 2)) for k in range(4)], "value string, before string, document long, label double")
