@@ -5,12 +5,11 @@ blocks, and every pair of blocks is a key: by the pigeonhole principle two hashe
 in at most three bits share a key, and most of those that differ in a few more do as well.
 Two more keys are the line's first and its last words, about a third of it each, of which a
 single change leaves one as it was.
-Lines that share a key and are at most ``HASH_BITS_APART`` bits apart are compared by edit
-distance in words.  Of each connected group of lines, the first occurrence stays.
-
-Lines are first compared with the most frequent line under their key only, which joins large groups
-of near copies without forming all their pairs; then lines under one key that are still in
-different groups are compared with each other if they share one of their rarest words there.
+Lines are first compared, by edit distance in words, with the most frequent line under their key if
+that is at most ``HASH_BITS_APART`` bits away.  This joins large groups of near copies without forming
+all their pairs, but finds only some of the similar lines.  Then all lines that are still in different
+groups are compared if they share one of their rarest words, which every two similar lines do.
+Of each connected group of lines, the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -54,7 +53,7 @@ def line_hashes(distinct: DataFrame) -> DataFrame:
     """(name, copies, code, ends): the SimHash of each distinct line's words of four letters and more.
 
     The short words that all lines share would make all hashes alike.  Lines without longer
-    words have no hash and are only compared exactly.  A word counts once.
+    words have no hash.  A word counts once.
     Four of the 64 counters share a long.  A line with more words than a counter holds is
     hashed on a share of its words, chosen by their own hash.
     """
@@ -105,24 +104,22 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(F.call_function("levenshtein", F.col("line"), F.col("other_line"), most) >= 0).select("name", "other")
 
 
-def rare_words(placed: DataFrame, texts: DataFrame) -> DataFrame:
-    """The words by which each line can have a partner under a key, with their place in the line's order.
+def rare_words(placed: DataFrame) -> DataFrame:
+    """The words by which each line can have a partner, with their place in the line's order.
 
     Similar lines differ in at most a quarter of the shorter one's words.  So they share one of
     that many words and one more, taken from each line in any fixed order.  Taking those first that
-    the fewest lines under the key have leaves out a passage that all of them share.
-    Returns (key, word, place, name, code, part, size, different), the last two being the line's words
-    and its different words.
+    the fewest lines have leaves out a passage that many of them share.
+    ``placed`` has the columns name, part and line.  Returns (word, place, name, part, size,
+    different), the last two being the line's words and its different words.
     """
-    several = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("key")
     words = F.array_distinct(F.filter(F.split("line", ""), lambda word: word != ""))
-    lines = (placed.join(several, "key", "left_semi").join(texts, "name")
-             .select("key", "name", "code", "part", F.length("line").alias("size"), words.alias("words")).withColumn("different", F.size("words")))
-    line = ["key", "name", "code", "part", "size", "different"]
-    each = cut_lineage(lines, "line-words").select(*line, F.explode("words").alias("word"))
-    counts = each.groupBy("key", "word").agg(F.count("*").alias("lines")).where("lines > 1")
+    lines = placed.select("name", "part", F.length("line").alias("size"), words.alias("words")).withColumn("different", F.size("words"))
+    line = ["name", "part", "size", "different"]
+    each = cut_lineage(lines.select(*line, F.explode("words").alias("word")), "line-words")
+    counts = each.groupBy("word").agg(F.count("*").alias("lines")).where("lines > 1")
     # Words that no other line has come first in the order but find no partner.
-    shared = each.join(counts, ["key", "word"]).groupBy(*line).agg(F.array_sort(F.collect_list(F.struct("lines", "word"))).alias("words"))
+    shared = each.join(counts, "word").groupBy(*line).agg(F.array_sort(F.collect_list(F.struct("lines", "word"))).alias("words"))
     ranked = shared.select(*line, (F.col("different") - F.size("words")).alias("alone"), F.posexplode("words").alias("place", "word"))
     return (ranked.select(*line, (F.col("alone") + F.col("place")).alias("place"), F.col("word.word").alias("word"))
             .where(F.col("place") <= F.floor(F.col("size") * (1 / SIMILARITY - 1) + 1e-9)))
@@ -153,15 +150,13 @@ def line_groups(lines: DataFrame) -> DataFrame:
     distinct = lines.groupBy("name").agg(F.min("line").alias("line"), F.count("*").alias("copies"))
     codes = cut_lineage(line_hashes(distinct), "line-hashes")
     lists = cut_lineage(shared_keys(codes), "line-keys")
-    texts = lines.select("name", "line").join(lists.select("name").distinct(), "name", "left_semi").groupBy("name").agg(F.min("line").alias("line"))
-    texts = cut_lineage(texts.select("name", word_string(F.col("line")).alias("line")), "compared-lines")
+    texts = cut_lineage(distinct.select("name", word_string(F.col("line")).alias("line")), "compared-lines")
     led = cut_lineage(lists.where("name != other").where(_near("code", "other_code")).select("name", "other").distinct(), "line-pairs")
     parts = connected_components(similar_pairs(led, texts)).select(F.col("node").alias("name"), F.col("component").alias("part"))
-    placed = cut_lineage(lists.join(parts, "name", "left").select("key", "name", "code", F.coalesce("part", "name").alias("part")), "line-parts")
-    words = cut_lineage(rare_words(placed, texts), "rare-words")
-    others = words.select("key", "word", *[F.col(c).alias(f"other_{c}") for c in ("place", "name", "code", "part", "size", "different")])
-    apart = (words.join(others, (words["key"] == others["key"]) & (words["word"] == others["word"])
-                        & (F.col("part") < F.col("other_part")) & may_be_similar() & _near("code", "other_code"))
+    placed = texts.join(parts, "name", "left").select("name", "line", F.coalesce("part", "name").alias("part"))
+    words = cut_lineage(rare_words(placed), "rare-words")
+    others = words.select("word", *[F.col(c).alias(f"other_{c}") for c in ("place", "name", "part", "size", "different")])
+    apart = (words.join(others, (words["word"] == others["word"]) & (F.col("part") < F.col("other_part")) & may_be_similar())
              .select("name", F.col("other_name").alias("other"), "part", "other_part").distinct())
     apart = cut_lineage(apart.join(led, ["name", "other"], "left_anti"), "line-pairs")
     more = similar_pairs(apart.select("name", "other"), texts).join(apart, ["name", "other"]).select("part", "other_part")

@@ -62,3 +62,20 @@ def test_lines_that_share_a_passage_with_many_others(spark):
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     dropped = {r.doc_id for r in drop_repeated_lines(docs).where("dropped_lines > 0").collect()}
     assert dropped == {1, len(lines) - 1}
+
+
+def test_lines_with_several_changed_words_are_found(spark):
+    """Made-up lines of several lengths, each with a copy in which up to one word in five is changed."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(3, 10))) for _ in range(3000)]
+    lines, copies = [], []
+    for size in (5, 7, 25, 60, 150):
+        for changes in (size // 10, size // 5):
+            for _ in range(20):
+                line = rng.choices(words, k=size)
+                lines.append(" ".join(line))
+                for k in rng.sample(range(size), max(1, changes)):
+                    line[k] = f"changed{rng.randrange(10 ** 6)}"
+                copies.append(" ".join(line))
+    got = run(spark, lines + copies)
+    assert [got[k][1] for k in range(len(got))] == [0] * len(lines) + [1] * len(copies)
