@@ -1,9 +1,13 @@
 """Number of unigram tokens of whole texts, without making the tokens.
 
 An Aho-Corasick automaton lists every vocabulary piece that ends at a position, and a Viterbi
-pass keeps the best score and its number of pieces.  As in the tokenizer itself, the earliest
+pass keeps the best score and its number of pieces.  As in a unigram tokenizer, the earliest
 start wins among equal scores, and an unknown character costs ten more than the worst piece
 and counts as its bytes.
+
+The default vocabulary file is a byte-pair model, of which only the pieces and their scores are
+used.  So the counts are not those of the file's own tokenizer, which merges pairs: they were 14 %
+higher in total on 200 documents.
 """
 
 from __future__ import annotations
