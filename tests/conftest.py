@@ -19,6 +19,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoint")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
