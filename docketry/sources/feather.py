@@ -17,29 +17,20 @@ were.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator, Sequence
-from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import pyarrow.ipc as ipc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-MANIFEST_SCHEMA = "file string, shard string, n_rows bigint, n_bytes bigint"
-
+from docketry.sources.files import file_system, qualified
 
-def _fs(path: str) -> tuple[pafs.FileSystem, str]:
-    """File system and path for a plain path, a ``file:`` URI (``file:/x`` or ``file:///x``) or a remote URI."""
-    scheme = urlparse(path).scheme
-    if scheme == "file":
-        return pafs.LocalFileSystem(), urlparse(path).path
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), os.path.abspath(path)
+MANIFEST_SCHEMA = "file string, shard string, n_rows bigint, n_bytes bigint"
 
 
 def write_feather_shards(df: DataFrame, folder: str, shard_col: str, prefix: str,
@@ -55,11 +46,13 @@ def write_feather_shards(df: DataFrame, folder: str, shard_col: str, prefix: str
     # data, and AQE merges ranges that turn out small; a core count would not grow with the table.
     ranged = df.repartitionByRange(n_partitions, *keys) if n_partitions else df.repartitionByRange(*keys)
     ordered = ranged.sortWithinPartitions(*keys)
-    fs, base = _fs(folder)
+    place = qualified(df.sparkSession, folder)
+    fs, base = file_system(*place)
     fs.create_dir(base, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ctx = TaskContext.get()
+        fs, base = file_system(*place)
         # The task attempt id is unique within the application, so a retried task or stage never
         # writes over a file of an earlier attempt; names still sort by partition first.
         tag = f"{ctx.partitionId():05d}-t{ctx.taskAttemptId()}"
@@ -73,13 +66,8 @@ def write_feather_shards(df: DataFrame, folder: str, shard_col: str, prefix: str
                 done.append((name, current, rows, fs.get_file_info(f"{base}/{name}").size))
 
         for batch in batches:
-            shards = batch.column(shard_col).to_pylist()
-            start = 0
-            while start < len(shards):
-                value = shards[start]
-                end = start
-                while end < len(shards) and shards[end] == value:
-                    end += 1
+            runs = pc.run_end_encode(batch.column(shard_col))
+            for start, end, value in zip([0, *runs.run_ends.to_pylist()], runs.run_ends.to_pylist(), runs.values.to_pylist()):
                 if writer is None or value != current:
                     close()
                     current, rows = value, 0
@@ -88,7 +76,6 @@ def write_feather_shards(df: DataFrame, folder: str, shard_col: str, prefix: str
                     writer = ipc.new_file(sink, batch.schema)
                 writer.write_batch(batch.slice(start, end - start))
                 rows += end - start
-                start = end
         close()
         yield pa.RecordBatch.from_pylist(
             [{"file": f, "shard": s, "n_rows": r, "n_bytes": b} for f, s, r, b in done],
@@ -98,9 +85,9 @@ def write_feather_shards(df: DataFrame, folder: str, shard_col: str, prefix: str
     return ordered.mapInArrow(write, MANIFEST_SCHEMA)
 
 
-def _list_files(folder: str, pattern: str | None) -> list[str]:
-    """Names of the Feather files directly under ``folder`` (a directory listing, no file is opened)."""
-    fs, base = _fs(folder)
+def _list_files(place: tuple[str, str], pattern: str | None) -> list[str]:
+    """Names of the Feather files directly in a folder (a directory listing, no file is opened)."""
+    fs, base = file_system(*place)
     names = sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(base))
                    if i.base_name.endswith(".feather"))
     if pattern:
@@ -120,10 +107,11 @@ def read_feather_shards(spark: SparkSession, folder: str, pattern: str | None =
     ``_file``, ``_batch`` and ``_row`` (index within the batch) give each row's
     place in the shards.
     """
-    names = sorted(files) if files is not None else _list_files(folder, pattern)
+    place = qualified(spark, folder)
+    names = sorted(files) if files is not None else _list_files(place, pattern)
     if not names:
         raise FileNotFoundError(f"no Feather files under {folder}")
-    fs, base = _fs(folder)
+    fs, base = file_system(*place)
     with fs.open_input_file(f"{base}/{names[0]}") as f:
         arrow_schema = ipc.open_file(f).schema
     out_schema = from_arrow_schema(arrow_schema.append(pa.field("_file", pa.string()))
@@ -131,7 +119,7 @@ def read_feather_shards(spark: SparkSession, folder: str, pattern: str | None =
     slots = 4 * max(1, spark.sparkContext.defaultParallelism)
 
     def count_batches(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cfs, cbase = _fs(folder)
+        cfs, cbase = file_system(*place)
         for chunk in chunks:
             out_files, out_batches = [], []
             for name in chunk.column("file").to_pylist():
@@ -148,7 +136,7 @@ def read_feather_shards(spark: SparkSession, folder: str, pattern: str | None =
                     .repartition(slots))
 
     def read(units_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rfs, rbase = _fs(folder)
+        rfs, rbase = file_system(*place)
         for unit in units_iter:
             for name, b in zip(unit.column("file").to_pylist(), unit.column("batch").to_pylist()):
                 with rfs.open_input_file(f"{rbase}/{name}") as f:

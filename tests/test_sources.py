@@ -178,20 +178,22 @@ def test_release_folder_reader_keeps_bytes_and_order(spark, scratch):
         ("disk27/table_gs_unit.txt", 3, b"CR   Criminal")]
 
 
-def test_release_folder_reader_numbers_lines_across_splits(spark, scratch):
+def test_release_folder_reader_numbers_lines_across_ranges(spark, scratch, monkeypatch):
     import os
-    root = f"{scratch}/split"
-    os.makedirs(f"{root}/disk05")
-    lines = [f"line {i:04d} ".encode() + b"x" * (i % 7) for i in range(500)]
-    with open(f"{root}/disk05/gs_staff.txt", "wb") as f:
-        f.write(b"\n".join(lines) + b"\n")
-    from docketry.sources.files import read_release_folder
-    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
-    try:
-        df = read_release_folder(spark, root)
-        assert df.rdd.getNumPartitions() >= 1
-        got = sorted((r["line_no"], bytes(r["line"])) for r in df.collect())
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    assert got == list(enumerate(lines, start=1))
+    import random
+    from docketry.sources import files
+    monkeypatch.setattr(files, "RANGE_BYTES", 100)
+    rng, want = random.Random(2), set()
+    # Made-up files: hidden and spaced names, a byte order mark, zero bytes, bad UTF-8, lines longer than a range.
+    parts = [b"\n", b"\n", b"\r\n", b"\xef\xbb\xbf", b"\x00", b"\xff", b" ", b"abc", b"x" * 90, b"y" * 250]
+    for name in ("_hidden.txt", ".dot", "a b/c%20d é.log", "deep/er/_x=1/plain", "empty", "one"):
+        content = {"empty": b"", "one": b"\n"}.get(name, b"\xef\xbb\xbf" + b"".join(rng.choices(parts, k=300)))
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(content)
+        lines = content.split(b"\n")
+        want |= {(name, k, line) for k, line in enumerate(lines if lines[-1] else lines[:-1], 1)}
+    got = [(r["file_path"], r["line_no"], bytes(r["line"])) for r in files.read_release_folder(spark, scratch).collect()]
+    assert len(got) == len(want) and set(got) == want
+    chosen = files.read_release_folder(spark, f"file://{scratch}", "*.*", exclude=("*.log",))
+    assert {r["file_path"] for r in chosen.collect()} == {"_hidden.txt", ".dot"}
