@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.citations import IMMIGRATION_CODES, in_code_list, normalize_citation
@@ -74,6 +76,32 @@ def select_cohort(spark: SparkSession, base_dir: str, out_root: str | None = Non
     return spark.read.parquet(path)
 
 
+def covering_statutes(statute: str, codes: Sequence[str] = IMMIGRATION_CODES) -> Column:
+    """The listed statutes that a normalised citation falls under: itself and every level above it.
+
+    ``8 U.S.C. § 1324(a)(2)`` lies under ``8 U.S.C. § 1324(a)`` and ``8 U.S.C. § 1324``.
+    """
+    levels = F.split(statute, r"(?=\()")
+    above = F.transform(F.sequence(F.lit(1), F.size(levels)), lambda n: F.array_join(F.slice(levels, F.lit(1), n), ""))
+    return F.filter(above, lambda s: s.isin(list(codes)))
+
+
+def subsection_cohort(spark: SparkSession, base_dir: str, out_root: str | None = None, codes: Sequence[str] = IMMIGRATION_CODES) -> DataFrame:
+    """Cases charged under a listed statute or any of its subsections, written as a table of this run.
+
+    ``in_exact_cohort`` is false for the cases that ``select_cohort`` misses, as it compares whole
+    citations.  Statutes are looked up once per distinct citation.
+    """
+    charges = read_table(spark, base_dir, "charges")
+    covered = citation_map(charges, "charge").select("_raw", "_statute", "_hit", covering_statutes("_statute", codes).alias("_codes")).where(F.size("_codes") > 0)
+    found = charges.join(covered, F.col("charge") == F.col("_raw")).groupBy(*CASE_KEYS).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("_codes")))).alias("statutes"),
+        F.array_sort(F.collect_set("_statute")).alias("charges"), F.bool_or("_hit").alias("in_exact_cohort"))
+    path = new_run_dir(out_root or output_root(spark), "subsection-cohort")
+    found.select(case_id().alias("case_id"), *CASE_KEYS, "statutes", "charges", "in_exact_cohort").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def normalize_citations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct raw citation of charges and cases with its normalised form and cohort flag."""
     charges = read_table(spark, base_dir, "charges")

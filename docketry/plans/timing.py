@@ -12,6 +12,7 @@ from docketry.functions.clean import normalize_missing, squish
 from docketry.plans.attributes import SPINE_KEYS, latest_judges, latest_row_attributes
 from docketry.plans.cohort import cohort_keys
 from docketry.plans.spine import CUTOFF, load_spine, spine_plan
+from docketry.session import cut_lineage
 from docketry.sources.tables import ORDER_COL, read_table
 
 
@@ -106,18 +107,23 @@ def dated_events(spark: SparkSession, base_dir: str, defendants: DataFrame, want
     return reduce(DataFrame.unionByName, parts)
 
 
-def processing_times(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Days from a cohort defendant's start to disposition, sentence and closing, by district and year.
-
-    The percentiles are read off the counts per number of days, so no group's values are gathered.
-    """
+def milestone_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cohort defendant's start and, per milestone, the first date on or after it; NULL if never reached."""
     defendants = load_spine(spark, base_dir).groupBy(*SPINE_KEYS).agg(F.min("sys_init_date").alias("start"))
     names = F.create_map(*[F.lit(x) for (t, c), name in MILESTONES.items() for x in (f"{t}.{c}", name)])
     reached = (dated_events(spark, base_dir, defendants, set(MILESTONES)).where("event_date >= start")
                .select(*defendants.columns, names[F.concat_ws(".", "source", "event")].alias("milestone"), "event_date"))
     every = defendants.select("*", F.explode(F.array(*[F.lit(m) for m in MILESTONES.values()])).alias("milestone"),
                               F.lit(None).cast("date").alias("event_date"))
-    first = every.unionByName(reached).groupBy(*defendants.columns, "milestone").agg(F.min("event_date").alias("event_date"))
+    return every.unionByName(reached).groupBy(*defendants.columns, "milestone").agg(F.min("event_date").alias("event_date"))
+
+
+def processing_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from a cohort defendant's start to disposition, sentence and closing, by district and year.
+
+    The percentiles are read off the counts per number of days, so no group's values are gathered.
+    """
+    first = milestone_dates(spark, base_dir)
     group = ["district", "year", "milestone"]
     counts = (first.select(F.explode(F.array("district", F.lit("ALL"))).alias("district"), F.year("start").alias("year"), "milestone",
                            F.datediff("event_date", "start").alias("days"))
@@ -133,6 +139,24 @@ def processing_times(spark: SparkSession, base_dir: str) -> DataFrame:
                                       days_of(50).alias("median_days"), days_of(90).alias("p90_days"))
 
 
+def waiting_time_curves(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """The chance that a cohort defendant still waits for a milestone after so many days, by district.
+
+    The Kaplan-Meier estimate lets defendants who still wait at ``as_of`` count for as long as they
+    have waited; leaving them out would make the waits look shorter.  Defendants are counted per
+    number of days first, so a group's running product sees at most one row per day.
+    """
+    wait = milestone_dates(spark, base_dir).where(F.col("start") <= F.lit(as_of)).withColumn("reached", F.coalesce(F.col("event_date") <= F.lit(as_of), F.lit(False)))
+    days = F.datediff(F.when(F.col("reached"), F.col("event_date")).otherwise(F.lit(as_of)), "start")
+    group = ["district", "milestone"]
+    counts = (wait.select(F.explode(F.array("district", F.lit("ALL"))).alias("district"), "milestone", days.alias("days"), "reached")
+              .groupBy(*group, "days").agg(F.count("*").alias("n"), F.count_if("reached").alias("n_reached")))
+    from_here = Window.partitionBy(*group).orderBy(F.desc("days"))
+    upto = Window.partitionBy(*group).orderBy("days")
+    at_risk = counts.withColumn("n_at_risk", F.sum("n").over(from_here)).where("n_reached > 0")
+    return at_risk.select(*group, "days", "n_at_risk", "n_reached", F.product(1 - F.col("n_reached") / F.col("n_at_risk")).over(upto).alias("still_waiting"))
+
+
 def defendant_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every dated event of each cohort defendant in order, equal events once."""
     spine = load_spine(spark, base_dir)
@@ -159,7 +183,7 @@ def judge_sentencing(spark: SparkSession, base_dir: str) -> DataFrame:
     judged = (sentences.join(assigned, match).groupBy(*sentences.columns)
               .agg(F.max(F.struct("start_date", "judgeid")).alias("last")).withColumn("judgeid", F.col("last.judgeid")))
     # Terms are counted per value first; the running counts then give both medians.
-    counts = judged.groupBy("district", "lead_charge", "judgeid", "term").agg(F.count("*").alias("n"))
+    counts = cut_lineage(judged.groupBy("district", "lead_charge", "judgeid", "term").agg(F.count("*").alias("n")), "judge-terms")
 
     def medians(keys: list[str], name: str) -> DataFrame:
         per = counts.groupBy(*keys, "term").agg(F.sum("n").alias("n"))
