@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketry.operators.reshape import pivot_long
+
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
@@ -52,12 +54,6 @@ def ordered_distinct_lists(df: DataFrame, keys: Sequence[str], values: dict[str,
     return firsts.groupBy(*keys).agg(*aggs)
 
 
-def collapse_distinct(df: DataFrame, keys: Sequence[str], value: str, order: Column | str,
-                      out: str | None = None, sep: str = ", ", null_token: str | None = None) -> DataFrame:
-    """A group's distinct values of one column joined in first-seen order."""
-    return ordered_distinct_lists(df, keys, {out or value: F.col(value)}, order, sep, null_token)
-
-
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "n_rows") -> DataFrame:
     """Key combinations that occur more than once, with their row count."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).filter(F.col(count_col) > 1)
@@ -83,12 +79,6 @@ def last_row_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFram
 
 
 def missing_profile(df: DataFrame, name_col: str = "variable", value_col: str = "percent_missing") -> DataFrame:
-    """Percent NULL of every column, computed in one pass and returned as rows."""
-    n = F.count(F.lit(1))
-    wide = df.agg(n.alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_m{i}")
-                                   for i, c in enumerate(df.columns)])
-    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(f"_m{i}").alias("m"))
-                               for i, c in enumerate(df.columns)]))
-    return (wide.select(F.col("_n"), rows.alias("_r"))
-                .select(F.col("_r.c").alias(name_col),
-                        (F.lit(100.0) * F.col("_r.m") / F.col("_n")).cast("double").alias(value_col)))
+    """Percent NULL of every column, computed in one pass and returned as rows; NULL for an empty table."""
+    shares = [F.try_divide(F.lit(100.0) * F.count_if(F.col(c).isNull()), F.count("*")).alias(c) for c in df.columns]
+    return pivot_long(df.agg(*shares), (), name_col, value_col)

@@ -91,6 +91,11 @@ def unmatched_keys(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
     return left.join(right, cond, "left_anti").select(*left_keys).distinct()
 
 
+def first_keys(df: DataFrame, keys: Sequence[str], count: int = 10) -> list[tuple]:
+    """The first distinct keys in key order, for messages."""
+    return [tuple(r) for r in df.select(*keys).distinct().orderBy(*keys).limit(count).collect()]
+
+
 def check_audit(name: str, audit: JoinAudit, warn_duplicates: bool = True) -> None:
     """Apply the guard rules to an audit: fail on no match or on added rows, warn on duplicates."""
     if audit.matched_rows == 0:
@@ -103,25 +108,6 @@ def check_audit(name: str, audit: JoinAudit, warn_duplicates: bool = True) -> No
             "a matched right key is duplicated")
 
 
-def audit_many(specs) -> dict[str, JoinAudit]:
-    """Audit several joins in one Spark job.
-
-    ``specs`` holds (name, left, right, left_keys, right_keys); the key audits
-    are unioned and collected together, so a chain of guarded joins pays for
-    one job instead of one per join.
-    """
-    parts = []
-    for name, left, right, lkeys, rkeys in specs:
-        l2, r2 = harmonize_keys(left, right, lkeys, rkeys)
-        parts.append(key_audit(l2, r2, lkeys, rkeys).select(F.lit(name).alias("name"), "*"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return {r["name"]: JoinAudit(r["left_rows"], r["matched_rows"], r["unmatched_keys"],
-                                 r["duplicate_right_keys"], r["rows_after"], [])
-            for r in union.collect()}
-
-
 def left_join_on(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
                  right_keys: Sequence[str]) -> DataFrame:
     """Plain left join after key harmonisation; right key columns are dropped."""
@@ -149,7 +135,7 @@ def guarded_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
     row = key_audit(left, right, left_keys, right_keys).collect()[0]
     sample = []
     if row["matched_rows"] == 0:
-        sample = [tuple(r) for r in unmatched_keys(left, right, left_keys, right_keys).limit(10).collect()]
+        sample = first_keys(unmatched_keys(left, right, left_keys, right_keys), left_keys)
     audit = JoinAudit(row["left_rows"], row["matched_rows"], row["unmatched_keys"],
                       row["duplicate_right_keys"], row["rows_after"], sample)
     check_audit(name, audit, warn_duplicates)

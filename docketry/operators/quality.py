@@ -114,10 +114,6 @@ def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return wide.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
 
-def failed_rules(report: DataFrame) -> list[str]:
-    return [r["rule"] for r in report.filter(F.col("fails") > 0).select("rule").collect()]
-
-
 def enforce(report: DataFrame, gate: str = "validation") -> DataFrame:
     """Stop with every failed rule listed; return the report when all rules hold."""
     rows = report.filter(F.col("fails") > 0).collect()

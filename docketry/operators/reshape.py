@@ -16,9 +16,6 @@ def union_with_source(frames: Sequence[DataFrame], source_col: str | None = None
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
-def pivot_long(df: DataFrame, ids: Sequence[str], name_col: str = "variable",
-               value_col: str = "value") -> DataFrame:
-    """Every non-id column to (variable, value) rows; values are cast to string."""
-    rest = [c for c in df.columns if c not in ids]
-    cast = df.select(*ids, *[F.col(c).cast("string").alias(c) for c in rest])
-    return cast.unpivot(list(ids), rest, name_col, value_col)
+def pivot_long(df: DataFrame, ids: Sequence[str] = (), name_col: str = "variable", value_col: str = "value") -> DataFrame:
+    """Every non-id column to (variable, value) rows; the columns must share a type."""
+    return df.unpivot(list(ids), [c for c in df.columns if c not in ids], name_col, value_col)

@@ -165,7 +165,9 @@ def _attach_many(spine: DataFrame, summary: DataFrame, id_col: str) -> DataFrame
 
 def charge_summary_by_key(spine: DataFrame, charges_in_order: DataFrame) -> DataFrame:
     """One row per defendant key (_d, caseid, id) with charge counts and ordered lists."""
-    mine = with_statute(_restrict_to_spine(charges_in_order, spine, "id"), "pent_prov", "_pent_prov")
+    # Written once: the penalty provisions are looked up per distinct text, which reads the charges a second time.
+    mine = _restrict_to_spine(charges_in_order, spine, "id").select("_d", "caseid", "id", "crthisid", "instid", "category", "pent_prov", ORDER_COL)
+    mine = with_statute(cut_lineage(mine, "defendants-charges"), "pent_prov", "_pent_prov")
     return ordered_distinct_lists(
         mine, ["_d", "caseid", "id"],
         {"category": F.col("category"), "pent_prov": F.col("_pent_prov")},

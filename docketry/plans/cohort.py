@@ -70,9 +70,11 @@ def select_cohort_df(charges_in_order: DataFrame) -> DataFrame:
 
 def select_cohort(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Select the cohort and write it as a table of this run; return the written table."""
-    cohort = select_cohort_df(read_table(spark, base_dir, "charges", with_order=True))
-    path = new_run_dir(out_root or output_root(spark), "cohort")
-    cohort.write.parquet(path)
+    return write_cohort(spark, base_dir, new_run_dir(out_root or output_root(spark), "cohort"))
+
+
+def write_cohort(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    select_cohort_df(read_table(spark, base_dir, "charges", with_order=True)).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -33,15 +33,15 @@ def redact_tables(spark: SparkSession, base_dir: str, out_root: str | None = Non
     return spark.read.parquet(paths["participants"])
 
 
-def publish_defendant_table_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+def publish_defendant_table_to(spark: SparkSession, base_dir: str, out_dir: str, cohort: DataFrame | None = None) -> DataFrame:
     """Write the validated defendant table as Feather district shards plus a Parquet manifest.
 
     The policy columns are masked as the tables are read (the masking the
     redaction step writes), so no masked column leaves unmasked.  The
     evaluated rule report is published beside the shards, so readers see which
-    checks held for this build.
+    checks held for this build.  ``cohort`` is the written cohort, if there is one already.
     """
-    wide, report = build_wide_table_df(spark, base_dir, masked=True)
+    wide, report = build_wide_table_df(spark, base_dir, masked=True, cohort=cohort)
     report.write.parquet(f"{out_dir}/rules.parquet")
     manifest = write_feather_shards(wide, f"{out_dir}/shards", "district", "defendants",
                                     ["district", "case_id", "participant_id"])

@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.plans.cohort import select_cohort
+from docketry.plans.cohort import write_cohort
 from docketry.plans.publish import publish_defendant_table_to, redact_tables_to
 from docketry.session import new_run_dir, output_root
 from docketry.sources.pages import pending_releases_df
@@ -58,18 +58,18 @@ def _append(spark: SparkSession, path: str, row: tuple, schema: str) -> None:
     spark.createDataFrame([row], schema).coalesce(1).write.mode("append").json(path)
 
 
-def refresh_steps(spark: SparkSession, base_dir: str) -> list[tuple[str, Callable[[str], None]]]:
-    """(name, run) of every step; ``run`` writes the step's output under the folder it is given.
+def refresh_steps(spark: SparkSession, base_dir: str) -> list[tuple[str, Callable[[str, dict[str, str]], None]]]:
+    """(name, run) of every step; ``run`` gets the folder to write under and the folders of the finished steps.
 
     The published defendant table masks the redaction policy's columns as it
     reads the tables, the same masking the redaction step writes, so personal
     columns never leave unmasked while rows keep their exact file order.
     """
     return [
-        ("ingest", lambda d: ingest_release(spark, base_dir, out_root=d).collect()),
-        ("redact", lambda d: redact_tables_to(spark, base_dir, d)),
-        ("cohort", lambda d: select_cohort(spark, base_dir, out_root=d)),
-        ("publish", lambda d: publish_defendant_table_to(spark, base_dir, d)),
+        ("ingest", lambda d, _: ingest_release(spark, base_dir, out_root=d).collect()),
+        ("redact", lambda d, _: redact_tables_to(spark, base_dir, d)),
+        ("cohort", lambda d, _: write_cohort(spark, base_dir, f"{d}/cohort.parquet")),
+        ("publish", lambda d, done: publish_defendant_table_to(spark, base_dir, d, spark.read.parquet(f"{done['cohort']}/cohort.parquet"))),
     ]
 
 
@@ -82,14 +82,14 @@ def monthly_refresh_in(spark: SparkSession, base_dir: str, state_dir: str) -> Da
         log.info("no new release")
         return spark.createDataFrame([], STEP_SCHEMA)
     tag = pending[0]["release_tag"]
-    done = {r["step"] for r in _read_log(spark, steps_path, STEP_SCHEMA)
-            .filter(F.col("release_tag") == tag).select("step").collect()}
+    done = {r["step"]: r["path"] for r in _read_log(spark, steps_path, STEP_SCHEMA).filter(F.col("release_tag") == tag).collect()}
     for name, run in refresh_steps(spark, base_dir):
         if name in done:
             log.info("%s: %s already done", tag, name)
             continue
         out = new_run_dir(f"{state_dir}/releases/{tag}", name)
-        run(out)
+        run(out, done)
+        done[name] = out
         _append(spark, steps_path, (tag, name, out, _now()), STEP_SCHEMA)
     _append(spark, f"{state_dir}/release_tag", (tag, _now()), TAG_SCHEMA)
     return _read_log(spark, steps_path, STEP_SCHEMA).filter(F.col("release_tag") == tag)

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.clean import clean_strings, normalize_missing, squish
 from docketry.operators import quality as Q
-from docketry.operators.aggregate import missing_profile
-from docketry.operators.joins import JoinAudit, check_audit
+from docketry.operators.joins import JoinAudit, JoinGuardError, check_audit, first_keys
 from docketry.operators.redact import REDACTION_POLICY, redact_columns
 from docketry.plans.attributes import (
     case_columns, charge_summary_by_key, court_columns, judge_decode_df, judge_summary_by_key,
@@ -27,7 +26,7 @@ from docketry.plans.attributes import (
 )
 from docketry.plans.cohort import CASE_KEYS, select_cohort_df
 from docketry.plans.spine import SPINE_COLUMNS, spine_df, spine_report
-from docketry.session import cut_lineage, new_run_dir, output_root
+from docketry.session import cut_lineage
 from docketry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -68,32 +67,32 @@ def _join_keys(wide: DataFrame, right: DataFrame, n_keys: int) -> DataFrame:
     return wide.join(right, cond, "left").drop(*[f"_r{i}" for i in range(n_keys)])
 
 
-def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
-                        stop_on_rule_failure: bool = False,
-                        masked: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The 59-column table (materialised) and its evaluated validation report.
-
-    Failed rules are logged; with ``stop_on_rule_failure`` the build stops
-    listing every failed rule instead.
+def assemble(spark: SparkSession, base_dir: str, masked: bool = False, cases: str = "cases", only: DataFrame | None = None,
+             cohort: DataFrame | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Build and write the defendant table; returns (spine, table with match flags, names of the one-row joins).
 
     Joins run case-level sides first (keyed by district and case), then the
     participant-level sides (district, case and participant), so the wide side
-    is shuffled once per key set rather than once per join.  The report is
-    computed on the written build, which still holds the id parts.
+    is shuffled once per key set rather than once per join.
     ``masked`` applies the redaction policy to the tables as they are read,
-    for a table that leaves the secure area.
+    for a table that leaves the secure area.  ``cases`` names the case table of
+    the wanted release.  ``only`` restricts the table to some cases, given by their
+    squished ``_district`` and ``_case``.  ``cohort`` is the written cohort, if there is one already.
     """
     def table(name: str, with_order: bool = True) -> DataFrame:
         df = read_table(spark, base_dir, name, with_order=with_order)
+        if only is not None and name in ("participants", "charges"):
+            df = df.join(only, (squish(df["district"]) == only["_district"]) & (df["caseid"] == only["_case"]), "left_semi")
         return redact_columns(df, REDACTION_POLICY.get(name, ())) if masked else df
 
     charges = table("charges")
     # The cohort is written once: its case keys restrict the spine and its charge lists join the table,
     # so the charges are scanned and their citations normalised once for both.
-    cohort = cut_lineage(select_cohort_df(charges), "cohort")
+    if cohort is None:
+        cohort = cut_lineage(select_cohort_df(charges), "cohort")
     spine = cut_lineage(spine_df(table("participants", with_order=False), cohort.select(*CASE_KEYS)), "spine")
     case_level = [
-        ("case", latest_rows(table("cases"), ["district", "id"], case_columns(), spine, "_hit_case")),
+        ("case", latest_rows(table(cases), ["district", "id"], case_columns(), spine, "_hit_case")),
         ("cohort", cohort.select(*_right_keys(cohort, ["district", "caseid"]), "charges_list", F.lit(1).alias("_hit_cohort"))),
     ]
     participant_level = [
@@ -111,22 +110,32 @@ def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | Non
         wide = _join_keys(wide, right, 3)
     decoded = judge_decode_df(table("court_judge"), table("judges"), table("judge_types"))
     summaries = [
-        (charge_summary_by_key(spine, charges), "id", CHARGE_COLS),
-        (status_snapshot_by_key(spine, table("defend_stat")),
-         "partid", STATUS_COLS),
-        (judge_summary_by_key(spine, decoded), "id", JUDGE_COLS),
+        ("charges", charge_summary_by_key(spine, charges), "id", CHARGE_COLS),
+        ("status", status_snapshot_by_key(spine, table("defend_stat")), "partid", STATUS_COLS),
+        ("judges", judge_summary_by_key(spine, decoded), "id", JUDGE_COLS),
     ]
-    for summary, id_col, cols in summaries:
+    for name, summary, id_col, cols in summaries:
         right = summary.select(F.col("_d").alias("_r0"), F.col("caseid").alias("_r1"),
-                               F.col(id_col).alias("_r2"), *cols)
+                               F.col(id_col).alias("_r2"), *cols, F.lit(1).alias(f"_hit_{name}"))
         wide = _join_keys(wide, right, 3)
     one_row = [name for name, _ in case_level + participant_level]
-    flags = [f"_hit_{name}" for name in one_row]
+    flags = [f"_hit_{name}" for name in [*one_row, *[s[0] for s in summaries]]]
     wide = wide.select(
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in ("n_crthis", "n_inst", "n_status",
                                                                            "n_judges") else F.col(c)
           for c in BUILT_COLUMNS], *flags)
-    written = cut_lineage(wide, "defendant_table")
+    return spine, cut_lineage(wide, "defendant_table"), one_row
+
+
+def build_wide_table_df(spark: SparkSession, base_dir: str, as_of: dt.date | None = None, stop_on_rule_failure: bool = False,
+                        masked: bool = False, cohort: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The 59-column table (materialised) and its evaluated validation report.
+
+    Failed rules are logged; with ``stop_on_rule_failure`` the build stops
+    listing every failed rule instead.  The report is computed on the written
+    build, which still holds the id parts.  For the other arguments see ``assemble``.
+    """
+    spine, written, one_row = assemble(spark, base_dir, masked, cohort=cohort)
     check_date_columns(written)
     audit_written(spine, written, one_row)
     # The rules run once over the written table; the report is kept as a small table of its own.
@@ -208,13 +217,32 @@ def audit_defendant_table(spark: SparkSession, base_dir: str, stop: bool = False
     return report
 
 
-def wide_table_missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    wide, _ = build_wide_table_df(spark, base_dir)
-    return missing_profile(wide)
+# The tables joined to the spine: the join's name in ``assemble`` and the columns it adds.
+JOINED_TABLES = {"cases": ("case", CASE_COLS), "sentences": ("sentence", SENTENCE_COLS), "prog_cats": ("prog_cat", ("prog_cat",)),
+                 "charges": ("charges", CHARGE_COLS), "court_hist": ("court_hist", COURT_COLS), "defend_stat": ("status", STATUS_COLS),
+                 "court_judge": ("judges", JUDGE_COLS)}
 
 
-def write_wide_table(spark: SparkSession, base_dir: str, out_root: str | None = None) -> str:
-    wide, _ = build_wide_table_df(spark, base_dir)
-    path = new_run_dir(out_root or output_root(spark), "defendant_table")
-    wide.write.parquet(path)
-    return path
+def missing_by_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which offices leave which joined columns empty, and how often because the whole record is missing.
+
+    One row per district, joined table and added column, and the same over all districts as
+    'ALL'.  One pass over the table counts everything.  Stops when a join matches nothing,
+    naming the first keys without a match.
+    """
+    _, built, _ = assemble(spark, base_dir)
+    table = clean_strings(built)
+    counts = table.groupBy("district").agg(
+        F.count("*").alias("n_rows"), *[F.count_if(F.col(f"_hit_{name}").isNull()).alias(f"_un_{name}") for name, _ in JOINED_TABLES.values()],
+        *[F.count_if(F.col(c).isNull()).alias(c) for _, cols in JOINED_TABLES.values() for c in cols])
+    numbers = [c for c in counts.columns if c != "district"]
+    levels = cut_lineage(counts.select(F.explode(F.array("district", F.lit("ALL"))).alias("district"), *numbers).groupBy("district")
+                         .agg(*[F.sum(c).alias(c) for c in numbers]), "missing-counts")
+    for total in levels.where("district = 'ALL'").collect():
+        for source, (name, _) in JOINED_TABLES.items():
+            if total[f"_un_{name}"] == total["n_rows"]:
+                raise JoinGuardError(f"{source}: no defendant matched; unmatched keys include {first_keys(built, ['district', 'caseid', 'id'])}")
+    entries = F.explode(F.array(*[F.struct(F.lit(source).alias("source"), F.lit(c).alias("col_name"), F.col(f"_un_{name}").alias("n_unmatched"),
+                                           F.col(c).alias("n_missing")) for source, (name, cols) in JOINED_TABLES.items() for c in cols]))
+    return (levels.select("district", "n_rows", entries.alias("e"))
+            .select("district", "e.source", "e.col_name", "n_rows", "e.n_unmatched", "e.n_missing", (F.col("e.n_missing") * 100.0 / F.col("n_rows")).alias("percent_missing")))
