@@ -29,6 +29,7 @@ HASH_BITS_APART = 16
 BLOCKS = (13, 13, 13, 13, 12)
 LANES = 0x0001000100010001
 MOST_COUNTED = 1 << 14
+WORD_BUCKETS = 1 << 18
 
 
 def lines_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -104,25 +105,40 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(F.call_function("levenshtein", F.col("line"), F.col("other_line"), most) >= 0).select("name", "other")
 
 
-def rare_words(placed: DataFrame) -> DataFrame:
+def word_levels(words: DataFrame) -> bytes:
+    """How many lines have the words of each bucket, as one byte for each of ``WORD_BUCKETS`` buckets.
+
+    ``words`` has one column of word hashes, distinct within a line.  The size of the table is
+    fixed, whatever the number of different words.
+    """
+    level = F.least(F.lit(255), F.floor(F.log2(F.count("*") + 1) * 8)).cast("int")
+    counts = words.groupBy(_bucket(F.col(words.columns[0])).alias("bucket")).agg(level.alias("level"))
+    every = counts.unionByName(words.sparkSession.range(WORD_BUCKETS).select(F.col("id").alias("bucket"), F.lit(0).alias("level")))
+    table = every.groupBy("bucket").agg(F.lpad(F.hex(F.max("level")), 2, "0").alias("level")).agg(F.array_sort(F.collect_list(F.struct("bucket", "level"))).alias("t"))
+    return bytes(table.select(F.unhex(F.array_join("t.level", ""))).first()[0])
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(word, F.lit(WORD_BUCKETS))
+
+
+def rare_words(distinct: DataFrame) -> DataFrame:
     """The words by which each line can have a partner, with their place in the line's order.
 
     Similar lines differ in at most a quarter of the shorter one's words.  So they share one of
-    that many words and one more, taken from each line in any fixed order.  Taking those first that
-    the fewest lines have leaves out a passage that many of them share.
-    ``placed`` has the columns name, part and line.  Returns (word, place, name, part, size,
-    different), the last two being the line's words and its different words.
+    that many words and one more, taken from each line in any fixed order.  Taking those first whose
+    bucket the fewest lines have mostly leaves out a passage that many of them share.
+    Returns (word, place, name, size, different), the last two being the line's words and its
+    different words, for the words that several lines have among these.
     """
-    words = F.array_distinct(F.filter(F.split("line", ""), lambda word: word != ""))
-    lines = placed.select("name", "part", F.length("line").alias("size"), words.alias("words")).withColumn("different", F.size("words"))
-    line = ["name", "part", "size", "different"]
-    each = cut_lineage(lines.select(*line, F.explode("words").alias("word")), "line-words")
-    counts = each.groupBy("word").agg(F.count("*").alias("lines")).where("lines > 1")
-    # Words that no other line has come first in the order but find no partner.
-    shared = each.join(counts, "word").groupBy(*line).agg(F.array_sort(F.collect_list(F.struct("lines", "word"))).alias("words"))
-    ranked = shared.select(*line, (F.col("different") - F.size("words")).alias("alone"), F.posexplode("words").alias("place", "word"))
-    return (ranked.select(*line, (F.col("alone") + F.col("place")).alias("place"), F.col("word.word").alias("word"))
-            .where(F.col("place") <= F.floor(F.col("size") * (1 / SIMILARITY - 1) + 1e-9)))
+    every = F.split("line", " ")
+    lines = distinct.select("name", F.size(every).alias("size"), F.array_distinct(F.transform(every, lambda word: F.xxhash64(word))).alias("words"))
+    levels = F.lit(word_levels(lines.select(F.explode("words"))))
+    order = F.array_sort(F.transform("words", lambda word: F.struct(F.substring(levels, (_bucket(word) + 1).cast("int"), F.lit(1)).alias("level"), word.alias("word"))))
+    first = F.slice(order, F.lit(1), F.floor(F.col("size") * (1 / SIMILARITY - 1) + 1e-9).cast("int") + 1)
+    ranked = lines.select("name", "size", F.size("words").alias("different"), F.posexplode(first).alias("place", "w")).withColumn("word", F.col("w.word")).drop("w")
+    shared = ranked.groupBy("word").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low != high").select("word")
+    return ranked.join(shared, "word", "left_semi")
 
 
 def may_be_similar() -> Column:
@@ -147,14 +163,12 @@ def shared_keys(codes: DataFrame) -> DataFrame:
 
 def line_groups(lines: DataFrame) -> DataFrame:
     """(name, part) of the distinct lines that are similar to others."""
-    distinct = lines.groupBy("name").agg(F.min("line").alias("line"), F.count("*").alias("copies"))
+    distinct = cut_lineage(lines.groupBy("name").agg(F.min("line").alias("line"), F.count("*").alias("copies")), "distinct-lines")
     codes = cut_lineage(line_hashes(distinct), "line-hashes")
-    lists = cut_lineage(shared_keys(codes), "line-keys")
     texts = cut_lineage(distinct.select("name", word_string(F.col("line")).alias("line")), "compared-lines")
-    led = cut_lineage(lists.where("name != other").where(_near("code", "other_code")).select("name", "other").distinct(), "line-pairs")
+    led = cut_lineage(shared_keys(codes).where("name != other").where(_near("code", "other_code")).select("name", "other").distinct(), "line-pairs")
     parts = connected_components(similar_pairs(led, texts)).select(F.col("node").alias("name"), F.col("component").alias("part"))
-    placed = texts.join(parts, "name", "left").select("name", "line", F.coalesce("part", "name").alias("part"))
-    words = cut_lineage(rare_words(placed), "rare-words")
+    words = cut_lineage(rare_words(distinct).join(parts, "name", "left").withColumn("part", F.coalesce("part", "name")), "rare-words")
     others = words.select("word", *[F.col(c).alias(f"other_{c}") for c in ("place", "name", "part", "size", "different")])
     apart = (words.join(others, (words["word"] == others["word"]) & (F.col("part") < F.col("other_part")) & may_be_similar())
              .select("name", F.col("other_name").alias("other"), "part", "other_part").distinct())
