@@ -132,7 +132,9 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, id_column: str = "vec_
                     scores = x[near] @ vector
                     if len(near) > neighbours:
                         least = np.partition(scores, -neighbours)[-neighbours]
-                        near, scores = near[scores >= least], scores[scores >= least]
+                        near = near[scores >= least - 1e-9 * codes.norm * np.linalg.norm(vector)]
+                    # The matrix product rounds a row by its position; summed row by row, equal rows have equal scores.
+                    scores = (x[near] * vector).sum(1)
                     best = np.lexsort((ids[near], -scores))[:neighbours]
                     found.append((np.full(len(best), query), ids[near[best]], scores[best]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],

@@ -24,15 +24,18 @@ from docketry.llm.line_dedup import document_key
 from docketry.llm.trees import Node, tree_value, trees_of
 from docketry.session import cut_lineage
 
-CONTEXT = 32
+CONTEXT = 48
 # The text before a place, as a group of its own.
 BEFORE = rf"(?<=((?s:.){{{CONTEXT}}}|\A(?s:.){{0,{CONTEXT - 1}}}))"
 # How issued credentials begin or look: cloud access keys, code-host, payment, chat and web tokens.
 ISSUED_FORMS = r"AKIA[0-9A-Z]{16}|gh[pousr]_\w{20,}|[sr]k_(?:live|test)_\w{10,}|xox[abprs]-[\w-]{10,}|AIza[\w-]{30,}|eyJ[\w-]{10,}"
 ISSUED = f"^({ISSUED_FORMS})$"
-# A name that ends in a credential word, as in db_password or apiKey, and the sign before its value.
-ASSIGNED = (r"(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth|credential|login|bearer)s?[0-9]*(?:[_-]\w{1,20})?"
-            r"[\"']?[ \t]{0,4}(?:=>|:=|[=:])[ \t]{0,4}")
+# A name with a credential word, as in db_password, apiKey or token_v2.  Short words count only as a whole part of the
+# name, so that neither Turkey nor author nor keyboard is one.
+CREDENTIAL_NAME = (r"(?:(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|credential|bearer|(?:api|access|auth|private|license)key)"
+                   r"|(?:(?<![A-Za-z])(?i:pass|key|auth|login)|(?<=[a-z0-9])(?:Pass|Key|Auth|Login)))s?(?![a-z])[0-9]*(?:[_-]\w{1,20})?[\"']?")
+SIGN = r"[ \t]{0,4}(?:=>|:=|[=:])[ \t]{0,4}"
+ASSIGNED = CREDENTIAL_NAME + SIGN
 # Each has two groups: the text before a candidate and the candidate.
 CANDIDATES = (
     rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Za-z0-9+/_-]{{8}}){BEFORE}([A-Za-z0-9+/_-]{{8,}})",
@@ -41,7 +44,7 @@ CANDIDATES = (
     rf"{ASSIGNED}'{BEFORE}([^'\n]+)(?=')",
     rf"{ASSIGNED}(?![\"']){BEFORE}(\S*[^\s.,;)\"'])",
 )
-CREDENTIAL_WORDS = r"(?i)(pass|pwd|secret|token|key|auth|credential|login|bearer)"
+CREDENTIAL_WORDS = rf"{CREDENTIAL_NAME}(?:{SIGN}|[ \t]{{1,4}})[\"']?$"
 NUMBER_WORDS = r"(?i)(card|phone|tel|fax|iban|account|order|invoice|isbn|id|no\.?|number|date)\W*$"
 FEATURES = ("length", "digits", "upper", "runs", "distinct", "transitions", "covered", "path", "credential_word", "number_word", "assigned")
 DICTIONARY_WORDS = 2000
@@ -115,11 +118,12 @@ def known_findings(found: DataFrame) -> DataFrame:
 
     1: issued credentials, and values of some length that mix digits with other characters and
     are assigned to a credential word; 0: plain numbers, values that frequent words mostly
-    cover, and those of up to three characters.
+    cover, those of up to three characters, and whatever else is assigned to another word.
     """
     mixed = (F.col("digits") > 0) & (F.col("digits") < 1) & (F.col("length") >= SHORT)
     sure = F.col("value").rlike(ISSUED) | ((F.col("credential_word") > 0) & (F.col("assigned") > 0) & mixed)
-    plain = (F.col("digits") == 1) | (F.col("covered") > 0.6) | (F.col("length") < 4)
+    other = (F.col("assigned") > 0) & (F.col("credential_word") == 0)
+    plain = (F.col("digits") == 1) | (F.col("covered") > 0.6) | (F.col("length") < 4) | other
     return found.withColumn("label", F.when(sure, 1.0).when(plain, 0.0)).where("label IS NOT NULL")
 
 

@@ -59,6 +59,18 @@ def test_passwords_of_any_characters_and_repeated_values(spark):
     assert masked == {k: text.replace(value, "[SECRET]") for k, (text, value) in odd.items()}
 
 
+def test_ordinary_words_that_look_like_credential_names_stay(spark):
+    """Made-up lines: what is assigned to a word that only contains a credential word is no credential."""
+    rows, secret = made_up_docs()
+    plain = ["Turkey: Istanbul2024", "author: Smith2019a", "keyboard: K380s-black", "monkey = banana-2024-x", "compass: north-12-east", "Hockey: Team2000b"]
+    found = {"apiKey: Zk4vTq9xLw2m": "Zk4vTq9xLw2m", "DB_PASS = 'xw81-kk20-pq'": "xw81-kk20-pq", "auth_token => 99aZtq17xx": "99aZtq17xx"}
+    texts = [*plain, *found]
+    docs = spark.createDataFrame([*rows, *[(1000 + k, f"the weather and {t}", "x", 1) for k, t in enumerate(texts)]], SCHEMA)
+    secrets = {(r.id, r.value) for r in scan_secrets(docs).where("is_secret").collect()}
+    assert {s for s in secrets if s[0] >= 1000} == {(1000 + texts.index(t), value) for t, value in found.items()}
+    assert len(secrets) == len(found) + sum(is_secret for _, is_secret in secret.values())
+
+
 def test_given_labels_decide(spark):
     rows, _ = made_up_docs()
     labelled = spark.createDataFrame([("A1" * 10, "key ", k, float(k % 2)) for k in range(4)], "value string, before string, document long, label double")

@@ -64,3 +64,14 @@ def test_recall_against_brute_force(spark, data_root):
         hits, total = hits + len(set(want) & set(rows["vec_id"])), total + 20
     assert total == 20 * (ids % 20 == 0).sum()
     assert hits >= 0.95 * total
+
+
+def test_equal_rows_rank_by_id(spark):
+    """Each of 30 vectors comes 40 times: the nearest 20 are copies, in the order of their ids."""
+    base = np.random.default_rng(8).normal(size=(30, 64)).astype(np.float32)
+    table = spark.createDataFrame([(k, base[k * 7 % 30].tolist(), "x", 1) for k in range(1200)], SCHEMA)
+    got = nearest_vectors(table, table.where("vec_id % 100 = 0")).toPandas().sort_values(["query_id", "rank"])
+    x = base.astype(float)
+    for query, rows in got.groupby("query_id"):
+        scores = {k: round(float(x[k * 7 % 30] @ x[query * 7 % 30]), 9) for k in range(1200) if k != query}
+        assert rows["vec_id"].tolist() == sorted(scores, key=lambda k: (-scores[k], k))[:20]
