@@ -57,7 +57,7 @@ def vector_components(table: DataFrame, id_column: str = "vec_id", vector_column
 
     Returns (id, n_links, component_id, kept), one row per row of the table, where n_links
     counts other rows, equal vectors included, component_id is the smallest id that links
-    reach, and kept marks that one.  Rows whose vector has no direction (see
+    reach, and kept marks that one; a row without an id is kept.  Rows whose vector has no direction (see
     ``usable_vectors``) link with nothing.  A shorter vector counts as followed by zeros.
     """
     vectors = usable_vectors(table, id_column, vector_column)
@@ -78,7 +78,7 @@ def vector_components(table: DataFrame, id_column: str = "vec_id", vector_column
     ids = table.select(F.col(id_column), F.col(id_column).cast("long").alias("id"))
     component = F.coalesce("component", "id")
     return ids.join(named, "id", "left").select(id_column, F.coalesce("links", F.lit(0)).alias("n_links"),
-                                                component.alias("component_id"), (component == F.col("id")).alias("kept"))
+                                                component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
 def _links(alike: DataFrame, dims: int, count: int, cosine: float) -> DataFrame:

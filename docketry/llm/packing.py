@@ -57,7 +57,8 @@ def pack_batches(docs: DataFrame, length_column: str = "n_tokens", buckets: int
     A batch is named by (bucket, piece, batch) and holds ``batch_tokens // width`` rows; a text
     longer than that budget is a batch of its own.  NULL lengths count as 0.  A bucket is dealt
     into pieces of about ``BATCHES_PER_PIECE`` batches, so that none is numbered in one task;
-    only the last batch of a piece may be short.
+    only the last batch of a piece may be short.  Where ``docs`` already has a column of one of
+    these names, that column stays and the new one is called ``packed_<name>``.
     """
     length = F.coalesce(F.col(length_column), F.lit(0))
     bins = (docs.select(length.alias("length")).groupBy(length_step(F.col("length")).alias("step"))
@@ -71,13 +72,14 @@ def pack_batches(docs: DataFrame, length_column: str = "n_tokens", buckets: int
     bucket = sum(((length > w).cast("int") for w in widths[:-1]), F.lit(0))
 
     def per_bucket(values):
-        return F.element_at(F.array(*map(F.lit, values)), F.col("bucket") + 1)
-
-    placed = (docs.withColumn("bucket", bucket).withColumn("width", per_bucket(widths).cast("long"))
-              .withColumn("piece", F.floor(F.rand(11) * per_bucket(pieces)).cast("int")))
-    number = F.row_number().over(Window.partitionBy("bucket", "piece").orderBy(length_column)) - 1
-    return (placed.withColumn("place", number).withColumn("batch", F.floor(F.col("place") / per_bucket(fits)).cast("int"))
-            .withColumn("place", (F.col("place") % per_bucket(fits)).cast("int")))
+        return F.element_at(F.array(*map(F.lit, values)), F.col("pack.bucket") + 1)
+
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.struct(bucket.alias("bucket")).alias("pack"), length.alias("length"))
+    dealt = rows.withColumn("piece", F.floor(F.rand(11) * per_bucket(pieces)).cast("int"))
+    number = F.row_number().over(Window.partitionBy("pack.bucket", "piece").orderBy("length")) - 1
+    added = {"bucket": F.col("pack.bucket"), "width": per_bucket(widths).cast("long"), "piece": F.col("piece"),
+             "place": (F.col("number") % per_bucket(fits)).cast("int"), "batch": F.floor(F.col("number") / per_bucket(fits)).cast("int")}
+    return dealt.withColumn("number", number).select("row.*", *[c.alias(f"packed_{name}" if name in docs.columns else name) for name, c in added.items()])
 
 
 def packed_documents(docs: DataFrame, model_path: str) -> DataFrame:

@@ -167,7 +167,8 @@ def shingle_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     component_id is the smallest id that links reach.  A text of fewer than ``words`` words
     is one shingle; a NULL, empty or blank text has none and links with nothing, so its
     component is its own id.  Equal texts are always one component.  Rows with a NULL id
-    keep a NULL component unless links reach a named row.
+    keep a NULL component unless a named row has an equal text; near copies are only looked
+    for among texts that a named row has.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
 

@@ -95,3 +95,11 @@ def test_batches_hold_their_budget(spark):
         assert len(batch) == 1 or len(batch) * batch["width"].iloc[0] <= 1000
         assert sorted(batch["place"]) == list(range(len(batch)))
     assert pack_batches(docs.limit(0)).count() == 0
+
+
+def test_packing_keeps_columns_of_the_same_names(spark):
+    docs = spark.createDataFrame([(k, 5 + k % 3, f"b{k}", -k) for k in range(20)], "doc_id int, n_tokens long, bucket string, place int")
+    packed = pack_batches(docs, batch_tokens=28)
+    assert {(r.doc_id, r.bucket, r.place) for r in packed.collect()} == {(k, f"b{k}", -k) for k in range(20)}
+    assert max(packed.groupBy("packed_bucket", "piece", "batch").count().toPandas()["count"]) <= 28 // 5
+    assert {"packed_bucket", "packed_place", "width", "batch"} < set(packed.columns)
