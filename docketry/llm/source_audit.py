@@ -21,29 +21,48 @@ from docketry.session import cut_lineage
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 SEGMENT_TERMS = 4096
-CHUNK_BYTES = 1 << 25
+CHUNK_BYTES = 1 << 22
+HELD_ROWS = 1 << 19
+TERM_COLUMNS = ["lang", "source", "term", "count", "documents"]
 # A-Z in lower case, a-z and all bytes of non-ASCII letters as they are, everything else a space.
 _TERM_BYTES = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
 
 
+def _chunk_terms(names: pa.Table, row: int, data: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    """Count the terms of some texts; ``names`` has the lang and source of their batch, ``row`` the place of the first."""
+    cleaned = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.copy()), pa.py_buffer(_TERM_BYTES[data]))
+    words = pc.ascii_split_whitespace(cleaned)
+    codes = words.flatten().dictionary_encode()
+    doc = np.repeat(np.arange(row, row + len(words)), np.diff(words.offsets.to_numpy()))
+    table = pa.table({"doc": doc, "term": codes.indices}).filter(pc.not_equal(codes, ""))
+    table = table.group_by(["doc", "term"], use_threads=False).aggregate([([], "count_all")])
+    table = pa.table({"lang": names["lang"].take(table["doc"]), "source": names["source"].take(table["doc"]), "term": table["term"], "n": table["count_all"]})
+    table = table.group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum"), ("n", "count")])
+    return table.set_column(2, "term", codes.dictionary.take(table["term"]).cast(pa.string())).rename_columns(TERM_COLUMNS)
+
+
+def _add_up(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+    sums = pa.concat_tables(tables).group_by(["lang", "source", "term"], use_threads=False).aggregate([("count", "sum"), ("documents", "sum")])
+    return sums.rename_columns(TERM_COLUMNS).to_batches(max_chunksize=1 << 16)
+
+
 def count_terms(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, count, documents) of the columns text, lang and source; sums are partial, one row per batch."""
+    """(lang, source, term, count, documents) of the columns text, lang and source; every task returns its own sums.
+
+    A task holds the words of about ``CHUNK_BYTES`` of text, and sums until they exceed ``HELD_ROWS`` rows.
+    """
 
     def run(batches):
+        held = []
         for batch in batches:
             names = pa.table({c: batch.column(c) for c in ("lang", "source")})
             for row, data, offsets in text_chunks(batch.column("text"), CHUNK_BYTES):
-                cleaned = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.copy()), pa.py_buffer(_TERM_BYTES[data]))
-                words = pc.ascii_split_whitespace(cleaned)
-                codes = words.flatten().dictionary_encode()
-                doc = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()))
-                table = pa.table({"doc": doc, "term": codes.indices}).filter(pc.not_equal(codes, ""))
-                table = table.group_by(["doc", "term"], use_threads=False).aggregate([([], "count_all")])
-                table = table.append_column("lang", names["lang"].take(pc.add(table["doc"], row)))
-                table = table.append_column("source", names["source"].take(pc.add(table["doc"], row)))
-                table = table.group_by(["lang", "source", "term"], use_threads=False).aggregate([("count_all", "sum"), ("count_all", "count")])
-                table = table.set_column(2, "term", codes.dictionary.take(table["term"]).cast(pa.string()))
-                yield from table.rename_columns(["lang", "source", "term", "count", "documents"]).to_batches()
+                held.append(_chunk_terms(names, row, data, offsets))
+                if sum(map(len, held)) > HELD_ROWS:
+                    yield from _add_up(held)
+                    held = []
+        if held:
+            yield from _add_up(held)
 
     return docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, term string, count long, documents long")
 
