@@ -30,13 +30,14 @@ def is_defendant(role: Column) -> Column:
     return role.contains(DEFENDANT_MARK) & ~role.isin(*EXCLUDED_ROLES)
 
 
-def spine_df(participants: DataFrame, cohort: DataFrame) -> DataFrame:
+def spine_df(participants: DataFrame, cohort: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The spine as a lazy plan.
 
     Row filters run first and reach the Parquet scan; the cohort restriction is
     a semi join that AQE turns into a broadcast only once it has measured the
     cohort keys.  The per-case defendant count is an aggregate joined back on
-    the case key, which AQE can split when one case is very large.
+    the case key, which AQE can split when one case is very large.  ``extra``
+    names further columns of the participants to keep as they are.
     """
     kept = (participants
             .filter(F.col("sys_init_date") >= F.lit(CUTOFF))
@@ -47,7 +48,7 @@ def spine_df(participants: DataFrame, cohort: DataFrame) -> DataFrame:
                  .withColumn("case_id", display_key("district", "caseid"))
                  .withColumn("participant_id", display_key("district", "caseid", "id"))
                  .withColumnRenamed("type", "participant_type"))
-    cleaned = clean_strings(keyed.select(*SPINE_COLUMNS),
+    cleaned = clean_strings(keyed.select(*SPINE_COLUMNS, *extra),
                             [c for c in SPINE_COLUMNS if c not in ("participant_id", "case_id")])
     return cleaned.withColumn("n_participants", F.col("n_participants").cast("bigint"))
 
