@@ -1,48 +1,39 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Every distinct normalised line gets a 64-bit SimHash of its words.  The hash is cut into five
-blocks, and every pair of blocks is a key: by the pigeonhole principle two hashes that differ
-in at most three bits share a key, and most of those that differ in a few more do as well.
-Two more keys are the line's first and its last words, about a third of it each, of which a
-single change leaves one as it was.
-Lines are first compared, by edit distance in words, with the most frequent line under their key if
-that is at most ``HASH_BITS_APART`` bits away.  This joins large groups of near copies without forming
-all their pairs, but finds only some of the similar lines.  Then all lines that are still in different
-groups are compared if they share one of their rarest words, which every two similar lines do.
+Every distinct normalised line gets a 64-bit SimHash of its less common words.  The hash is cut into
+four blocks, and every pair of blocks is a key: by the pigeonhole principle two hashes that differ
+in at most two bits share a key, and many of those that differ in a few more do as well.
+Each line is first compared, by edit distance in words, with the most frequent line under its keys.
+This joins large groups of near copies without forming all their pairs, but finds only some of
+the similar lines.  Then all lines that are still in different groups are compared if they share
+one of their rarest words, which every two similar lines do.
 Of each connected group of lines, the first occurrence stays.
+
+Words are hashed with numpy, on whole Arrow columns; Spark joins and groups the results.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm.components import connected_components
+from docketry.llm.word_arrays import mix, text_chunks, word_hashes
 from docketry.session import cut_lineage
 
 LEAST_WORDS = 5
 SIMILARITY = 0.8
-HASH_BITS_APART = 16
-BLOCKS = (13, 13, 13, 13, 12)
-LANES = 0x0001000100010001
-MOST_COUNTED = 1 << 14
+BLOCK_BITS = 16
+COMMON_SHARE = 16
 WORD_BUCKETS = 1 << 18
-
-
-def lines_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(document, id, place, name, line) of every line with at least ``LEAST_WORDS`` words.
-
-    Lines are compared in lower case with everything but letters and digits as one space.
-    """
-    id_, text = F.col(id_column), F.col(text_column).cast("string")
-    normal = F.regexp_replace(F.lower(text), r"[^a-z0-9\p{L}\p{N}\n]+", " ")
-    lines = docs.select(document_key(id_, text).alias("document"), id_.alias("id"), normal.alias("normal"))
-    lines = lines.select("document", "id", F.posexplode(F.split("normal", "\n")).alias("place", "line")).withColumn("line", F.trim("line"))
-    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    return lines.where(spaces >= LEAST_WORDS - 1).select("document", "id", "place", F.xxhash64("line").alias("name"), "line")
+LIST_LINES = 4096
+PAIRS_AT_ONCE = 1 << 20
 
 
 def document_key(id_: Column, text: Column) -> Column:
@@ -50,145 +41,239 @@ def document_key(id_: Column, text: Column) -> Column:
     return F.xxhash64(id_, text)
 
 
-def line_hashes(distinct: DataFrame) -> DataFrame:
-    """(name, copies, code, ends): the SimHash of each distinct line's words of four letters and more.
+def _lines(texts: pa.Array, least_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(row, place, size, words) of the lines with at least ``least_words`` words, for runs of texts.
 
-    The short words that all lines share would make all hashes alike.  Lines without longer
-    words have no hash.  A word counts once.
-    Four of the 64 counters share a long.  A line with more words than a counter holds is
-    hashed on a share of its words, chosen by their own hash.
+    ``words`` are the word hashes of all these lines, one line after the other.  Lines are
+    compared in lower case with everything but letters and digits as one space.
+    """
+    for row, data, offsets in text_chunks(texts):
+        plain = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        plain = pc.replace_substring_regex(pc.utf8_lower(plain), r"[^\p{L}\p{N}\n]+", " ")
+        _, data, offsets = next(text_chunks(plain, 1 << 60))
+        feeds = np.flatnonzero(data == 10)
+        rows = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, feeds, "right") - 1])
+        starts = np.concatenate([offsets[:-1], feeds + 1])
+        order = np.lexsort((starts, rows))
+        rows, starts = rows[order], starts[order]
+        hashes, first = word_hashes(data, np.append(starts, len(data)))
+        size = np.diff(first)
+        keep = size >= least_words
+        if keep.any():
+            place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            yield row + rows[keep], place[keep], size[keep], hashes[np.repeat(keep, size)]
+
+
+def _different_words(size: np.ndarray, words: np.ndarray, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's different words, those of the lowest level first; returns (words, line of each)."""
+    line = np.repeat(np.arange(len(size)), size)
+    rank = words if levels is None else (levels[words % WORD_BUCKETS].astype(np.uint64) << np.uint64(56)) | (words >> np.uint64(8))
+    order = np.lexsort((rank, line))
+    words, line = words[order], line[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+    return words[new], line[new]
+
+
+def word_levels(texts: DataFrame, least_words: int) -> np.ndarray:
+    """How many lines have the words of each of ``WORD_BUCKETS`` buckets, eight levels for each doubling.
+
+    ``texts`` has one column.  The size of the table is fixed, whatever the number of different words.
     """
-    lines = distinct.select("name", "copies", F.split("line", " ").alias("every"), F.floor(F.length("line") / MOST_COUNTED).alias("most"))
-    share = F.pow(2, F.floor(F.log2(F.size("every"))) - 1).cast("int")
-    ends = [F.xxhash64(F.lit(k), F.slice("every", start, share)).alias(f"end{k}") for k, start in enumerate((F.lit(1), -share))]
-    lines = lines.select("name", "copies", "most", *ends, F.array_distinct("every").alias("every"))
-    words = lines.select("name", "copies", "end0", "end1", "most", F.explode("every").alias("word")).where(F.length("word") > 3)
-    words = words.withColumn("h", F.xxhash64("word")).where((F.col("most") == 0) | (F.pmod("h", F.col("most") + 1) == 0))
-    sums = words.groupBy("name", "copies", "end0", "end1").agg(F.count("*").alias("n"), *[
-        F.sum(F.shiftright("h", j).bitwiseAND(F.lit(LANES))).alias(f"c{j}") for j in range(16)])
-    # A counter above half of the words reaches its lane's bit 14 when the rest up to there is added.
-    rest = F.greatest(F.lit((1 << 14) - 1) - F.floor(F.col("n") / 2), F.lit(0)) * F.lit(LANES)
-    bits = [F.shiftleft(F.shiftright(F.col(f"c{j}") + F.col("rest"), 14).bitwiseAND(F.lit(LANES)), j) for j in range(16)]
-    code = reduce(lambda a, b: a.bitwiseOR(b), bits)
-    return sums.withColumn("rest", rest).select("name", "copies", code.alias("code"), F.array("end0", "end1").alias("ends"))
+    def count(batches):
+        counts = np.zeros(WORD_BUCKETS, np.int64)
+        for batch in batches:
+            for _, _, size, words in _lines(batch.column(0), least_words):
+                counts += np.bincount((_different_words(size, words)[0] % WORD_BUCKETS).astype(np.int64), minlength=WORD_BUCKETS)
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["bucket", "n"])
+
+    counts = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    levels = np.zeros(WORD_BUCKETS, np.uint8)
+    levels[counts["bucket"].to_numpy()] = np.minimum(255, np.log2(counts["n"].to_numpy() + 1.0) * 8)
+    return levels
+
+
+def sim_hashes(words: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
+    """64-bit SimHash of each line's words: a bit is set if more than half of the words have it."""
+    codes = np.zeros(lines, np.uint64)
+    if not len(words):
+        return codes
+    starts = np.flatnonzero(np.diff(line, prepend=-1))
+    half = np.diff(starts, append=len(words)).astype(np.uint64) // np.uint64(2)
+    found = np.zeros(len(starts), np.uint64)
+    for bit in range(32):  # two counters share a number
+        both = np.add.reduceat((words >> np.uint64(bit)) & np.uint64(0x100000001), starts)
+        found |= ((both & np.uint64(0xFFFFFFFF)) > half).astype(np.uint64) << np.uint64(bit)
+        found |= ((both >> np.uint64(32)) > half).astype(np.uint64) << np.uint64(bit + 32)
+    codes[line[starts]] = found
+    return codes
+
+
+def lines_of(docs: DataFrame, id_column: str, text_column: str, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Every line with at least ``least_words`` words, with what its comparisons need.
+
+    Returns (document, id, place, name, size, different, code, odd0, odd1, rare, words): ``name`` is a
+    hash of the whole line, ``size`` and ``different`` count its words and its different words,
+    ``code`` is its SimHash, and ``words`` has two bytes for each word.  ``odd0`` and ``odd1`` have one bit for each of 128
+    groups of words, set if the line has an odd number of them: every changed word changes at most two.
+
+    ``rare`` holds the words by which the line can have a partner.  Similar lines differ in at most a
+    quarter of the shorter one's words.  So they share one of that many words and one more, taken
+    from each line in any fixed order.  Taking those first whose bucket the fewest lines have
+    mostly leaves out a passage that many of them share.
+    """
+    text = F.col(text_column).cast("string")
+    rows = docs.select(document_key(F.col(id_column), text).alias("document"), F.col(id_column).alias("id"), F.make_valid_utf8(text).alias("text"))
+    levels = word_levels(rows.select("text"), least_words)
+    common = int(levels.max()) - 8 * int(np.log2(COMMON_SHARE))
+
+    def describe(batches):
+        for batch in batches:
+            for row, place, size, words in _lines(batch.column(2), least_words):
+                starts = np.cumsum(size) - size
+                spot = (np.arange(len(words)) - np.repeat(starts, size)).astype(np.uint64)
+                name = mix(np.add.reduceat(mix(words + mix(spot + np.uint64(1))), starts))
+                bit = np.uint64(1) << (words & np.uint64(63))
+                high = (words & np.uint64(64)) > 0
+                odd = [np.bitwise_xor.reduceat(np.where(high == side, bit, np.uint64(0)), starts) for side in (False, True)]
+                every, line = _different_words(size, words, levels)
+                different = np.bincount(line, minlength=len(size))
+                telling = levels[every % WORD_BUCKETS] < common
+                code = sim_hashes(every[telling], line[telling], len(size))
+                taken = np.minimum(different, (size * (1 / SIMILARITY - 1) + 1e-9).astype(np.int64) + 1)
+                rank = np.arange(len(every)) - np.repeat(np.cumsum(different) - different, different)
+                rare = every[rank < np.repeat(taken, different)].astype(np.uint32).view(np.int32)
+                chars = (words % np.uint64(0xCF00) + np.uint64(0x100)).astype(">u2")
+                ends = np.append(0, np.cumsum(size * 2)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(place.astype(np.int32)),
+                    pa.array(name.view(np.int64)), pa.array(size.astype(np.int32)), pa.array(different.astype(np.int32)),
+                    pa.array(code.view(np.int64)), *[pa.array(x.view(np.int64)) for x in odd],
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(taken)).astype(np.int32)), pa.array(rare)),
+                    pa.BinaryArray.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(chars.tobytes())]),
+                ], ["document", "id", "place", "name", "size", "different", "code", "odd0", "odd1", "rare", "words"])
+
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(describe, f"document long, id {id_type}, place int, name long, size int, different int, code long, "
+                                     "odd0 long, odd1 long, rare array<int>, words binary")
 
 
 def block_keys(code: Column) -> Column:
     """The keys of a SimHash: every two of its blocks with their numbers."""
-    blocks, low = [], 0
-    for size in BLOCKS:
-        blocks.append(F.shiftrightunsigned(code, low).bitwiseAND(F.lit((1 << size) - 1)))
-        low += size
-    return F.array(*[F.shiftleft(blocks[a], 13).bitwiseOR(blocks[b]).bitwiseOR(F.lit(k << 26))
-                     for k, (a, b) in enumerate(combinations(range(len(BLOCKS)), 2))])
+    blocks = [F.shiftrightunsigned(code, low).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) for low in range(0, 64, BLOCK_BITS)]
+    return F.array(*[F.shiftleft(blocks[a], BLOCK_BITS).bitwiseOR(blocks[b]).bitwiseOR(F.lit(k << 2 * BLOCK_BITS))
+                     for k, (a, b) in enumerate(combinations(range(len(blocks)), 2))])
 
 
-def _near(a: str, b: str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= HASH_BITS_APART
-
-
-def word_string(line: Column) -> Column:
-    """A line as a string with one character for each word, so that edits count in words."""
-    number = F.transform(F.split(line, " "), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0xCF00)) + 0x100), 4, "0"))
-    return F.decode(F.unhex(F.array_join(number, "")), "UTF-16BE")
-
-
-def most_edits(words: Column) -> Column:
-    """How many words of a line may differ in a line similar to it that is no shorter."""
-    return F.floor(words * (1 - SIMILARITY) + 1e-9).cast("int")
-
-
-def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The (name, other) pairs of which at most one word in five has to be changed, added or left out."""
-    both = pairs.join(texts, "name").join(texts.select(F.col("name").alias("other"), F.col("line").alias("other_line")), "other")
-    most = most_edits(F.greatest(F.length("line"), F.length("other_line")))
-    return both.where(F.call_function("levenshtein", F.col("line"), F.col("other_line"), most) >= 0).select("name", "other")
+def led_lines(distinct: DataFrame) -> DataFrame:
+    """(name, other): each line with the leaders of its keys.
 
-
-def word_levels(words: DataFrame) -> bytes:
-    """How many lines have the words of each bucket, as one byte for each of ``WORD_BUCKETS`` buckets.
-
-    ``words`` has one column of word hashes, distinct within a line.  The size of the table is
-    fixed, whatever the number of different words.
-    """
-    level = F.least(F.lit(255), F.floor(F.log2(F.count("*") + 1) * 8)).cast("int")
-    counts = words.groupBy(_bucket(F.col(words.columns[0])).alias("bucket")).agg(level.alias("level"))
-    every = counts.unionByName(words.sparkSession.range(WORD_BUCKETS).select(F.col("id").alias("bucket"), F.lit(0).alias("level")))
-    table = every.groupBy("bucket").agg(F.lpad(F.hex(F.max("level")), 2, "0").alias("level")).agg(F.array_sort(F.collect_list(F.struct("bucket", "level"))).alias("t"))
-    return bytes(table.select(F.unhex(F.array_join("t.level", ""))).first()[0])
-
-
-def _bucket(word: Column) -> Column:
-    return F.pmod(word, F.lit(WORD_BUCKETS))
-
-
-def rare_words(distinct: DataFrame) -> DataFrame:
-    """The words by which each line can have a partner, with their place in the line's order.
-
-    Similar lines differ in at most a quarter of the shorter one's words.  So they share one of
-    that many words and one more, taken from each line in any fixed order.  Taking those first whose
-    bucket the fewest lines have mostly leaves out a passage that many of them share.
-    Returns (word, place, name, size, different), the last two being the line's words and its
-    different words, for the words that several lines have among these.
+    The leader is the line that occurs most often, as near copies are mostly closest to it.
     """
-    every = F.split("line", " ")
-    lines = distinct.select("name", F.size(every).alias("size"), F.array_distinct(F.transform(every, lambda word: F.xxhash64(word))).alias("words"))
-    levels = F.lit(word_levels(lines.select(F.explode("words"))))
-    order = F.array_sort(F.transform("words", lambda word: F.struct(F.substring(levels, (_bucket(word) + 1).cast("int"), F.lit(1)).alias("level"), word.alias("word"))))
-    first = F.slice(order, F.lit(1), F.floor(F.col("size") * (1 / SIMILARITY - 1) + 1e-9).cast("int") + 1)
-    ranked = lines.select("name", "size", F.size("words").alias("different"), F.posexplode(first).alias("place", "w")).withColumn("word", F.col("w.word")).drop("w")
-    shared = ranked.groupBy("word").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low != high").select("word")
-    return ranked.join(shared, "word", "left_semi")
-
-
-def may_be_similar() -> Column:
-    """Whether two lines whose first common word has these places can have enough words in common."""
-    edits = most_edits(F.greatest("size", "other_size"))
-    different = F.greatest("different", "other_different")
-    return ((F.abs(F.col("size") - F.col("other_size")) <= edits) & (F.col("place") + different - F.col("different") <= edits)
-            & (F.col("other_place") + different - F.col("other_different") <= edits))
+    keyed = distinct.select("name", "copies", F.explode(block_keys(F.col("code"))).alias("key"))
+    leaders = keyed.groupBy("key").agg(F.min(F.struct(-F.col("copies"), "name")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+    leaders = cut_lineage(leaders.select("key", F.col("leader.name").alias("other")), "line-leaders")
+    return keyed.join(leaders, "key").where("name != other").select("name", "other").distinct()
 
 
-def shared_keys(codes: DataFrame) -> DataFrame:
-    """(key, name, code, other, other_code): the lines under each key that several share, with the key's leader.
-
-    The leader is the line that occurs most often, as near copies are mostly closest to it.
+def similar_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` whose lines name and other need at most one word in five changed, added or left out."""
+    named = pairs.select("name").unionByName(pairs.select(F.col("other").alias("name"))).distinct()
+    texts = lines.select("name", "words").join(named, "name", "left_semi").groupBy("name").agg(F.first("words").alias("words"))
+    texts = cut_lineage(texts.select("name", F.decode("words", "UTF-16BE").alias("line")), "compared-lines")
+    both = pairs.join(texts, "name").join(texts.select(F.col("name").alias("other"), F.col("line").alias("other_line")), "other")
+    most = F.floor(F.greatest(F.length("line"), F.length("other_line")) * (1 - SIMILARITY) + 1e-9).cast("int")
+    return both.where(F.call_function("levenshtein", F.col("line"), F.col("other_line"), most) >= 0).select(pairs.columns)
+
+
+def _may_be_similar(a: dict, b: dict) -> np.ndarray:
+    """Whether pairs of lines whose first common word has these places can have enough words in common."""
+    edits = (np.maximum(a["size"], b["size"]) * (1 - SIMILARITY) + 1e-9).astype(np.int64)
+    different = np.maximum(a["different"], b["different"])
+    changed = sum(np.bitwise_count((a[c] ^ b[c]).view(np.uint64)).astype(np.int64) for c in ("odd0", "odd1"))
+    return ((np.abs(a["size"] - b["size"]) <= edits) & (changed <= 2 * edits)
+            & (a["place"] + different - a["different"] <= edits) & (b["place"] + different - b["different"] <= edits))
+
+
+def _pairs_in_lists(rows: dict) -> Iterator[pa.RecordBatch]:
+    """Possible pairs between the parts of each list; ``rows`` are whole lists, ordered by list and part."""
+    count = len(rows["name"])
+    new_list = np.append(np.any([np.diff(rows[c]) != 0 for c in ("word", "low", "high")], axis=0), True)
+    new_part = new_list | np.append(np.diff(rows["part"]) != 0, True)
+    list_ends, part_ends = (np.flatnonzero(ends) + 1 for ends in (new_list, new_part))
+    own = np.arange(count)
+    after = part_ends[np.searchsorted(part_ends, own, "right")]
+    partners = list_ends[np.searchsorted(list_ends, own, "right")] - after
+    total = np.append(0, np.cumsum(partners))
+    at = 0
+    while at < count:
+        end = max(at + 1, int(np.searchsorted(total, total[at] + PAIRS_AT_ONCE, "right")) - 1)
+        left = np.repeat(own[at:end], partners[at:end])
+        right = np.arange(total[at], total[end]) - total[left] + after[left]
+        near = _may_be_similar(*({c: rows[c][side] for c in ("size", "different", "place", "odd0", "odd1")} for side in (left, right)))
+        left, right = left[near], right[near]
+        if len(left):
+            yield pa.RecordBatch.from_arrays([pa.array(rows[c][side]) for side in (left, right) for c in ("name", "part")],
+                                             ["name", "part", "other", "other_part"])
+        at = end
+
+
+def pairs_by_rare_words(distinct: DataFrame) -> DataFrame:
+    """(name, part, other, other_part): lines of different parts that share a rare word and may be similar.
+
+    The lines of a word that more than ``LIST_LINES`` lines have are dealt into blocks, and
+    every two blocks make a list of their own, so that no task gets all lines of a word.
     """
-    keyed = codes.select("name", "code", "copies", F.explode(F.concat(block_keys(F.col("code")), "ends")).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low != high").select("key")
-    lists = cut_lineage(keyed.join(shared, "key", "left_semi"), "line-keys")
-    leaders = lists.groupBy("key").agg(F.min(F.struct(-F.col("copies"), "name", "code")).alias("leader"))
-    return lists.join(leaders, "key").select("key", "name", "code", F.col("leader.name").alias("other"), F.col("leader.code").alias("other_code"))
+    words = distinct.select("name", "part", "size", "different", "odd0", "odd1", F.posexplode("rare").alias("place", "word"))
+    long = distinct.select(F.explode("rare").alias("word")).groupBy("word").agg(F.ceil(F.count("*") / LIST_LINES).cast("int").alias("blocks"))
+    long = cut_lineage(long.where("blocks > 1"), "long-lists")
+    words = words.join(long, "word", "left").withColumn("own", F.pmod(F.xxhash64("name"), F.coalesce("blocks", F.lit(1))).cast("int"))
+    words = words.withColumn("with", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
+    words = words.select("word", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"),
+                         "part", "name", "place", "size", "different", "odd0", "odd1")
+
+    def compare(batches):
+        rows = None
+        for batch in batches:
+            more = {c: batch.column(c).to_numpy() for c in batch.schema.names}
+            rows = more if rows is None else {c: np.concatenate([rows[c], more[c]]) for c in more}
+            changes = np.flatnonzero(np.any([np.diff(rows[c]) != 0 for c in ("word", "low", "high")], axis=0))
+            if len(changes):
+                whole = changes[-1] + 1
+                yield from _pairs_in_lists({c: x[:whole] for c, x in rows.items()})
+                rows = {c: x[whole:] for c, x in rows.items()}
+        if rows is not None and len(rows["name"]):
+            yield from _pairs_in_lists(rows)
+
+    lists = words.repartition("word", "low", "high").sortWithinPartitions("word", "low", "high", "part")
+    return lists.mapInArrow(compare, "name long, part long, other long, other_part long").distinct()
 
 
 def line_groups(lines: DataFrame) -> DataFrame:
     """(name, part) of the distinct lines that are similar to others."""
-    distinct = cut_lineage(lines.groupBy("name").agg(F.min("line").alias("line"), F.count("*").alias("copies")), "distinct-lines")
-    codes = cut_lineage(line_hashes(distinct), "line-hashes")
-    texts = cut_lineage(distinct.select("name", word_string(F.col("line")).alias("line")), "compared-lines")
-    led = cut_lineage(shared_keys(codes).where("name != other").where(_near("code", "other_code")).select("name", "other").distinct(), "line-pairs")
-    parts = connected_components(similar_pairs(led, texts)).select(F.col("node").alias("name"), F.col("component").alias("part"))
-    words = cut_lineage(rare_words(distinct).join(parts, "name", "left").withColumn("part", F.coalesce("part", "name")), "rare-words")
-    others = words.select("word", *[F.col(c).alias(f"other_{c}") for c in ("place", "name", "part", "size", "different")])
-    apart = (words.join(others, (words["word"] == others["word"]) & (F.col("part") < F.col("other_part")) & may_be_similar())
-             .select("name", F.col("other_name").alias("other"), "part", "other_part").distinct())
-    apart = cut_lineage(apart.join(led, ["name", "other"], "left_anti"), "line-pairs")
-    more = similar_pairs(apart.select("name", "other"), texts).join(apart, ["name", "other"]).select("part", "other_part")
-    tops = connected_components(more).select(F.col("node").alias("part"), F.col("component").alias("top"))
+    columns = ("size", "different", "code", "odd0", "odd1", "rare")
+    distinct = cut_lineage(lines.groupBy("name").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in columns]), "distinct-lines")
+    led = cut_lineage(led_lines(distinct), "line-pairs")
+    parts = connected_components(similar_pairs(led, lines)).select(F.col("node").alias("name"), F.col("component").alias("part"))
+    placed = distinct.join(parts, "name", "left").withColumn("part", F.coalesce("part", "name"))
+    apart = cut_lineage(pairs_by_rare_words(placed), "line-pairs")
+    tops = connected_components(similar_pairs(apart, lines).select("part", "other_part"))
+    tops = tops.select(F.col("node").alias("part"), F.col("component").alias("top"))
     alone = tops.join(parts, tops["part"] == parts["name"], "left_anti").select(F.col("part").alias("name"), F.col("top").alias("part"))
     return parts.join(tops, "part", "left").select("name", F.coalesce("top", "part").alias("part")).unionByName(alone)
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                        count_column: str = "dropped_lines") -> DataFrame:
+                        count_column: str = "dropped_lines", least_words: int = LEAST_WORDS) -> DataFrame:
     """Keep one occurrence of every group of similar lines; adds the number of lines dropped.
 
     The occurrence with the smallest id and place stays (a NULL id comes first), so every
     group keeps exactly one line, repeated rows of one document aside.  Lines with fewer than
-    ``LEAST_WORDS`` words always stay, as do NULL texts and the order of lines.  Other columns
-    are kept as they are.
+    ``least_words`` words, such as headings, always stay, even where they repeat exactly, as do
+    NULL texts and the order of lines.  Other columns are kept as they are.
     """
-    lines = cut_lineage(lines_of(docs, id_column, text_column), "lines")
+    lines = cut_lineage(lines_of(docs, id_column, text_column, least_words), "lines")
     spots = lines.select("name", "document", "place", F.struct("id", "document", "place").alias("spot"))
     per_line = spots.groupBy("name").agg(F.min("spot").alias("spot"), F.count("*").alias("n"))
     placed = cut_lineage(per_line.join(line_groups(lines), "name", "left").withColumn("part", F.coalesce("part", "name")), "line-groups")
