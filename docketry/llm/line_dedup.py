@@ -2,7 +2,8 @@
 
 Every distinct normalised line gets a 64-bit SimHash of its less common words.  The hash is cut into
 four blocks, and every pair of blocks is a key: by the pigeonhole principle two hashes that differ
-in at most two bits share a key, and many of those that differ in a few more do as well.
+in at most two bits share a key, and many of those that differ in a few more do as well.  Three more
+keys, each of two words drawn by hash, catch near copies whose hashes differ in more bits.
 Each line is first compared, by edit distance in words, with the most frequent line under its keys.
 This joins large groups of near copies without forming all their pairs, but finds only some of
 the similar lines.  Then all lines that are still in different groups are compared if they share
@@ -32,6 +33,7 @@ SIMILARITY = 0.8
 BLOCK_BITS = 16
 COMMON_SHARE = 16
 WORD_BUCKETS = 1 << 18
+DRAWS = 3
 LIST_LINES = 4096
 PAIRS_AT_ONCE = 1 << 20
 
@@ -64,15 +66,18 @@ def _lines(texts: pa.Array, least_words: int) -> Iterator[tuple[np.ndarray, ...]
             yield row + rows[keep], place[keep], size[keep], hashes[np.repeat(keep, size)]
 
 
-def _different_words(size: np.ndarray, words: np.ndarray, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's different words, those of the lowest level first; returns (words, line of each)."""
+def numbered_words(size: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's words, hashed together with how often the line had them before; returns (words, line of each).
+
+    So the words of a line are all different, and one edit changes at most one of them into another.
+    """
     line = np.repeat(np.arange(len(size)), size)
-    rank = words if levels is None else (levels[words % WORD_BUCKETS].astype(np.uint64) << np.uint64(56)) | (words >> np.uint64(8))
-    order = np.lexsort((rank, line))
-    words, line = words[order], line[order]
+    words = words[np.lexsort((words, line))]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-    return words[new], line[new]
+    own = np.arange(len(words))
+    before = (own - np.maximum.accumulate(np.where(new, own, 0))).astype(np.uint64)
+    return np.where(new, words, mix(words + before)), line
 
 
 def word_levels(texts: DataFrame, least_words: int) -> np.ndarray:
@@ -84,7 +89,7 @@ def word_levels(texts: DataFrame, least_words: int) -> np.ndarray:
         counts = np.zeros(WORD_BUCKETS, np.int64)
         for batch in batches:
             for _, _, size, words in _lines(batch.column(0), least_words):
-                counts += np.bincount((_different_words(size, words)[0] % WORD_BUCKETS).astype(np.int64), minlength=WORD_BUCKETS)
+                counts += np.bincount((numbered_words(size, words)[0] % WORD_BUCKETS).astype(np.int64), minlength=WORD_BUCKETS)
         filled = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["bucket", "n"])
 
@@ -110,12 +115,21 @@ def sim_hashes(words: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
     return codes
 
 
+def least_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``DRAWS`` numbers for each line, each made of two words drawn by hash, so that near copies mostly draw the same."""
+    keys = []
+    for draw in range(DRAWS):
+        pair = [np.minimum.reduceat(mix(words + np.uint64(2 * draw + side + 1)), starts) for side in (0, 1)]
+        keys.append(mix(pair[0] + mix(pair[1] + np.uint64(draw))))
+    return np.stack(keys, axis=1).view(np.int64)
+
+
 def lines_of(docs: DataFrame, id_column: str, text_column: str, least_words: int = LEAST_WORDS) -> DataFrame:
     """Every line with at least ``least_words`` words, with what its comparisons need.
 
-    Returns (document, id, place, name, size, different, code, odd0, odd1, rare, words): ``name`` is a
-    hash of the whole line, ``size`` and ``different`` count its words and its different words,
-    ``code`` is its SimHash, and ``words`` has two bytes for each word.  ``odd0`` and ``odd1`` have one bit for each of 128
+    Returns (document, id, place, name, size, code, drawn, odd0, odd1, rare, words): ``name`` is a
+    hash of the whole line, ``size`` counts its words, ``code`` is its SimHash, ``drawn`` holds more
+    keys of near copies, and ``words`` has two bytes for each word.  ``odd0`` and ``odd1`` have one bit for each of 128
     groups of words, set if the line has an odd number of them: every changed word changes at most two.
 
     ``rare`` holds the words by which the line can have a partner.  Similar lines differ in at most a
@@ -134,28 +148,30 @@ def lines_of(docs: DataFrame, id_column: str, text_column: str, least_words: int
                 starts = np.cumsum(size) - size
                 spot = (np.arange(len(words)) - np.repeat(starts, size)).astype(np.uint64)
                 name = mix(np.add.reduceat(mix(words + mix(spot + np.uint64(1))), starts))
-                bit = np.uint64(1) << (words & np.uint64(63))
-                high = (words & np.uint64(64)) > 0
+                every, line = numbered_words(size, words)
+                rank = (levels[every % WORD_BUCKETS].astype(np.uint64) << np.uint64(56)) | (every >> np.uint64(8))
+                every = every[np.lexsort((rank, line))]
+                bit = np.uint64(1) << (every & np.uint64(63))
+                high = (every & np.uint64(64)) > 0
                 odd = [np.bitwise_xor.reduceat(np.where(high == side, bit, np.uint64(0)), starts) for side in (False, True)]
-                every, line = _different_words(size, words, levels)
-                different = np.bincount(line, minlength=len(size))
                 telling = levels[every % WORD_BUCKETS] < common
                 code = sim_hashes(every[telling], line[telling], len(size))
-                taken = np.minimum(different, (size * (1 / SIMILARITY - 1) + 1e-9).astype(np.int64) + 1)
-                rank = np.arange(len(every)) - np.repeat(np.cumsum(different) - different, different)
-                rare = every[rank < np.repeat(taken, different)].astype(np.uint32).view(np.int32)
+                drawn = least_hashes(every, starts)
+                taken = (size * (1 / SIMILARITY - 1) + 1e-9).astype(np.int64) + 1
+                rare = every[spot.astype(np.int64) < np.repeat(taken, size)].astype(np.uint32).view(np.int32)
                 chars = (words % np.uint64(0xCF00) + np.uint64(0x100)).astype(">u2")
                 ends = np.append(0, np.cumsum(size * 2)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(place.astype(np.int32)),
-                    pa.array(name.view(np.int64)), pa.array(size.astype(np.int32)), pa.array(different.astype(np.int32)),
-                    pa.array(code.view(np.int64)), *[pa.array(x.view(np.int64)) for x in odd],
+                    pa.array(name.view(np.int64)), pa.array(size.astype(np.int32)),
+                    pa.array(code.view(np.int64)), pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1, dtype=np.int32) * DRAWS), pa.array(drawn.ravel())),
+                    *[pa.array(x.view(np.int64)) for x in odd],
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(taken)).astype(np.int32)), pa.array(rare)),
                     pa.BinaryArray.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(chars.tobytes())]),
-                ], ["document", "id", "place", "name", "size", "different", "code", "odd0", "odd1", "rare", "words"])
+                ], ["document", "id", "place", "name", "size", "code", "drawn", "odd0", "odd1", "rare", "words"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(describe, f"document long, id {id_type}, place int, name long, size int, different int, code long, "
+    return rows.mapInArrow(describe, f"document long, id {id_type}, place int, name long, size int, code long, drawn array<long>, "
                                      "odd0 long, odd1 long, rare array<int>, words binary")
 
 
@@ -171,7 +187,7 @@ def led_lines(distinct: DataFrame) -> DataFrame:
 
     The leader is the line that occurs most often, as near copies are mostly closest to it.
     """
-    keyed = distinct.select("name", "copies", F.explode(block_keys(F.col("code"))).alias("key"))
+    keyed = distinct.select("name", "copies", F.explode(F.concat(block_keys(F.col("code")), "drawn")).alias("key"))
     leaders = keyed.groupBy("key").agg(F.min(F.struct(-F.col("copies"), "name")).alias("leader"), F.count("*").alias("n")).where("n > 1")
     leaders = cut_lineage(leaders.select("key", F.col("leader.name").alias("other")), "line-leaders")
     return keyed.join(leaders, "key").where("name != other").select("name", "other").distinct()
@@ -187,15 +203,6 @@ def similar_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return both.where(F.call_function("levenshtein", F.col("line"), F.col("other_line"), most) >= 0).select(pairs.columns)
 
 
-def _may_be_similar(a: dict, b: dict) -> np.ndarray:
-    """Whether pairs of lines whose first common word has these places can have enough words in common."""
-    edits = (np.maximum(a["size"], b["size"]) * (1 - SIMILARITY) + 1e-9).astype(np.int64)
-    different = np.maximum(a["different"], b["different"])
-    changed = sum(np.bitwise_count((a[c] ^ b[c]).view(np.uint64)).astype(np.int64) for c in ("odd0", "odd1"))
-    return ((np.abs(a["size"] - b["size"]) <= edits) & (changed <= 2 * edits)
-            & (a["place"] + different - a["different"] <= edits) & (b["place"] + different - b["different"] <= edits))
-
-
 def _pairs_in_lists(rows: dict) -> Iterator[pa.RecordBatch]:
     """Possible pairs between the parts of each list; ``rows`` are whole lists, ordered by list and part."""
     count = len(rows["name"])
@@ -211,27 +218,32 @@ def _pairs_in_lists(rows: dict) -> Iterator[pa.RecordBatch]:
         end = max(at + 1, int(np.searchsorted(total, total[at] + PAIRS_AT_ONCE, "right")) - 1)
         left = np.repeat(own[at:end], partners[at:end])
         right = np.arange(total[at], total[end]) - total[left] + after[left]
-        near = _may_be_similar(*({c: rows[c][side] for c in ("size", "different", "place", "odd0", "odd1")} for side in (left, right)))
+        edits = (np.maximum(rows["size"][left], rows["size"][right]) * (1 - SIMILARITY) + 1e-9).astype(np.int32)
+        changed = sum(np.bitwise_count((rows[c][left] ^ rows[c][right]).view(np.uint64)).astype(np.int32) for c in ("odd0", "odd1"))
+        near = (changed <= 2 * edits) & (np.abs(rows["size"][left] - rows["size"][right]) <= edits)
         left, right = left[near], right[near]
         if len(left):
-            yield pa.RecordBatch.from_arrays([pa.array(rows[c][side]) for side in (left, right) for c in ("name", "part")],
-                                             ["name", "part", "other", "other_part"])
+            least = np.minimum(rows["listed"][left], rows["listed"][right]) - edits[near]
+            yield pa.RecordBatch.from_arrays([*[pa.array(rows[c][side]) for side in (left, right) for c in ("name", "part")], pa.array(least)],
+                                             ["name", "part", "other", "other_part", "least"])
         at = end
 
 
 def pairs_by_rare_words(distinct: DataFrame) -> DataFrame:
-    """(name, part, other, other_part): lines of different parts that share a rare word and may be similar.
+    """(name, part, other, other_part): lines of different parts that share enough rare words to be similar.
 
+    Of the rare words of the line whose last one comes first in the common order, all but those
+    changed are rare words of the other line too.
     The lines of a word that more than ``LIST_LINES`` lines have are dealt into blocks, and
     every two blocks make a list of their own, so that no task gets all lines of a word.
     """
-    words = distinct.select("name", "part", "size", "different", "odd0", "odd1", F.posexplode("rare").alias("place", "word"))
+    words = distinct.select("name", "part", "size", F.size("rare").alias("listed"), "odd0", "odd1", F.explode("rare").alias("word"))
     long = distinct.select(F.explode("rare").alias("word")).groupBy("word").agg(F.ceil(F.count("*") / LIST_LINES).cast("int").alias("blocks"))
     long = cut_lineage(long.where("blocks > 1"), "long-lists")
     words = words.join(long, "word", "left").withColumn("own", F.pmod(F.xxhash64("name"), F.coalesce("blocks", F.lit(1))).cast("int"))
     words = words.withColumn("with", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
     words = words.select("word", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"),
-                         "part", "name", "place", "size", "different", "odd0", "odd1")
+                         "part", "name", "size", "listed", "odd0", "odd1")
 
     def compare(batches):
         rows = None
@@ -247,12 +259,14 @@ def pairs_by_rare_words(distinct: DataFrame) -> DataFrame:
             yield from _pairs_in_lists(rows)
 
     lists = words.repartition("word", "low", "high").sortWithinPartitions("word", "low", "high", "part")
-    return lists.mapInArrow(compare, "name long, part long, other long, other_part long").distinct()
+    pairs = lists.mapInArrow(compare, "name long, part long, other long, other_part long, least int")
+    shared = pairs.groupBy("name", "part", "other", "other_part").agg(F.count("*").alias("n"), F.min("least").alias("least"))
+    return shared.where("n >= least").drop("n", "least")
 
 
 def line_groups(lines: DataFrame) -> DataFrame:
     """(name, part) of the distinct lines that are similar to others."""
-    columns = ("size", "different", "code", "odd0", "odd1", "rare")
+    columns = ("size", "code", "drawn", "odd0", "odd1", "rare")
     distinct = cut_lineage(lines.groupBy("name").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in columns]), "distinct-lines")
     led = cut_lineage(led_lines(distinct), "line-pairs")
     parts = connected_components(similar_pairs(led, lines)).select(F.col("node").alias("name"), F.col("component").alias("part"))
