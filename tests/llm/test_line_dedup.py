@@ -79,3 +79,37 @@ def test_lines_with_several_changed_words_are_found(spark):
                 copies.append(" ".join(line))
     got = run(spark, lines + copies)
     assert [got[k][1] for k in range(len(got))] == [0] * len(lines) + [1] * len(copies)
+
+
+def edits(a, b):
+    """Words to change, add or leave out to turn one list of words into the other."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_groups_equal_those_of_all_pairs(spark):
+    """Made-up lines of few different words, many of them repeated, with up to three words changed, added or left out."""
+    rng = random.Random(12)
+    words = [f"word{k}" for k in range(40)]
+    lines = [rng.choices(words[:rng.choice((3, 40))], k=rng.randrange(5, 25)) for _ in range(60)]
+    for line in lines[:60]:
+        for _ in range(2):
+            copy = list(line)
+            for _ in range(rng.randrange(4)):
+                at = rng.randrange(len(copy))
+                copy[at:at + rng.randrange(2)] = rng.choices(words, k=rng.randrange(2))
+            lines.append(copy)
+    lines = [line for line in lines if len(line) >= 5]
+    rng.shuffle(lines)
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if group[i] != group[j] and edits(a, b) <= max(len(a), len(b)) // 5:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = run(spark, [" ".join(line) for line in lines])
+    assert [got[k][1] for k in range(len(lines))] == [int(g != k) for k, g in enumerate(group)]
