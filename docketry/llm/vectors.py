@@ -34,23 +34,26 @@ def sample_matrix(vectors: DataFrame, dims: int, rows: int) -> np.ndarray:
     return matrix([r.vector for r in vectors.orderBy(F.xxhash64("id"), "id").select("vector").limit(rows).collect()], dims)
 
 
-def pack_blocks(rows: DataFrame, dims: int, size: int) -> DataFrame:
-    """Pack (id, copies, vector) rows, in the order in which a task has them, into blocks of ``size`` rows."""
+def pack_blocks(rows: DataFrame, dims: int, size: int, number: type = np.float64) -> DataFrame:
+    """Pack (id, copies, vector) rows, in the order in which a task has them, into blocks of ``size`` rows.
+
+    The parts of the vectors are stored as ``number``.
+    """
 
     def run(batches):
-        number, held = TaskContext.get().partitionId() << 32, []
+        block, held = TaskContext.get().partitionId() << 32, []
         for batch in batches:
             held.append(batch)
             while sum(len(b) for b in held) >= size:
                 table = pa.Table.from_batches(held)
-                yield pack(table.slice(0, size), number)
-                number, held = number + 1, table.slice(size).to_batches()
+                yield pack(table.slice(0, size), block)
+                block, held = block + 1, table.slice(size).to_batches()
         if sum(len(b) for b in held):
-            yield pack(pa.Table.from_batches(held), number)
+            yield pack(pa.Table.from_batches(held), block)
 
-    def pack(table, number):
-        values = matrix(table.column("vector").to_pylist(), dims)
-        columns = [[number], [table.column("id").to_pylist()], [table.column("copies").to_pylist()], [dims], [values.tobytes()]]
+    def pack(table, block):
+        values = matrix(table.column("vector").to_pylist(), dims).astype(number)
+        columns = [[block], [table.column("id").to_pylist()], [table.column("copies").to_pylist()], [dims], [values.tobytes()]]
         types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
                                           ["block", "ids", "copies", "dims", "packed"])
@@ -58,5 +61,6 @@ def pack_blocks(rows: DataFrame, dims: int, size: int) -> DataFrame:
     return rows.select("id", "copies", "vector").mapInArrow(run, BLOCK_SCHEMA)
 
 
-def unpack(packed: bytes, dims: int) -> np.ndarray:
-    return np.frombuffer(packed, np.float64).reshape(-1, dims)
+def unpack(packed: bytes, dims: int, number: type = np.float64) -> np.ndarray:
+    """The vectors of a block as doubles."""
+    return np.frombuffer(packed, number).reshape(-1, dims).astype(np.float64, copy=False)

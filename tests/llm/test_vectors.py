@@ -1,7 +1,9 @@
 import numpy as np
 
+from docketry.llm import grid_join
 from docketry.llm.code_search import nearest_embeddings, nearest_vectors
 from docketry.llm.grid_join import vector_components
+from docketry.session import cut_lineage
 
 SCHEMA = "vec_id long, embedding array<float>, name string, copies int"
 ODD = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [float("inf")] * 16]
@@ -75,3 +77,20 @@ def test_equal_rows_rank_by_id(spark):
     for query, rows in got.groupby("query_id"):
         scores = {k: round(float(x[k * 7 % 30] @ x[query * 7 % 30]), 9) for k in range(1200) if k != query}
         assert rows["vec_id"].tolist() == sorted(scores, key=lambda k: (-scores[k], k))[:20]
+
+
+def test_blocks_are_joined_in_rounds_that_find_every_link(spark, monkeypatch):
+    monkeypatch.setattr(grid_join, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(grid_join, "LARGEST_BLOCK", 16)
+    monkeypatch.setattr(grid_join, "ROUND_BYTES", 1)
+    steps = []
+    monkeypatch.setattr(grid_join, "cut_lineage", lambda df, name: steps.append(name) or cut_lineage(df, name))
+    rng = np.random.default_rng(5)
+    points = np.repeat(rng.normal(size=(50, 6)), 3, axis=0) + rng.normal(scale=0.1, size=(150, 6))
+    points[140:] = points[:10]
+    points = points.astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(points)], "vec_id long, embedding array<float>")
+    unit = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    expected = dict(enumerate(((unit @ unit.T >= 0.95).sum(1) - 1).tolist()))
+    assert {r.vec_id: r.n_links for r in grid_join.vector_components(table).collect()} == expected
+    assert steps.count("vector-links") > 3
