@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.citations import normalize_citation
 from docketry.functions.clean import clean_lookup_value, normalize_missing, squish
 from docketry.functions.keys import full_name
 from docketry.operators.aggregate import last_row_per_key, ordered_distinct_lists
@@ -24,7 +23,7 @@ from docketry.plans.cohort import with_statute
 from docketry.operators.joins import JoinGuardError, guarded_join
 from docketry.plans.spine import load_spine
 from docketry.session import cut_lineage
-from docketry.sources.tables import ORDER_COL, read_table
+from docketry.sources.tables import ORDER_COL, place_in_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -54,10 +53,15 @@ def _cleaned(name: str, source: str | None = None) -> Column:
     return normalize_missing(source or name)
 
 
+def with_lead_statute(cases: DataFrame) -> DataFrame:
+    """Add the normalised lead charge, which ``case_columns`` needs, worked out once per distinct text."""
+    return with_statute(cases, "lead_charge", "lead_statute")
+
+
 def case_columns() -> dict[str, Column]:
     return {
         "case_status": _cleaned("status"),
-        "lead_charge": normalize_missing(normalize_citation("lead_charge")),
+        "lead_charge": _cleaned("lead_statute"),
         "unit": _cleaned("unit"),
         "case_type": _cleaned("type"),
         "branch": _cleaned("branch"),
@@ -103,10 +107,10 @@ def latest_rows(child: DataFrame, keys: Sequence[str], columns: dict[str, Column
     names = [f"_r{i}" for i in range(len(keys))]
     wanted = spine.select(*[(squish(k) if i == 0 else F.col(k)).alias(n)
                             for i, (k, n) in enumerate(zip(SPINE_KEYS, names))])
-    rows = child.select(*[(squish(k) if i == 0 else F.col(k)).alias(n) for i, (k, n) in enumerate(zip(keys, names))],
-                        F.col(ORDER_COL), F.struct(*[c.alias(n) for n, c in columns.items()]).alias("_row"))
+    rows = child.select("*", *[(squish(k) if i == 0 else F.col(k)).alias(n) for i, (k, n) in enumerate(zip(keys, names))])
+    # The columns are computed by the aggregate, so only for rows that the spine has.
     latest = rows.join(wanted, names, "left_semi").groupBy(*names).agg(
-        F.max_by("_row", ORDER_COL).alias("_row"), F.count(F.lit(1)).alias(count))
+        F.max_by(F.struct(*[c.alias(n) for n, c in columns.items()]), place_in_table()).alias("_row"), F.count(F.lit(1)).alias(count))
     return latest.select(*names, "_row.*", count)
 
 
@@ -145,7 +149,8 @@ def latest_row_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
             ("sentences", ("district", "caseid", "partid"), sentence_columns(), "n_sentence_rows"),
             ("prog_cats", ("district", "caseid", "id"), {"prog_cat": _cleaned("prog_cat")}, "n_prog_cat_rows"),
             ("court_hist", ("district", "caseid", "id"), court_columns(), "n_court_rows")):
-        right = latest_rows(read_table(spark, base_dir, table, with_order=True), keys, columns, spine, count)
+        child = read_table(spark, base_dir, table, with_order=True)
+        right = latest_rows(with_lead_statute(child) if table == "cases" else child, keys, columns, spine, count)
         match = [out[a] == right[f"_r{i}"] for i, a in enumerate(("_d", "caseid", "id")[:len(keys)])]
         out = out.join(right, match, "left").drop(*[f"_r{i}" for i in range(len(keys))])
     counts = [c for c in out.columns if c.startswith("n_")]
@@ -171,7 +176,7 @@ def charge_summary_by_key(spine: DataFrame, charges_in_order: DataFrame) -> Data
     return ordered_distinct_lists(
         mine, ["_d", "caseid", "id"],
         {"category": F.col("category"), "pent_prov": F.col("_pent_prov")},
-        ORDER_COL, counts={"n_crthis": F.col("crthisid"), "n_inst": F.col("instid")})
+        place_in_table(), counts={"n_crthis": F.col("crthisid"), "n_inst": F.col("instid")})
 
 
 def charge_summary_df(spine: DataFrame, charges_in_order: DataFrame) -> DataFrame:
@@ -280,7 +285,7 @@ def judge_summary_df(spine: DataFrame, decoded_in_order: DataFrame) -> DataFrame
 # Queries over the stored tables --------------------------------------------------------------
 
 def case_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return attach_latest(load_spine(spark, base_dir), read_table(spark, base_dir, "cases", with_order=True),
+    return attach_latest(load_spine(spark, base_dir), with_lead_statute(read_table(spark, base_dir, "cases", with_order=True)),
                          ("district", "id"), case_columns(), "case", extra=["case_id"])
 
 

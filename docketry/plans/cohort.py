@@ -12,7 +12,7 @@ from docketry.functions.clean import squish
 from docketry.functions.keys import case_id
 from docketry.operators.aggregate import first_row_per_key, ordered_distinct_lists
 from docketry.session import cut_lineage, new_run_dir, output_root
-from docketry.sources.tables import ORDER_COL, read_table
+from docketry.sources.tables import ORDER_COL, place_in_table, read_table
 
 CASE_KEYS = ("district", "caseid")
 
@@ -62,7 +62,7 @@ def select_cohort_df(charges_in_order: DataFrame) -> DataFrame:
     """
     df = with_statute(charges_in_order).withColumn("_hit", in_code_list("statute"))
     lists = ordered_distinct_lists(df, CASE_KEYS, {"charges_list": F.col("statute")},
-                                   ORDER_COL, null_token="NA",
+                                   place_in_table(), null_token="NA",
                                    counts={"_hits": F.when(F.col("_hit"), F.lit("y"))})
     return (lists.filter(F.col("_hits") > 0)
                  .select(case_id().alias("case_id"), "district", "caseid", "charges_list"))

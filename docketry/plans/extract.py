@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.clean import squish
-from docketry.plans.attributes import case_columns, court_columns, latest_rows, sentence_columns
+from docketry.plans.attributes import case_columns, court_columns, latest_rows, sentence_columns, with_lead_statute
 from docketry.plans.cohort import cohort_keys
 from docketry.plans.spine import spine_df
 from docketry.session import cut_lineage, new_run_dir, output_root
@@ -53,7 +53,8 @@ def write_extract(spark: SparkSession, base_dir: str, out_dir: str, k: int = 5)
     for table, keys, columns, name in (("cases", ("district", "id"), case_columns(), "lead_charge"),
                                        ("sentences", ("district", "caseid", "partid"), sentence_columns(), "incar_type"),
                                        ("court_hist", KEYS, court_columns(), "disposition")):
-        right = latest_rows(read_table(spark, base_dir, table, with_order=True), keys, {name: columns[name]}, people, "_rows").drop("_rows")
+        child = read_table(spark, base_dir, table, with_order=True)
+        right = latest_rows(with_lead_statute(child) if table == "cases" else child, keys, {name: columns[name]}, people, "_rows").drop("_rows")
         match = [rows[a] == right[f"_r{i}"] for i, a in enumerate(("_d", "caseid", "id")[:len(keys)])]
         rows = rows.join(right, match, "left").drop(*[f"_r{i}" for i in range(len(keys))])
     same = [rows[t].eqNullSafe(F.col(f"own.{t}")) for t in TRAITS]

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.clean import clean_strings, normalize_missing, squish
@@ -22,7 +23,7 @@ from docketry.operators.joins import JoinAudit, JoinGuardError, check_audit, fir
 from docketry.operators.redact import REDACTION_POLICY, redact_columns
 from docketry.plans.attributes import (
     case_columns, charge_summary_by_key, court_columns, judge_decode_df, judge_summary_by_key,
-    latest_rows, sentence_columns, status_snapshot_by_key,
+    latest_rows, sentence_columns, status_snapshot_by_key, with_lead_statute,
 )
 from docketry.plans.cohort import CASE_KEYS, select_cohort_df
 from docketry.plans.spine import SPINE_COLUMNS, spine_df, spine_report
@@ -47,6 +48,8 @@ BUILT_COLUMNS = (SPINE_COLUMNS + CASE_COLS + SENTENCE_COLS + ("prog_cat", "charg
 # The published table: 59 columns, one row per kept participant row.  The id parts live on in the
 # display ids; the written build keeps them for the checks and for ordering the shards.
 WIDE_COLUMNS = tuple(c for c in BUILT_COLUMNS if c not in ("caseid", "id"))
+# The text columns that are not yet free of missing-value tokens and outer white space when the table is built.
+UNCLEANED_COLUMNS = ("participant_id", "case_id", "charges_list", "category", "pent_prov", "judge_list", "judge_name_first", "judge_type_first")
 DATE_COLUMNS = ("sys_init_date", "offense_from", "offense_to", "close_date", "sent_date", "disp_date")
 
 
@@ -92,7 +95,7 @@ def assemble(spark: SparkSession, base_dir: str, masked: bool = False, cases: st
         cohort = cut_lineage(select_cohort_df(charges), "cohort")
     spine = cut_lineage(spine_df(table("participants", with_order=False), cohort.select(*CASE_KEYS)), "spine")
     case_level = [
-        ("case", latest_rows(table(cases), ["district", "id"], case_columns(), spine, "_hit_case")),
+        ("case", latest_rows(with_lead_statute(table(cases)), ["district", "id"], case_columns(), spine, "_hit_case")),
         ("cohort", cohort.select(*_right_keys(cohort, ["district", "caseid"]), "charges_list", F.lit(1).alias("_hit_cohort"))),
     ]
     participant_level = [
@@ -188,13 +191,19 @@ NONE_MISSING = ("participant_id", "case_id", "district", "sys_init_date", "parti
 MAY_BE_MISSING = ("agency", "role", "n_participants", "offense_to", "charges_list", "pent_prov", "disp_reason2", "disp_reason3")
 
 
-def audit_columns(table: DataFrame) -> DataFrame:
+def _missing(column: str) -> Column:
+    """How many rows lack a value."""
+    return F.count("*") - F.count(F.col(column))
+
+
+def audit_columns(table: DataFrame, uncleaned: Iterable[str] | None = None) -> DataFrame:
     """Type, missing share and missing-value rule of each column, from one pass over the table.
 
-    An empty table has no missing shares, and its rules hold.
+    An empty table has no missing shares, and its rules hold.  ``uncleaned`` names the text
+    columns that still have to be cleaned, by default all.
     """
-    table = clean_strings(table)
-    counts = table.agg(F.count("*").alias("_n"), *[F.count_if(F.col(c).isNull()).alias(c) for c in table.columns])
+    table = clean_strings(table, uncleaned)
+    counts = table.agg(F.count("*").alias("_n"), *[_missing(c).alias(c) for c in table.columns])
     rows = []
     for name, kind in table.dtypes:
         rule = "none missing" if name in NONE_MISSING else None if name in MAY_BE_MISSING else "not all missing"
@@ -209,7 +218,7 @@ def audit_columns(table: DataFrame) -> DataFrame:
 
 def audit_defendant_table(spark: SparkSession, base_dir: str, stop: bool = False) -> DataFrame:
     """Audit the defendant table before it is published; with ``stop``, failed columns stop the job."""
-    report = audit_columns(build_wide_table(spark, base_dir))
+    report = audit_columns(build_wide_table(spark, base_dir), UNCLEANED_COLUMNS)
     if stop:
         failed = [r.col_name for r in report.where("NOT type_ok OR NOT rule_ok").collect()]
         if failed:
@@ -231,10 +240,10 @@ def missing_by_join(spark: SparkSession, base_dir: str) -> DataFrame:
     naming the first keys without a match.
     """
     _, built, _ = assemble(spark, base_dir)
-    table = clean_strings(built)
+    table = clean_strings(built, UNCLEANED_COLUMNS)
     counts = table.groupBy("district").agg(
-        F.count("*").alias("n_rows"), *[F.count_if(F.col(f"_hit_{name}").isNull()).alias(f"_un_{name}") for name, _ in JOINED_TABLES.values()],
-        *[F.count_if(F.col(c).isNull()).alias(c) for _, cols in JOINED_TABLES.values() for c in cols])
+        F.count("*").alias("n_rows"), *[_missing(f"_hit_{name}").alias(f"_un_{name}") for name, _ in JOINED_TABLES.values()],
+        *[_missing(c).alias(c) for _, cols in JOINED_TABLES.values() for c in cols])
     numbers = [c for c in counts.columns if c != "district"]
     levels = cut_lineage(counts.select(F.explode(F.array("district", F.lit("ALL"))).alias("district"), *numbers).groupBy("district")
                          .agg(*[F.sum(c).alias(c) for c in numbers]), "missing-counts")
