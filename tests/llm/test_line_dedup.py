@@ -1,6 +1,8 @@
 import random
 
-from docketry.llm.line_dedup import drop_repeated_lines
+from pyspark.sql import functions as F
+
+from docketry.llm.line_dedup import distinct_lines, drop_repeated_lines, lines_of
 
 SCHEMA = "doc_id long, text string, name string, place int"
 
@@ -113,3 +115,12 @@ def test_groups_equal_those_of_all_pairs(spark):
                 group = [low if g == high else g for g in group]
     got = run(spark, [" ".join(line) for line in lines])
     assert [got[k][1] for k in range(len(lines))] == [int(g != k) for k, g in enumerate(group)]
+
+
+def test_few_lines_are_compared_by_one_key_though_many_share_each_word(spark):
+    """Made-up lines of 30 out of 400 words, so that every word is in about 150 of 2,000 lines."""
+    rng = random.Random(3)
+    lines = [" ".join(f"word{k}" for k in rng.sample(range(400), 30)) for _ in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    keys = distinct_lines(lines_of(docs, "doc_id", "text")).select(F.explode("rare").alias("key"))
+    assert keys.groupBy("key").count().agg(F.max("count")).first()[0] < 15
