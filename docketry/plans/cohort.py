@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docketry.functions.citations import IMMIGRATION_CODES, in_code_list, normalize_citation
 from docketry.functions.clean import squish
 from docketry.functions.keys import case_id
-from docketry.operators.aggregate import first_row_per_key, ordered_distinct_lists
+from docketry.operators.aggregate import first_row_per_key
 from docketry.session import cut_lineage, new_run_dir, output_root
 from docketry.sources.tables import ORDER_COL, place_in_table, read_table
 
@@ -35,13 +35,14 @@ def citation_map(df: DataFrame, raw: str) -> DataFrame:
                            .withColumn("_hit", in_code_list("_statute")), "citations")
 
 
-def with_statute(charges: DataFrame, raw: str = "charge", out: str = "statute") -> DataFrame:
+def with_statute(charges: DataFrame, raw: str = "charge", out: str = "statute", source: DataFrame | None = None) -> DataFrame:
     """Add the normalised citation of ``raw`` by joining the distinct-citation map.
 
+    ``source`` is a table that holds all these citations and is cheaper to read than ``charges``.
     AQE turns the join into a broadcast once it has measured the map, and splits
     skewed partitions of a very frequent citation otherwise.
     """
-    m = citation_map(charges, raw).drop("_hit")
+    m = citation_map(charges if source is None else source, raw).drop("_hit")
     joined = charges.join(m, F.col(raw) == F.col("_raw"), "left").drop("_raw")
     return joined.withColumnRenamed("_statute", out)
 
@@ -58,14 +59,13 @@ def select_cohort_df(charges_in_order: DataFrame) -> DataFrame:
 
     The charge list joins the case's distinct normalised charges in order of
     first appearance, a NULL charge printing as 'NA'.  The hit flag and the
-    list come out of the same aggregation, so the charges are scanned once.
+    list come out of the same aggregation, so the charges are scanned once, and
+    only the lists of selected cases are put in order.
     """
-    df = with_statute(charges_in_order).withColumn("_hit", in_code_list("statute"))
-    lists = ordered_distinct_lists(df, CASE_KEYS, {"charges_list": F.col("statute")},
-                                   place_in_table(), null_token="NA",
-                                   counts={"_hits": F.when(F.col("_hit"), F.lit("y"))})
-    return (lists.filter(F.col("_hits") > 0)
-                 .select(case_id().alias("case_id"), "district", "caseid", "charges_list"))
+    firsts = with_statute(charges_in_order).groupBy(*CASE_KEYS, "statute").agg(F.min(place_in_table()).alias("_first"))
+    cases = firsts.groupBy(*CASE_KEYS).agg(F.bool_or(in_code_list("statute")).alias("_hit"), F.collect_list(F.struct("_first", "statute")).alias("_charges"))
+    charges_list = F.array_join(F.array_sort("_charges")["statute"], ", ", "NA")
+    return cases.filter("_hit").select(case_id().alias("case_id"), *CASE_KEYS, charges_list.alias("charges_list"))
 
 
 def select_cohort(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:

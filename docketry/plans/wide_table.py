@@ -22,7 +22,7 @@ from docketry.operators import quality as Q
 from docketry.operators.joins import JoinAudit, JoinGuardError, check_audit, first_keys
 from docketry.operators.redact import REDACTION_POLICY, redact_columns
 from docketry.plans.attributes import (
-    case_columns, charge_summary_by_key, court_columns, judge_decode_df, judge_summary_by_key,
+    case_columns, charge_summary_by_key, court_columns, judge_summary_by_key,
     latest_rows, sentence_columns, status_snapshot_by_key, with_lead_statute,
 )
 from docketry.plans.cohort import CASE_KEYS, select_cohort_df
@@ -63,11 +63,11 @@ def _join_keys(wide: DataFrame, right: DataFrame, n_keys: int) -> DataFrame:
 
     Every join names the same key columns of the wide side, so consecutive
     sort-merge joins on the same keys reuse its hash partitioning and only the
-    right side is shuffled.
+    right side is shuffled.  The district comes last, as numbers are sorted faster.
     """
     left_keys = ("_jd", "caseid", "id")[:n_keys]
     cond = [wide[k] == right[f"_r{i}"] for i, k in enumerate(left_keys)]
-    return wide.join(right, cond, "left").drop(*[f"_r{i}" for i in range(n_keys)])
+    return wide.join(right, [*cond[1:], cond[0]], "left").drop(*[f"_r{i}" for i in range(n_keys)])
 
 
 def assemble(spark: SparkSession, base_dir: str, masked: bool = False, cases: str = "cases", only: DataFrame | None = None,
@@ -94,28 +94,32 @@ def assemble(spark: SparkSession, base_dir: str, masked: bool = False, cases: st
     if cohort is None:
         cohort = cut_lineage(select_cohort_df(charges), "cohort")
     spine = cut_lineage(spine_df(table("participants", with_order=False), cohort.select(*CASE_KEYS)), "spine")
+    def latest(name: str, child: DataFrame, keys: list[str], columns: dict[str, Column]) -> tuple[str, DataFrame]:
+        return name, latest_rows(child, keys, columns, spine, f"_hit_{name}", whole=f"_{name}")
+
     case_level = [
-        ("case", latest_rows(with_lead_statute(table(cases)), ["district", "id"], case_columns(), spine, "_hit_case")),
+        latest("case", with_lead_statute(table(cases)), ["district", "id"], case_columns()),
         ("cohort", cohort.select(*_right_keys(cohort, ["district", "caseid"]), "charges_list", F.lit(1).alias("_hit_cohort"))),
     ]
     participant_level = [
-        ("sentence", latest_rows(table("sentences"), ["district", "caseid", "partid"], sentence_columns(), spine, "_hit_sentence")),
-        ("prog_cat", latest_rows(table("prog_cats"), ["district", "caseid", "id"], {"prog_cat": normalize_missing("prog_cat")}, spine, "_hit_prog_cat")),
-        ("court_hist", latest_rows(table("court_hist"), ["district", "caseid", "id"], court_columns(), spine, "_hit_court_hist")),
+        latest("sentence", table("sentences"), ["district", "caseid", "partid"], sentence_columns()),
+        latest("prog_cat", table("prog_cats"), ["district", "caseid", "id"], {"prog_cat": normalize_missing("prog_cat")}),
+        latest("court_hist", table("court_hist"), ["district", "caseid", "id"], court_columns()),
     ]
     # One-row-per-key sides are reduced to one row per key above, so a join can only lose the
     # spine, never multiply it.  Each side carries its key's number of rows; after the table is written
     # once, a single aggregation over it audits every join, and no side is computed twice.
-    wide = spine.withColumn("_jd", squish("district"))
+    # The columns of each side stay together in one struct until the last join, so no join copies them one by one.
+    spine_columns = [c for c in SPINE_COLUMNS if c not in ("caseid", "id")]
+    wide = spine.select(squish("district").alias("_jd"), "caseid", "id", F.struct(*spine_columns).alias("_spine"))
     for _, right in case_level:
         wide = _join_keys(wide, right, 2)
     for _, right in participant_level:
         wide = _join_keys(wide, right, 3)
-    decoded = judge_decode_df(table("court_judge"), table("judges"), table("judge_types"))
     summaries = [
         ("charges", charge_summary_by_key(spine, charges), "id", CHARGE_COLS),
+        ("judges", judge_summary_by_key(spine, table("court_judge"), table("judges"), table("judge_types")), "id", JUDGE_COLS),
         ("status", status_snapshot_by_key(spine, table("defend_stat")), "partid", STATUS_COLS),
-        ("judges", judge_summary_by_key(spine, decoded), "id", JUDGE_COLS),
     ]
     for name, summary, id_col, cols in summaries:
         right = summary.select(F.col("_d").alias("_r0"), F.col("caseid").alias("_r1"),
@@ -123,6 +127,7 @@ def assemble(spark: SparkSession, base_dir: str, masked: bool = False, cases: st
         wide = _join_keys(wide, right, 3)
     one_row = [name for name, _ in case_level + participant_level]
     flags = [f"_hit_{name}" for name in [*one_row, *[s[0] for s in summaries]]]
+    wide = wide.select("*", *[f"{side}.*" for side in ("_spine", "_case", "_sentence", "_prog_cat", "_court_hist")])
     wide = wide.select(
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in ("n_crthis", "n_inst", "n_status",
                                                                            "n_judges") else F.col(c)
